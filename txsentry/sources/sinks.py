@@ -165,3 +165,56 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = "
     (messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
      .option("topic", topic).option("kafka.acks", "1").option("kafka.compression.type", "snappy")
      .option("kafka.linger.ms", "5").option("kafka.retries", "5").save())
+
+
+class VersionedOutputs:
+    """Several tables written together as numbered versions.
+
+    Version n holds one folder per named part and becomes visible only when
+    its ``_COMPLETE`` marker is written after every part; readers take the
+    newest complete version. Rerunning a job writes a new version that
+    replaces the previous one for readers, never appending to it.
+    """
+
+    PREFIX = "v="
+    MARKER = "_COMPLETE"
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._fs = HadoopFs(spark, self.root)
+
+    def _numbers(self, complete_only: bool) -> list[int]:
+        numbers = []
+        for name in self._fs.children():
+            if name.startswith(self.PREFIX) and name[len(self.PREFIX):].isdigit():
+                if complete_only and not self._fs.exists(f"{name}/{self.MARKER}"):
+                    continue
+                numbers.append(int(name[len(self.PREFIX):]))
+        return sorted(numbers)
+
+    def begin(self) -> int:
+        numbers = self._numbers(complete_only=False)
+        return (numbers[-1] + 1) if numbers else 1
+
+    def part_path(self, number: int, part: str) -> str:
+        return f"{self.root}/{self.PREFIX}{number:08d}/{part}"
+
+    def write(self, number: int, part: str, df: DataFrame) -> DataFrame:
+        """Write one part of version ``number`` and return it read back from storage."""
+        path = self.part_path(number, part)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def complete(self, number: int) -> None:
+        self._fs.write_text(f"{self.PREFIX}{number:08d}/{self.MARKER}", dt.datetime.now(dt.timezone.utc).isoformat())
+
+    def latest(self) -> int | None:
+        numbers = self._numbers(complete_only=True)
+        return numbers[-1] if numbers else None
+
+    def read(self, part: str, number: int | None = None) -> DataFrame:
+        version = number if number is not None else self.latest()
+        if version is None:
+            raise FileNotFoundError(f"no complete version under {self.root}")
+        return self.spark.read.parquet(self.part_path(version, part))
