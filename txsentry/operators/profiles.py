@@ -13,6 +13,7 @@ from txsentry.schema import PROFILE
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 REFUND_WINDOW_DAYS = 30
 TOP_CATEGORIES = 3
+AMOUNT_SCALE = 12
 
 
 def _as_of_column(as_of: dt.datetime) -> Column:
@@ -25,8 +26,8 @@ def _as_of_column(as_of: dt.datetime) -> Column:
 def build_profiles(records: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One profile per user from transactions up to ``as_of``.
 
-    Figures: mean and sample deviation of non-NULL, non-NaN amounts (2
-    places), most frequent country and device (ties to the smallest), the
+    Figures: mean (exact, in decimal) and sample deviation of non-NULL,
+    non-NaN amounts, rounded half away from zero to 2 places, most frequent country and device (ties to the smallest), the
     three most frequent categories, row count, days since the first
     transaction, and CASH_OUT rows in the 30 days ending at ``as_of``.
 
@@ -40,9 +41,12 @@ def build_profiles(records: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Da
     window_start_micros = F.unix_micros(cutoff) - F.lit(REFUND_WINDOW_DAYS * MICROS_PER_DAY)
     tx = records.filter(F.col("timestamp") <= cutoff)
     amount = F.when(~F.isnan("amount"), F.col("amount"))
+    # The mean of money amounts is taken exactly in decimal, so rounding to
+    # cents does not depend on the order of a floating-point sum.
+    exact_amount = amount.try_cast(f"decimal(38,{AMOUNT_SCALE})")
     refund = (F.col("transaction_type") == "CASH_OUT") & (F.unix_micros("timestamp") > window_start_micros)
     base = tx.groupBy("user_id").agg(
-        F.round(F.avg(amount), 2).alias("avg_amount"),
+        F.round(F.avg(exact_amount), 2).cast("double").alias("avg_amount"),
         F.round(F.stddev_samp(amount), 2).alias("std_amount"),
         F.mode("country", deterministic=True).alias("usual_country"),
         F.mode("device_fingerprint", deterministic=True).alias("usual_device"),
