@@ -22,16 +22,16 @@ def vocabulary_code(value: Column, vocabulary: tuple[str, ...]) -> Column:
     return code.cast("int")
 
 
-def currency_code(value: Column = F.col("currency")) -> Column:
-    return vocabulary_code(value, CURRENCIES)
+def currency_code(value: Column | None = None) -> Column:
+    return vocabulary_code(F.col("currency") if value is None else value, CURRENCIES)
 
 
-def type_code(value: Column = F.col("transaction_type")) -> Column:
-    return vocabulary_code(value, TRANSACTION_TYPES)
+def type_code(value: Column | None = None) -> Column:
+    return vocabulary_code(F.col("transaction_type") if value is None else value, TRANSACTION_TYPES)
 
 
-def category_code(value: Column = F.col("merchant_category")) -> Column:
-    return vocabulary_code(value, MERCHANT_CATEGORIES)
+def category_code(value: Column | None = None) -> Column:
+    return vocabulary_code(F.col("merchant_category") if value is None else value, MERCHANT_CATEGORIES)
 
 
 def finite(value: Column) -> Column:
