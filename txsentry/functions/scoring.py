@@ -67,8 +67,8 @@ def stand_in_forest_score() -> Column:
     """Score of the fixed three-tree forest that stands in for the fraud model.
 
     Each tree votes a number of thousandths; the score is their sum over
-    3000, so every score is a multiple of 1/60 in [0.1, 0.95]. Unscorable rows
-    score 0.0.
+    3000, so every score is a multiple of 1/60 from 250/3000 to 2800/3000.
+    Unscorable rows score 0.0.
     """
     amount = F.col("amount")
     cur, typ, cat = currency_code(), type_code(), category_code()

@@ -130,9 +130,16 @@ def export_csv(df: DataFrame, folder: str, at: dt.datetime | None = None) -> str
     return f"{folder.rstrip('/')}/{name}"
 
 
+# Null text for reading exports back: a character no exported field holds. The
+# CSV parser then reads an unquoted empty field as NULL and a quoted one ("")
+# as the empty string, the two ways the export writes them.
+_READ_NULL_TEXT = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read an alert export back with its types; empty fields are NULL, quoted empty text is ''."""
     return (spark.read.option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-            .schema(schema).csv(path))
+            .option("nullValue", _READ_NULL_TEXT).option("emptyValue", "").schema(schema).csv(path))
 
 
 # Fields of a published transaction message, in the producer's order.
@@ -145,9 +152,13 @@ def to_messages(transactions: DataFrame) -> DataFrame:
     """Keyed JSON messages in the topic's record shape: key user_id, value the transaction.
 
     Timestamps keep microseconds and an explicit offset; NULL fields are
-    written as JSON null; text is written unchanged.
+    written as JSON null; text is written unchanged. NaN and infinite numbers
+    have no JSON form and are written as null.
     """
-    value = F.to_json(F.struct(*[F.col(c) for c in MESSAGE_FIELDS]),
+    doubles = {f.name for f in transactions.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    fields = [F.when(F.col(c).isNull() | F.isnan(c) | (F.abs(F.col(c)) == float("inf")), F.lit(None))
+              .otherwise(F.col(c)).alias(c) if c in doubles else F.col(c) for c in MESSAGE_FIELDS]
+    value = F.to_json(F.struct(*fields),
                       {"timestampFormat": JSON_TIMESTAMP_FORMAT, "ignoreNullFields": "false", "timeZone": "UTC"})
     return transactions.select(F.encode(F.col("user_id"), "UTF-8").alias("key"),
                                F.encode(value, "UTF-8").alias("value"))
