@@ -1,16 +1,19 @@
 """Strict decoding of JSON object text into typed fields.
 
-``from_json`` in permissive mode already nulls a field whose value cannot be
-converted and reports the record as corrupt. It is lenient in two ways the
-decoders here must not be: a string field accepts any JSON value as text,
-and a double field accepts the strings "NaN" and "Infinity". One regular
-expression over the raw text finds such wrongly typed fields; only rows it
-matches pay for the per-field tests.
+``from_json`` in permissive mode nulls a field whose value cannot be
+converted and reports the record as corrupt. It is lenient in ways the
+decoders here must not be: a string field accepts any JSON value as its
+text, a double field accepts the strings "NaN" and "Infinity", and a
+timestamp field accepts a number of seconds. So timestamps are parsed as
+text and converted here, and a field is tested against the raw text only
+when its parsed value could have come from a wrong JSON type: a string that
+reads as a number, a boolean or a container, or a NaN or infinite number.
+Such rows are rare, so almost every row costs one JSON parse and a few
+checks on short values.
 
 Decoding takes two projections: the first parses each value once into a
 struct, the second picks and checks the fields. Spark keeps the two apart
-because the parse is expensive and used by every field, so the JSON text is
-parsed once per row.
+because the parse is expensive and used by every field.
 """
 
 from __future__ import annotations
@@ -21,63 +24,94 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txsentry.functions.timeutil import utc_timestamp_from_text
+
 CORRUPT = "_corrupt_record"
 PARSED = "_parsed"
 RAW = "_raw"
-WRONG = "_wrong_type"
 IS_EMPTY = "_is_empty"
 IS_MALFORMED = "_is_malformed"
 
+# Text a non-string JSON value turns into when read as a string field, and
+# the first characters such text can start with.
+_NON_STRING_TEXT = r"^(-?\d+(\.\d+)?([eE][+-]?\d+)?|true|false|[\[{].*)$"
+_NON_STRING_FIRST = ("-", "0", "1", "2", "3", "4", "5", "6", "7", "8", "9", "t", "f", "[", "{")
+
+
+def _bad(name: str) -> str:
+    return f"_bad_{name}"
+
+
+def _typed(name: str) -> str:
+    return f"_typed_{name}"
 
-def _wrong_string(names: Sequence[str]) -> str:
-    # A string field whose value starts with anything but a quote or null.
-    return r'"(' + "|".join(names) + r')"\s*:\s*[^"\sn]'
 
+def _wrong_string(name: str) -> str:
+    # The field's value in the raw text starts with anything but a quote or null.
+    return r'"' + name + r'"\s*:\s*[^"\sn]'
 
-def _wrong_number(names: Sequence[str]) -> str:
-    # A numeric field whose value is a JSON string.
-    return r'"(' + "|".join(names) + r')"\s*:\s*"'
 
+def _wrong_number(name: str) -> str:
+    # The field's value in the raw text is a JSON string.
+    return r'"' + name + r'"\s*:\s*"'
 
-def _kinds(schema: T.StructType) -> tuple[list[str], list[str]]:
-    strings = [f.name for f in schema.fields if isinstance(f.dataType, (T.StringType, T.TimestampType, T.DateType))]
-    numbers = [f.name for f in schema.fields
-               if isinstance(f.dataType, (T.DoubleType, T.FloatType, T.LongType, T.IntegerType))]
-    return strings, numbers
 
+def _is_text(dtype: T.DataType) -> bool:
+    return isinstance(dtype, (T.StringType, T.TimestampType))
 
-def decode_json(df: DataFrame, raw: Column, schema: T.StructType, keep: Sequence[str] = (),
-                time_zone: str = "UTC") -> DataFrame:
+
+def _is_number(dtype: T.DataType) -> bool:
+    return isinstance(dtype, (T.DoubleType, T.FloatType, T.LongType, T.IntegerType))
+
+
+def decode_json(df: DataFrame, raw: Column, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Decode JSON object text into the fields of ``schema``.
 
     Returns ``keep``, one column per schema field, and the flags
     ``_is_empty`` and ``_is_malformed``. Missing keys and JSON null give
-    NULL. A wrongly typed field becomes NULL and marks the row malformed;
-    text that is not a JSON object or is cut off gives all fields NULL and is
-    malformed. NULL or empty text gives all fields NULL and is not malformed.
-    Timestamps without a zone are read in ``time_zone``.
+    NULL. A wrongly typed field, or timestamp text that does not parse,
+    becomes NULL and marks the row malformed; text that is not a JSON object
+    or is cut off gives all fields NULL and is malformed. NULL or empty text
+    gives all fields NULL and is not malformed. Timestamps without a zone
+    are read as UTC.
     """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    options = {"columnNameOfCorruptRecord": CORRUPT, "timeZone": time_zone, "mode": "PERMISSIVE"}
-    strings, numbers = _kinds(schema)
-    patterns = ([_wrong_string(strings)] if strings else []) + ([_wrong_number(numbers)] if numbers else [])
-    wrong = raw.rlike("|".join(patterns)) if patterns else F.lit(False)
-
-    parsed = df.select(*keep, raw.alias(RAW), F.from_json(raw, with_corrupt, options).alias(PARSED),
-                       wrong.alias(WRONG))
+    as_text = T.StructType(
+        [T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.TimestampType) else f.dataType)
+         for f in schema.fields] + [T.StructField(CORRUPT, T.StringType())])
+    options = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+    parsed = df.select(*keep, raw.alias(RAW), F.from_json(raw, as_text, options).alias(PARSED))
+
     raw_col = F.col(RAW)
-    is_object = F.ltrim(raw_col).startswith("{")
-    is_empty = raw_col.isNull() | (F.length(raw_col) == 0)
-    fields = []
+    checks = []
     for f in schema.fields:
-        if f.name in strings:
-            bad = F.col(WRONG) & raw_col.rlike(_wrong_string([f.name]))
-        elif f.name in numbers:
-            bad = F.col(WRONG) & raw_col.rlike(_wrong_number([f.name]))
+        value = F.col(PARSED).getField(f.name)
+        if _is_text(f.dataType):
+            first = F.substring(value, 1, 1)
+            suspicious = first.isin(*_NON_STRING_FIRST) & value.rlike(_NON_STRING_TEXT)
+            bad = suspicious & raw_col.rlike(_wrong_string(f.name))
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            bad = (F.isnan(value) | (F.abs(value) == float("inf"))) & raw_col.rlike(_wrong_number(f.name))
         else:
             bad = F.lit(False)
-        null = F.lit(None).cast(f.dataType)
-        fields.append(F.when(~is_object | bad, null).otherwise(F.col(PARSED).getField(f.name)).alias(f.name))
+        if isinstance(f.dataType, T.TimestampType):
+            typed = utc_timestamp_from_text(value)
+            checks.append(typed.alias(_typed(f.name)))
+            bad = bad | (value.isNotNull() & typed.isNull())
+        checks.append(F.coalesce(bad, F.lit(False)).alias(_bad(f.name)))
+    checked = parsed.select(*keep, RAW, PARSED, *checks,
+                            F.ltrim(raw_col).startswith("{").alias("_is_object"),
+                            (raw_col.isNull() | (F.length(raw_col) == 0)).alias(IS_EMPTY))
+
+    is_object = F.col("_is_object")
+    is_empty = F.col(IS_EMPTY)
+    any_wrong = F.lit(False)
+    values = []
+    for f in schema.fields:
+        typed = F.col(_typed(f.name)) if isinstance(f.dataType, T.TimestampType) else F.col(PARSED).getField(f.name)
+        values.append(F.when(~is_object | F.col(_bad(f.name)), F.lit(None).cast(f.dataType))
+                      .otherwise(typed).alias(f.name))
+        any_wrong = any_wrong | F.col(_bad(f.name))
     malformed = F.when(is_empty, F.lit(False)).otherwise(
-        F.col(PARSED).getField(CORRUPT).isNotNull() | ~is_object | F.col(WRONG))
-    return parsed.select(*[F.col(k) for k in keep], *fields, is_empty.alias(IS_EMPTY), malformed.alias(IS_MALFORMED))
+        F.col(PARSED).getField(CORRUPT).isNotNull() | ~is_object | any_wrong)
+    return checked.select(*[F.col(k) for k in keep], *values,
+                          is_empty.alias(IS_EMPTY), malformed.alias(IS_MALFORMED))

@@ -1,8 +1,13 @@
-"""Feature encoding and the stand-in forest score as column expressions."""
+"""Feature encoding and the stand-in forest score as column expressions.
+
+The vocabulary codes are computed once per row into the columns
+``currency_enc``, ``type_enc`` and ``category_enc`` (see ``with_codes``);
+the score, the status and the feature array then refer to those columns.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txsentry.config import (
@@ -10,16 +15,17 @@ from txsentry.config import (
     UNKNOWN_CATEGORY, sorted_vocabulary,
 )
 
+CODE_COLUMNS = ("currency_enc", "type_enc", "category_enc")
+
 
 def vocabulary_code(value: Column, vocabulary: tuple[str, ...]) -> Column:
     """0-based position of ``value`` in the code-point-sorted vocabulary.
 
     Matching is exact; NULL or a value outside the vocabulary gives NULL.
     """
-    code = None
-    for i, word in enumerate(sorted_vocabulary(vocabulary)):
-        code = F.when(value == word, F.lit(i)) if code is None else code.when(value == word, F.lit(i))
-    return code.cast("int")
+    words = F.array(*[F.lit(word) for word in sorted_vocabulary(vocabulary)])
+    position = F.array_position(words, value)
+    return F.when(position > 0, (position - 1).cast("int"))
 
 
 def currency_code(value: Column | None = None) -> Column:
@@ -34,6 +40,12 @@ def category_code(value: Column | None = None) -> Column:
     return vocabulary_code(F.col("merchant_category") if value is None else value, MERCHANT_CATEGORIES)
 
 
+def with_codes(df: DataFrame) -> DataFrame:
+    """Add the three vocabulary codes as columns."""
+    return df.withColumns({"currency_enc": currency_code(), "type_enc": type_code(),
+                           "category_enc": category_code()})
+
+
 def finite(value: Column) -> Column:
     """True when a double is neither NULL, NaN nor infinite."""
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
@@ -49,17 +61,19 @@ def categories_present() -> Column:
 
 
 def categories_known() -> Column:
-    return currency_code().isNotNull() & type_code().isNotNull() & category_code().isNotNull()
+    """Needs the code columns."""
+    return F.col("currency_enc").isNotNull() & F.col("type_enc").isNotNull() & F.col("category_enc").isNotNull()
 
 
 def score_status() -> Column:
-    """Why a row can or cannot be scored: scored, missing_value or unknown_category."""
+    """Why a row can or cannot be scored: scored, missing_value or unknown_category. Needs the code columns."""
     return (F.when(~(numeric_features_present() & categories_present()), F.lit(MISSING_VALUE))
             .when(~categories_known(), F.lit(UNKNOWN_CATEGORY))
             .otherwise(F.lit(SCORED)))
 
 
 def scorable() -> Column:
+    """Needs the code columns."""
     return numeric_features_present() & categories_known()
 
 
@@ -68,10 +82,10 @@ def stand_in_forest_score() -> Column:
 
     Each tree votes a number of thousandths; the score is their sum over
     3000, so every score is a multiple of 1/60 from 250/3000 to 2800/3000.
-    Unscorable rows score 0.0.
+    Unscorable rows score 0.0. Needs the code columns.
     """
     amount = F.col("amount")
-    cur, typ, cat = currency_code(), type_code(), category_code()
+    cur, typ, cat = F.col("currency_enc"), F.col("type_enc"), F.col("category_enc")
     t1 = F.when(amount <= 400, 50).when(amount <= 2000, 700).otherwise(950)
     t2 = (F.when(typ == 0, F.when(amount <= 150, 100).otherwise(900))
           .otherwise(F.when(cat == 13, 800).otherwise(200)))
@@ -81,7 +95,8 @@ def stand_in_forest_score() -> Column:
 
 
 def features_array() -> Column:
-    """The six model features in model order, or NULL when any is unusable."""
+    """The six model features in model order, or NULL when any is unusable. Needs the code columns."""
     cols = [F.col("amount"), F.col("latitude"), F.col("longitude"),
-            currency_code().cast("double"), type_code().cast("double"), category_code().cast("double")]
+            F.col("currency_enc").cast("double"), F.col("type_enc").cast("double"),
+            F.col("category_enc").cast("double")]
     return F.when(scorable(), F.array(*cols))

@@ -30,7 +30,10 @@ def utc_timestamp_from_text(text: Column) -> Column:
     local = F.trim(text).try_cast("timestamp_ntz")
     as_utc = F.make_timestamp(F.year(local), F.month(local), F.dayofmonth(local), F.hour(local),
                               F.minute(local), F.date_part(F.lit("SECOND"), local), F.lit("UTC"))
-    return F.when(has_zone, F.trim(text).try_cast("timestamp")).otherwise(as_utc)
+    ends_utc = text.endswith("Z")
+    return (F.when(ends_utc, text.try_cast("timestamp"))
+            .when(has_zone, F.trim(text).try_cast("timestamp"))
+            .otherwise(as_utc))
 
 
 def millis_between(later: Column, earlier: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txsentry.config import CURRENCIES, MERCHANT_CATEGORIES, TRANSACTION_TYPES, sorted_vocabulary
-from txsentry.functions.scoring import features_array, scorable
+from txsentry.functions.scoring import CODE_COLUMNS, features_array, scorable, with_codes
 
 DEFAULT_SEED = 20260301
 INDEXED = (("currency", "currency_enc", CURRENCIES),
@@ -48,7 +48,9 @@ def forest_pipeline(seed: int = DEFAULT_SEED, num_trees: int = 40, max_depth: in
 
 def training_rows(transactions: DataFrame) -> DataFrame:
     """Rows with an upstream label and usable features; copies each count."""
-    return (transactions.filter(F.col("upstream_is_fraud").isNotNull() & scorable())
+    coded = with_codes(transactions)
+    return (coded.filter(F.col("upstream_is_fraud").isNotNull() & scorable())
+            .drop(*CODE_COLUMNS)
             .withColumn("label", F.col("upstream_is_fraud").cast("double")))
 
 
@@ -88,4 +90,4 @@ def load_model(path: str) -> PipelineModel:
 
 def assembled_features(transactions: DataFrame) -> DataFrame:
     """The six features in model order as an array, NULL when unusable."""
-    return transactions.withColumn("features", features_array())
+    return with_codes(transactions).withColumn("features", features_array()).drop(*CODE_COLUMNS)

@@ -18,9 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txsentry.config import NO_MODEL, SCORED
-from txsentry.functions.scoring import (
-    category_code, currency_code, scorable, score_status, stand_in_forest_score, type_code,
-)
+from txsentry.functions.scoring import CODE_COLUMNS, scorable, score_status, stand_in_forest_score, with_codes
 
 
 # One Arrow batch of the six model features, in model order.
@@ -36,7 +34,9 @@ class StandInForest:
     """The fixed three-tree forest standing in for the fraud model; pure expressions."""
 
     def score(self, df: DataFrame) -> DataFrame:
-        return df.withColumns({"fraud_score": stand_in_forest_score(), "score_status": score_status()})
+        coded = with_codes(df)
+        return coded.select(*[F.col(c) for c in df.columns], stand_in_forest_score().alias("fraud_score"),
+                            score_status().alias("score_status"))
 
 
 class NoModel:
@@ -90,14 +90,15 @@ class PythonModelScorer:
 
         if self.max_records_per_batch:
             spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(self.max_records_per_batch))
-        scored = df.withColumn("_model", F.when(scorable(), predict(
-            F.col("amount"), F.col("latitude"), F.col("longitude"),
-            currency_code(), type_code(), category_code())))
+        coded = with_codes(df)
+        scored = coded.withColumn("_model", F.when(scorable(), predict(
+            F.col("amount"), F.col("latitude"), F.col("longitude"), *[F.col(c) for c in CODE_COLUMNS])))
         status = score_status()
-        return (scored.withColumns({
-            "fraud_score": F.coalesce(F.col("_model.p"), F.lit(0.0)),
-            "score_status": F.when((status == SCORED) & ~F.col("_model.ok"), F.lit("model_error")).otherwise(status),
-        }).drop("_model"))
+        return scored.select(
+            *[F.col(c) for c in df.columns],
+            F.coalesce(F.col("_model.p"), F.lit(0.0)).alias("fraud_score"),
+            F.when((status == SCORED) & ~F.col("_model.ok"), F.lit("model_error")).otherwise(status)
+            .alias("score_status"))
 
 
 class SparkModelScorer:
@@ -116,7 +117,7 @@ class SparkModelScorer:
         from txsentry.operators.model import model_input_columns
 
         original = df.columns
-        scored = self.pipeline_model.transform(model_input_columns(df))
+        scored = with_codes(self.pipeline_model.transform(model_input_columns(df)).drop(*CODE_COLUMNS))
         probability = F.get(vector_to_array(F.col("probability")), 1)
         return scored.select(
             *[F.col(c) for c in original],

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txsentry.config import DEFAULT_SETTINGS, INCLUSIVE_SETTINGS, ScreeningSettings
 from txsentry.functions.rules import rule_predicate
-from txsentry.functions.scoring import category_code, currency_code, type_code
+from txsentry.functions.scoring import with_codes
 from txsentry.operators import alerts as alert_ops
 from txsentry.operators import evaluation, reports
 from txsentry.operators.model import assembled_features
@@ -81,9 +81,8 @@ def primary_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integer codes of currency, type and category in sorted fixed vocabularies."""
-    return transactions(spark, tables_dir).select(
-        "arrival_seq", "transaction_id", currency_code().alias("currency_enc"),
-        type_code().alias("type_enc"), category_code().alias("category_enc"))
+    return with_codes(transactions(spark, tables_dir)).select(
+        "arrival_seq", "transaction_id", "currency_enc", "type_enc", "category_enc")
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
