@@ -2,8 +2,10 @@
 
 A rule holds when its predicate is true; a NULL predicate is no hit. Amounts
 are compared raw, in the row's own currency, and a NaN amount counts as
-missing (Spark orders NaN above every number, which would make it hit every
-"above" rule).
+missing: Spark orders NaN above every number, so each amount test is paired
+with ``NOT isnan(amount)``. Predicates are plain comparisons, so a filter on
+one rule reaches the Parquet scan as pushed filters, and every expression
+stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -20,42 +22,50 @@ def clean_amount(amount: Column) -> Column:
     return F.when(~F.isnan(amount), amount)
 
 
+def _above(amount: Column, threshold: float) -> Column:
+    return (amount > threshold) & ~F.isnan(amount)
+
+
 def rule_predicates(settings: ScreeningSettings = DEFAULT_SETTINGS) -> list[tuple[str, Column]]:
     """(code, predicate) for every rule, in rule order."""
     s = settings
-    amount = clean_amount(F.col("amount"))
+    amount = F.col("amount")
     ttype = F.col("transaction_type")
-    hour = utc_hour(F.col("timestamp"))
     device = F.col("device_fingerprint")
 
-    unknown_device = F.lit(False)
+    unknown_device = None
     if s.null_device_is_unknown:
-        unknown_device = unknown_device | device.isNull()
+        unknown_device = device.isNull()
     if s.unknown_device is not None:
-        unknown_device = unknown_device | F.coalesce(device == F.lit(s.unknown_device), F.lit(False))
-
-    card = (amount > s.card_amount) | hour.between(s.night_first_hour, s.night_last_hour)
-    wire = (ttype == "TRANSFER") & (amount > s.wire_amount)
-    identity = F.col("ip_address").startswith(s.loopback_prefix) | unknown_device
+        named = device == F.lit(s.unknown_device)
+        unknown_device = named if unknown_device is None else unknown_device | named
+    identity = F.col("ip_address").startswith(s.loopback_prefix)
+    if unknown_device is not None:
+        identity = identity | unknown_device
+
+    card = _above(amount, s.card_amount) | utc_hour(F.col("timestamp")).between(s.night_first_hour,
+                                                                                 s.night_last_hour)
+    wire = (ttype == "TRANSFER") & _above(amount, s.wire_amount)
     application = (ttype == "PAYMENT") & (F.col("merchant_category") == "travel")
-    refund = (ttype == "CASH_OUT") & (amount > s.refund_amount)
-    laundering = (amount >= s.laundering_low) & (amount < s.laundering_high)
-    instant = (ttype == "TRANSFER") & (amount > s.instant_amount)
+    refund = (ttype == "CASH_OUT") & _above(amount, s.refund_amount)
+    laundering = (amount >= s.laundering_low) & (amount < s.laundering_high) & ~F.isnan(amount)
+    instant = (ttype == "TRANSFER") & _above(amount, s.instant_amount)
     predicates = [card, wire, identity, application, refund, laundering, instant]
     return list(zip(FRAUD_CODES, predicates))
 
 
 def rule_predicate(code: str, settings: ScreeningSettings = DEFAULT_SETTINGS) -> Column:
-    """The predicate of one rule, NULL treated as no hit."""
+    """The predicate of one rule; NULL means no hit, as a filter treats it."""
     for rule_code, predicate in rule_predicates(settings):
         if rule_code == code:
-            return F.coalesce(predicate, F.lit(False))
+            return predicate
     raise ValueError(f"unknown rule code {code!r}")
 
 
 def rule_hits(settings: ScreeningSettings = DEFAULT_SETTINGS) -> Column:
     """Array of the codes whose rule holds, in rule order; empty, never NULL."""
-    return F.array_compact(F.array(*[F.when(p, F.lit(code)) for code, p in rule_predicates(settings)]))
+    none = F.array().cast("array<string>")
+    return F.concat(*[F.when(p, F.array(F.lit(code))).otherwise(none) for code, p in rule_predicates(settings)])
 
 
 def primary_type(hits: Column) -> Column:
