@@ -11,9 +11,13 @@ reads as a number, a boolean or a container, or a NaN or infinite number.
 Such rows are rare, so almost every row costs one JSON parse and a few
 checks on short values.
 
-Decoding takes two projections: the first parses each value once into a
-struct, the second picks and checks the fields. Spark keeps the two apart
-because the parse is expensive and used by every field.
+Decoding takes three projections: the first parses each value once into a
+struct, the second checks the fields, the third picks them. Spark keeps them
+apart because the parse is expensive and used by every field. The check
+projection also carries the task's partition id, an expression Spark treats
+as nondeterministic: a filter on decoded fields is then kept above the checks
+instead of being pushed below them, which would copy the parse and the checks
+into the filter once per referenced field.
 """
 
 from __future__ import annotations
@@ -100,6 +104,7 @@ def decode_json(df: DataFrame, raw: Column, schema: T.StructType, keep: Sequence
         checks.append(F.coalesce(bad, F.lit(False)).alias(_bad(f.name)))
     checked = parsed.select(*keep, RAW, PARSED, *checks,
                             F.ltrim(raw_col).startswith("{").alias("_is_object"),
+                            F.spark_partition_id().alias("_decode_task"),
                             (raw_col.isNull() | (F.length(raw_col) == 0)).alias(IS_EMPTY))
 
     is_object = F.col("_is_object")
@@ -111,7 +116,9 @@ def decode_json(df: DataFrame, raw: Column, schema: T.StructType, keep: Sequence
         values.append(F.when(~is_object | F.col(_bad(f.name)), F.lit(None).cast(f.dataType))
                       .otherwise(typed).alias(f.name))
         any_wrong = any_wrong | F.col(_bad(f.name))
+    # A partition id is never negative; referencing it keeps the check
+    # projection, and so the barrier, in the plan.
     malformed = F.when(is_empty, F.lit(False)).otherwise(
-        F.col(PARSED).getField(CORRUPT).isNotNull() | ~is_object | any_wrong)
+        F.col(PARSED).getField(CORRUPT).isNotNull() | ~is_object | any_wrong | (F.col("_decode_task") < 0))
     return checked.select(*[F.col(k) for k in keep], *values,
                           is_empty.alias(IS_EMPTY), malformed.alias(IS_MALFORMED))

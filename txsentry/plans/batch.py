@@ -62,16 +62,20 @@ def publish_records_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def screen_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Screened and flagged totals of the topic, the recorded transactions, and both."""
+    """Screened and flagged totals of the topic, the recorded transactions, and both.
+
+    The two one-row totals are rolled up by source, so the 'all' row comes
+    from the same pass instead of screening each source twice.
+    """
     topic_flags = dedup_landed(screen_topic(read_messages(spark, tables_dir)).select(*TOPIC_KEY, "is_fraud"))
     topic_totals = reports.counters(topic_flags).withColumn("source", F.lit("topic"))
     record_totals = reports.counters(screened_records(spark, tables_dir)).withColumn("source", F.lit("records"))
-    both = topic_totals.unionByName(record_totals)
-    everything = both.agg(F.sum("total_transactions").cast("long").alias("total_transactions"),
-                          F.sum("total_frauds").cast("long").alias("total_frauds")).withColumn("source", F.lit("all"))
-    return (both.unionByName(everything)
-            .select("source", "total_transactions", "total_frauds",
-                    reports.fraud_rate(F.col("total_transactions"), F.col("total_frauds")).alias("fraud_rate")))
+    rolled = (topic_totals.unionByName(record_totals).rollup("source")
+              .agg(F.sum("total_transactions").cast("long").alias("total_transactions"),
+                   F.sum("total_frauds").cast("long").alias("total_frauds")))
+    return rolled.select(F.coalesce(F.col("source"), F.lit("all")).alias("source"), "total_transactions",
+                         "total_frauds",
+                         reports.fraud_rate(F.col("total_transactions"), F.col("total_frauds")).alias("fraud_rate"))
 
 
 def _section(name: str, df: DataFrame, position) -> DataFrame:
