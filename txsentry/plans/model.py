@@ -9,26 +9,32 @@ from txsentry.operators.model import DEFAULT_SEED, fit_forest, load_model, save_
 from txsentry.operators.scoring import PythonModelScorer, SparkModelScorer
 from txsentry.operators.stand_in import StandInForestClassifier
 from txsentry.plans.records import transactions
-from txsentry.workspace import new_run_folder
+from txsentry.sources.sinks import HadoopFs
+from txsentry.workspace import application_folder
 
 
-def fit_and_save(spark: SparkSession, tables_dir: str, model_path: str | None = None,
-                 seed: int = DEFAULT_SEED) -> tuple[PipelineModel, str]:
+def fit_and_save(spark: SparkSession, tables_dir: str, model_path: str, seed: int = DEFAULT_SEED) -> PipelineModel:
     """Fit the forest, save it with its encodings and load it back."""
-    path = model_path or f"{new_run_folder(spark, 'fraud_model', tables_dir)}/model"
-    save_model(fit_forest(transactions(spark, tables_dir), seed), path)
-    return load_model(path), path
+    save_model(fit_forest(transactions(spark, tables_dir), seed), model_path)
+    return load_model(model_path)
+
+
+def trained_model(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> PipelineModel:
+    """This application's fraud model for ``tables_dir``: loaded if saved, else fitted and saved first."""
+    folder = application_folder(spark, f"fraud_model_seed{seed}", tables_dir)
+    if HadoopFs(spark, folder).exists("model/metadata/_SUCCESS"):
+        return load_model(f"{folder}/model")
+    return fit_and_save(spark, tables_dir, f"{folder}/model", seed)
 
 
 def train_fraud_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit, save and reload the random forest; report rows used, positives and training AUC."""
-    model, _ = fit_and_save(spark, tables_dir)
-    return training_summary(model, transactions(spark, tables_dir))
+    return training_summary(trained_model(spark, tables_dir), transactions(spark, tables_dir))
 
 
 def score_trained_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every transaction with the reloaded forest; 0.0 for unscorable rows."""
-    model, _ = fit_and_save(spark, tables_dir)
+    """Score every transaction with the forest train_fraud_model saved; 0.0 for unscorable rows."""
+    model = trained_model(spark, tables_dir)
     return SparkModelScorer(model).score(transactions(spark, tables_dir)).select(
         "arrival_seq", "transaction_id", "fraud_score")
 

@@ -1,7 +1,10 @@
 """Jobs that screen the landed topic as a stream and read what the stream keeps.
 
-Each job starts a new screening run over the whole landed topic table with
-an available-now trigger, waits for it, and reads the run's durable outputs.
+All jobs of one Spark application over one tables folder share one screening
+run. Each call resumes that run with an available-now trigger, so whatever
+landed since the last call is screened (the first call screens the whole
+topic), then reads the run's durable outputs. Calls must not overlap in time:
+a run has one checkpoint.
 """
 
 from __future__ import annotations
@@ -11,12 +14,15 @@ from pyspark.sql import functions as F
 
 from txsentry.sources.topic import read_landed_table_stream
 from txsentry.streaming.topic_screen import ALERT_FIELDS, FEED_FIELDS, TopicScreen
-from txsentry.workspace import new_run_folder
+from txsentry.workspace import application_folder
 
 
 def run_topic_screen(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> TopicScreen:
-    """Screen the whole landed topic of ``tables_dir`` as a stream, to completion."""
-    screen = TopicScreen(spark, run_dir or new_run_folder(spark, "topic_screen", tables_dir))
+    """Bring the screening run of ``tables_dir`` up to date with the landed topic.
+
+    Without ``run_dir`` the run is this application's run for the folder.
+    """
+    screen = TopicScreen(spark, run_dir or application_folder(spark, "topic_screen", tables_dir))
     query = screen.start(read_landed_table_stream(spark, tables_dir), available_now=True)
     query.awaitTermination()
     return screen

@@ -14,9 +14,10 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
+    """The shared folder: ``spark.checkpoint.dir``, or the one set with ``SparkContext.setCheckpointDir``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
 
 
@@ -33,3 +34,8 @@ def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
 def new_run_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     """A fresh folder for one run of a job."""
     return f"{job_folder(spark, job, tables_dir)}/run-{uuid.uuid4().hex[:16]}"
+
+
+def application_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """A folder for a job over one input, shared by everything in this Spark application."""
+    return f"{job_folder(spark, job, tables_dir)}/app-{spark.sparkContext.applicationId}"
