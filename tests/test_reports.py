@@ -119,3 +119,21 @@ def test_alert_latency_follows_processing_time(spark):
     got = {r.arrival_seq: r for r in alert_latency(flagged, F.lit(stamp)).collect()}
     assert got[1].incoming_latency_ms == 0.0 and got[1].latency_ms == 2500.3
     assert got[2].latency_ms == round(12.25 + 2500.25, 1)
+
+
+def test_last_n_reads_only_the_newest_entries(spark):
+    from txsentry.plans.alert_store import decode_alert_entries as entries
+    from txsentry.plans.alert_store import mean_alert_score
+    folder = tables_dir("sf0.01")
+    newest = entries(spark, folder, last_n=100)
+    assert newest.count() <= 100
+    whole = mean_alert_score(spark, folder).collect()[0]
+    window = mean_alert_score(spark, folder, last_n=100).collect()[0]
+    assert window.alert_count == newest.count() and whole.alert_count >= window.alert_count
+
+
+def test_report_skips_absent_columns(spark):
+    frame = alerts_frame(spark, [("F1", 0.75, 1234.5)]).drop("country", "currency")
+    shown = reports.alert_report(frame.withColumn("pushed_at", F.current_timestamp())).collect()[0]
+    assert shown.asDict() == {"entry_id": 0, "timestamp": None, "user_id": "U", "fraud_type": "F1",
+                              "fraud_score": "0.750", "amount": "1,234.50"}

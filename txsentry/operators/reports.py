@@ -149,17 +149,33 @@ def report_alert_rows(log: DataFrame, decode, types: Sequence[str] | None = FRAU
     return min_score(of_types(decode(newest_entries(log, window)), types), minimum)
 
 
+def display_columns(df: DataFrame, columns: Sequence[str]) -> list:
+    """The display columns present in ``df``, in display order, score and amount formatted.
+
+    A column the frame lacks is skipped, so a report renders whatever subset
+    of fields its source carries.
+    """
+    present = set(df.columns)
+    shown = []
+    for name in columns:
+        if name not in present:
+            continue
+        if name == "fraud_score":
+            shown.append(score_text(F.col(name)).alias(name))
+        elif name == "amount":
+            shown.append(money_text(F.col(name)).alias(name))
+        else:
+            shown.append(F.col(name))
+    return shown
+
+
 def alert_report(report_rows: DataFrame, rows: int = ALERT_REPORT_ROWS) -> DataFrame:
     """The newest ``rows`` report alerts, score and amount formatted for reading."""
     newest = report_rows.orderBy(F.col("pushed_at").desc(), F.col("entry_id").desc()).limit(rows)
-    return newest.select("entry_id", "timestamp", "user_id", "fraud_type",
-                         score_text(F.col("fraud_score")).alias("fraud_score"),
-                         money_text(F.col("amount")).alias("amount"), "currency", "country")
+    return newest.select("entry_id", *display_columns(newest, ALERT_REPORT_COLUMNS))
 
 
 def feed_report(feed: DataFrame, rows: int = FEED_REPORT_ROWS, order: Sequence[str] = ("arrival_seq",)) -> DataFrame:
     """The newest ``rows`` feed records in the display columns, formatted for reading."""
     newest = feed.orderBy(*[F.col(c).desc() for c in order]).limit(rows)
-    return newest.select(*order, "timestamp", "user_id", "transaction_type", "merchant_category",
-                         money_text(F.col("amount")).alias("amount"), "currency",
-                         score_text(F.col("fraud_score")).alias("fraud_score"), "is_fraud")
+    return newest.select(*order, *display_columns(newest, FEED_REPORT_COLUMNS))

@@ -14,9 +14,14 @@ from txsentry.sources.tables import read_alert_log, read_fraud_types
 from txsentry.workspace import job_folder
 
 
-def decode_alert_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored entries decoded into typed alerts; invalid entries skipped."""
-    return decode_entries(read_alert_log(spark, tables_dir))
+def decode_alert_entries(spark: SparkSession, tables_dir: str, last_n: int | None = None) -> DataFrame:
+    """Stored entries decoded into typed alerts; invalid entries skipped.
+
+    With ``last_n`` only the newest n entries by (pushed_at, entry_id) are
+    read, as the report page reads its window; None reads the whole log.
+    """
+    log = read_alert_log(spark, tables_dir)
+    return decode_entries(log if last_n is None else reports.newest_entries(log, last_n))
 
 
 def alerts_of_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,14 +34,14 @@ def alerts_min_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.min_score(decode_alert_entries(spark, tables_dir))
 
 
-def mean_alert_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number of stored alerts and their mean score."""
-    return reports.mean_alert_score(decode_alert_entries(spark, tables_dir))
+def mean_alert_score(spark: SparkSession, tables_dir: str, last_n: int | None = None) -> DataFrame:
+    """Number of stored alerts and their mean score; the whole log unless ``last_n`` is given."""
+    return reports.mean_alert_score(decode_alert_entries(spark, tables_dir, last_n))
 
 
-def alerts_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored alerts per type with share and display label."""
-    return reports.alerts_by_type(decode_alert_entries(spark, tables_dir), read_fraud_types(spark, tables_dir))
+def alerts_by_type(spark: SparkSession, tables_dir: str, last_n: int | None = None) -> DataFrame:
+    """Stored alerts per type with share and display label; the whole log unless ``last_n`` is given."""
+    return reports.alerts_by_type(decode_alert_entries(spark, tables_dir, last_n), read_fraud_types(spark, tables_dir))
 
 
 def label_fraud_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,9 +50,9 @@ def label_fraud_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labelled.select("entry_id", "fraud_type", "type_label")
 
 
-def score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored alert scores in 30 bins over [0, 1]."""
-    return reports.score_histogram(decode_alert_entries(spark, tables_dir))
+def score_histogram(spark: SparkSession, tables_dir: str, last_n: int | None = None) -> DataFrame:
+    """Stored alert scores in 30 bins over [0, 1]; the whole log unless ``last_n`` is given."""
+    return reports.score_histogram(decode_alert_entries(spark, tables_dir, last_n))
 
 
 def alert_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
