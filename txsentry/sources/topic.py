@@ -23,12 +23,19 @@ DEFAULT_KEEP = ("kafka_partition", "kafka_offset", "broker_ts")
 def dedup_landed(messages: DataFrame) -> DataFrame:
     """One row per topic record: landed copies are collapsed, retries stay.
 
-    Copies are identical, so any one will do. The shuffle is keyed by the
-    record id, which is unique per record, so no key is hot. Project away
-    columns you do not need before calling this: the exchange then carries
-    only those.
+    Landed copies of a record are identical rows, and columns derived from a
+    record are identical too, so removing duplicate rows equals keeping one
+    row per (topic, kafka_partition, kafka_offset). On a batch this is a hash
+    aggregation keyed by the whole row, combined map-side before the shuffle;
+    keeping "any one" value of wide columns per record id instead would force
+    a sort-based aggregation of the whole topic. No key is hot: the record id
+    is unique per record. Project away columns you do not need first, so the
+    exchange carries only those. On a stream it is Spark's state-store
+    deduplication on the record id.
     """
-    return messages.dropDuplicates(list(TOPIC_KEY))
+    if messages.isStreaming:
+        return messages.dropDuplicates(list(TOPIC_KEY))
+    return messages.distinct()
 
 
 def decode_with_flags(messages: DataFrame, keep: Sequence[str] = DEFAULT_KEEP) -> DataFrame:

@@ -38,7 +38,7 @@ from txsentry.operators.scoring import STAND_IN_FOREST, Scorer
 from txsentry.operators.screening import screen
 from txsentry.schema import TOPIC_KEY
 from txsentry.sources.sinks import HadoopFs
-from txsentry.sources.topic import decode_messages
+from txsentry.sources.topic import decode_messages, dedup_landed
 
 NEWEST = ("broker_ts", "kafka_partition", "kafka_offset")
 RECORD_ID = ("topic", "kafka_partition", "kafka_offset", "broker_ts")
@@ -112,7 +112,7 @@ class TopicScreen:
         if self.dedup_horizon:
             return (feed.withWatermark("broker_ts", self.dedup_horizon)
                     .dropDuplicatesWithinWatermark(list(TOPIC_KEY)))
-        return feed.dropDuplicates(list(TOPIC_KEY))
+        return dedup_landed(feed)
 
     def start(self, messages: DataFrame, available_now: bool = False,
               processing_time: str | None = None) -> StreamingQuery:
