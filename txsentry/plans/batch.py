@@ -13,10 +13,11 @@ from txsentry.operators.alerts import feed_records as feed_projection
 from txsentry.operators.screening import merge_upstream
 from txsentry.plans import alert_store
 from txsentry.plans.records import screened_records
+from txsentry.plans.topic import messages_for_parsing
 from txsentry.schema import TOPIC_KEY
 from txsentry.sources.alert_log import decode_alert_entries
 from txsentry.sources.sinks import VersionedOutputs, publish_to_folder, to_messages
-from txsentry.sources.tables import read_alert_log, read_fraud_types, read_messages, read_records
+from txsentry.sources.tables import read_alert_log, read_fraud_types, read_records
 from txsentry.sources.topic import dedup_landed
 from txsentry.streaming.topic_screen import screen_topic
 from txsentry.workspace import job_folder
@@ -67,7 +68,7 @@ def screen_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     The two one-row totals are rolled up by source, so the 'all' row comes
     from the same pass instead of screening each source twice.
     """
-    topic_flags = dedup_landed(screen_topic(read_messages(spark, tables_dir)).select(*TOPIC_KEY, "is_fraud"))
+    topic_flags = dedup_landed(screen_topic(messages_for_parsing(spark, tables_dir)).select(*TOPIC_KEY, "is_fraud"))
     topic_totals = reports.counters(topic_flags).withColumn("source", F.lit("topic"))
     record_totals = reports.counters(screened_records(spark, tables_dir)).withColumn("source", F.lit("records"))
     rolled = (topic_totals.unionByName(record_totals).rollup("source")

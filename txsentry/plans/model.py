@@ -10,6 +10,7 @@ from txsentry.operators.scoring import PythonModelScorer, SparkModelScorer
 from txsentry.operators.stand_in import StandInForestClassifier
 from txsentry.plans.records import transactions
 from txsentry.sources.sinks import HadoopFs
+from txsentry.sources.tables import spread
 from txsentry.workspace import application_folder
 
 
@@ -45,5 +46,5 @@ def score_python_model(spark: SparkSession, tables_dir: str, model=None) -> Data
     Without a model given, the NumPy form of the stand-in forest is used.
     """
     scorer = PythonModelScorer(model if model is not None else StandInForestClassifier())
-    return scorer.score(transactions(spark, tables_dir)).select(
+    return scorer.score(spread(transactions(spark, tables_dir), "arrival_seq")).select(
         "arrival_seq", "transaction_id", "fraud_score", "score_status")
