@@ -34,7 +34,7 @@ def model_input_columns(df: DataFrame) -> DataFrame:
     })
 
 
-def forest_pipeline(seed: int = DEFAULT_SEED, num_trees: int = 40, max_depth: int = 8) -> Pipeline:
+def forest_pipeline(seed: int = DEFAULT_SEED, num_trees: int = 20, max_depth: int = 8) -> Pipeline:
     indexers = [StringIndexerModel.from_arrays_of_labels(
         [list(sorted_vocabulary(vocab))], inputCols=[src], outputCols=[dst], handleInvalid="keep")
         for src, dst, vocab in INDEXED]

@@ -8,7 +8,6 @@ A job never falls back to a machine-local folder: set that option.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -31,11 +30,6 @@ def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     return f"{shared_root(spark)}/txsentry/{job}/{input_tag(tables_dir)}"
 
 
-def new_run_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """A fresh folder for one run of a job."""
-    return f"{job_folder(spark, job, tables_dir)}/run-{uuid.uuid4().hex[:16]}"
-
-
 def application_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     """A folder for a job over one input, shared by everything in this Spark application."""
     return f"{job_folder(spark, job, tables_dir)}/app-{spark.sparkContext.applicationId}"
