@@ -1,4 +1,4 @@
-"""Small hand-built transactions for unit tests, with odd rows included."""
+"""Small made-up transactions for unit tests, with odd rows included."""
 
 from __future__ import annotations
 

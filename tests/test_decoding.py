@@ -97,6 +97,7 @@ def test_quality_report_counts_records_once(messages):
 
 
 def test_alert_entries(spark):
+    # Made-up alert payloads, some deliberately broken.
     entries = [
         (1, '{"alert_id": "a1", "user_id": "U", "amount": 5, "currency": "EUR", "fraud_type": "F1", '
             '"fraud_score": 0.7, "country": "FR", "timestamp": "2026-03-01T00:27:31.962991", "latency_ms": 90.5}'),
@@ -115,6 +116,7 @@ def test_alert_entries(spark):
 
 
 def test_stored_profiles(spark):
+    # Made-up stored profiles with broken category lists and creation times.
     rows = [("U1", '["a", "b", "c"]', "2025-12-12T20:37:53.147165"),
             ("U2", "[]", "2025-12-12T20:37:53"),
             ("U3", None, "not a time"),

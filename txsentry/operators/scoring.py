@@ -50,20 +50,19 @@ class PythonModelScorer:
     """Score with any Python classifier exposing ``predict_proba``.
 
     The model travels with the function to the executors and is called once
-    per Arrow batch, with the six features in model order; its class must be
-    importable there (models defined in this package are shipped by value).
-    Unscorable rows score 0.0 without reaching the model, and a batch the
-    model fails on scores 0.0 with status 'model_error'.
+    per Arrow batch (``spark.sql.execution.arrow.maxRecordsPerBatch`` rows),
+    with the six features in model order; its class must be importable there
+    (models defined in this package are shipped by value). Rows with a
+    missing, non-finite or unknown feature never reach the model and score
+    0.0; a batch the model fails on scores 0.0 with status 'model_error'.
     """
 
-    def __init__(self, model: Any, max_records_per_batch: int | None = None) -> None:
+    def __init__(self, model: Any) -> None:
         self.model = model
-        self.max_records_per_batch = max_records_per_batch
 
     def score(self, df: DataFrame) -> DataFrame:
         import numpy as np
 
-        spark = df.sparkSession
         model = self.model
         module = sys.modules.get(type(model).__module__)
         if module is not None and module.__name__.startswith("txsentry."):
@@ -88,8 +87,6 @@ class PythonModelScorer:
 
         predict = F.pandas_udf(predict_batches, "struct<p: double, ok: boolean>")
 
-        if self.max_records_per_batch:
-            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(self.max_records_per_batch))
         coded = with_codes(df)
         scored = coded.withColumn("_model", F.when(scorable(), predict(
             F.col("amount"), F.col("latitude"), F.col("longitude"), *[F.col(c) for c in CODE_COLUMNS])))

@@ -36,7 +36,7 @@ from txsentry.functions.rules import clean_amount
 from txsentry.operators.reports import fraud_rate
 from txsentry.operators.scoring import STAND_IN_FOREST, Scorer
 from txsentry.operators.screening import screen
-from txsentry.schema import TOPIC_KEY
+from txsentry.schema import TOPIC_KEY, TOPIC_RECORD
 from txsentry.sources.sinks import HadoopFs
 from txsentry.sources.topic import decode_messages, dedup_landed
 
@@ -235,5 +235,4 @@ class TopicScreen:
         return snap.select("fraud_type", "alert_count", (F.col("alert_count") / total).alias("share"))
 
     def _empty_feed(self) -> DataFrame:
-        from txsentry.schema import TOPIC_RECORD
         return screen_topic(self.spark.createDataFrame([], TOPIC_RECORD), self.scorer, self.settings)
