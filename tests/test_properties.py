@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.compare import normalise
 from tests.rows import record, records_frame
 from txsentry.operators import reports
 from txsentry.operators.alerts import alerts
@@ -100,7 +101,10 @@ def test_results_do_not_depend_on_partitioning(spark, transactions, parts):
     base = records_as_transactions(records_frame(spark, rows))
     one = screen(base.coalesce(1))
     many = screen(base.repartition(parts))
-    assert sorted(alerts(one).collect()) == sorted(alerts(many).collect())
+    def bag(df):
+        return sorted(tuple(normalise(v) for v in row) for row in df.collect())
+
+    assert bag(alerts(one)) == bag(alerts(many))
     k1, km = reports.kpis(one).collect()[0], reports.kpis(many).collect()[0]
     assert k1.total_transactions == km.total_transactions and k1.total_frauds == km.total_frauds
     assert abs(k1.avg_alert_score - km.avg_alert_score) < 1e-12

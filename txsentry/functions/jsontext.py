@@ -17,7 +17,8 @@ apart because the parse is expensive and used by every field. The check
 projection also carries the task's partition id, an expression Spark treats
 as nondeterministic: a filter on decoded fields is then kept above the checks
 instead of being pushed below them, which would copy the parse and the checks
-into the filter once per referenced field.
+into the filter once per referenced field. The per-field expressions are
+Spark SQL text, each built in the JVM in one call.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txsentry.functions.timeutil import utc_timestamp_from_text
+from txsentry.functions.sqltext import raw_pattern
+from txsentry.functions.timeutil import utc_timestamp_sql
 
 CORRUPT = "_corrupt_record"
 PARSED = "_parsed"
@@ -39,15 +41,7 @@ IS_MALFORMED = "_is_malformed"
 # Text a non-string JSON value turns into when read as a string field, and
 # the first characters such text can start with.
 _NON_STRING_TEXT = r"^(-?\d+(\.\d+)?([eE][+-]?\d+)?|true|false|[\[{].*)$"
-_NON_STRING_FIRST = ("-", "0", "1", "2", "3", "4", "5", "6", "7", "8", "9", "t", "f", "[", "{")
-
-
-def _bad(name: str) -> str:
-    return f"_bad_{name}"
-
-
-def _typed(name: str) -> str:
-    return f"_typed_{name}"
+_NON_STRING_FIRST = "('-', '0', '1', '2', '3', '4', '5', '6', '7', '8', '9', 't', 'f', '[', '{')"
 
 
 def _wrong_string(name: str) -> str:
@@ -60,12 +54,23 @@ def _wrong_number(name: str) -> str:
     return r'"' + name + r'"\s*:\s*"'
 
 
-def _is_text(dtype: T.DataType) -> bool:
-    return isinstance(dtype, (T.StringType, T.TimestampType))
-
-
-def _is_number(dtype: T.DataType) -> bool:
-    return isinstance(dtype, (T.DoubleType, T.FloatType, T.LongType, T.IntegerType))
+def _check_sql(field: T.StructField) -> tuple[str, str | None]:
+    """SQL of the field's wrong-type flag, and of its typed value when it needs converting."""
+    value = f"{PARSED}.`{field.name}`"
+    if isinstance(field.dataType, (T.StringType, T.TimestampType)):
+        bad = (f"substring({value}, 1, 1) IN {_NON_STRING_FIRST} "
+               f"AND {value} RLIKE {raw_pattern(_NON_STRING_TEXT)} "
+               f"AND {RAW} RLIKE {raw_pattern(_wrong_string(field.name))}")
+    elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        bad = (f"(isnan({value}) OR abs({value}) = CAST('Infinity' AS DOUBLE)) "
+               f"AND {RAW} RLIKE {raw_pattern(_wrong_number(field.name))}")
+    else:
+        bad = "false"
+    typed = None
+    if isinstance(field.dataType, T.TimestampType):
+        typed = utc_timestamp_sql(value)
+        bad = f"({bad}) OR ({value} IS NOT NULL AND ({typed}) IS NULL)"
+    return f"coalesce({bad}, false)", typed
 
 
 def decode_json(df: DataFrame, raw: Column, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -85,40 +90,26 @@ def decode_json(df: DataFrame, raw: Column, schema: T.StructType, keep: Sequence
     options = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
     parsed = df.select(*keep, raw.alias(RAW), F.from_json(raw, as_text, options).alias(PARSED))
 
-    raw_col = F.col(RAW)
     checks = []
     for f in schema.fields:
-        value = F.col(PARSED).getField(f.name)
-        if _is_text(f.dataType):
-            first = F.substring(value, 1, 1)
-            suspicious = first.isin(*_NON_STRING_FIRST) & value.rlike(_NON_STRING_TEXT)
-            bad = suspicious & raw_col.rlike(_wrong_string(f.name))
-        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            bad = (F.isnan(value) | (F.abs(value) == float("inf"))) & raw_col.rlike(_wrong_number(f.name))
-        else:
-            bad = F.lit(False)
-        if isinstance(f.dataType, T.TimestampType):
-            typed = utc_timestamp_from_text(value)
-            checks.append(typed.alias(_typed(f.name)))
-            bad = bad | (value.isNotNull() & typed.isNull())
-        checks.append(F.coalesce(bad, F.lit(False)).alias(_bad(f.name)))
-    checked = parsed.select(*keep, RAW, PARSED, *checks,
-                            F.ltrim(raw_col).startswith("{").alias("_is_object"),
-                            F.spark_partition_id().alias("_decode_task"),
-                            (raw_col.isNull() | (F.length(raw_col) == 0)).alias(IS_EMPTY))
-
-    is_object = F.col("_is_object")
-    is_empty = F.col(IS_EMPTY)
-    any_wrong = F.lit(False)
+        bad, typed = _check_sql(f)
+        checks.append(F.expr(bad).alias(f"_bad_{f.name}"))
+        if typed is not None:
+            checks.append(F.expr(typed).alias(f"_typed_{f.name}"))
+    checked = parsed.select(
+        *keep, RAW, PARSED, *checks,
+        F.expr(f"startswith(ltrim({RAW}), '{{')").alias("_is_object"),
+        F.expr(f"{RAW} IS NULL OR length({RAW}) = 0").alias(IS_EMPTY),
+        F.spark_partition_id().alias("_decode_task"))
+
     values = []
     for f in schema.fields:
-        typed = F.col(_typed(f.name)) if isinstance(f.dataType, T.TimestampType) else F.col(PARSED).getField(f.name)
-        values.append(F.when(~is_object | F.col(_bad(f.name)), F.lit(None).cast(f.dataType))
-                      .otherwise(typed).alias(f.name))
-        any_wrong = any_wrong | F.col(_bad(f.name))
+        typed = f"_typed_{f.name}" if isinstance(f.dataType, T.TimestampType) else f"{PARSED}.`{f.name}`"
+        values.append(F.expr(f"CASE WHEN NOT _is_object OR _bad_{f.name} THEN NULL ELSE {typed} END")
+                      .alias(f.name))
+    any_wrong = " OR ".join(f"_bad_{f.name}" for f in schema.fields) or "false"
     # A partition id is never negative; referencing it keeps the check
     # projection, and so the barrier, in the plan.
-    malformed = F.when(is_empty, F.lit(False)).otherwise(
-        F.col(PARSED).getField(CORRUPT).isNotNull() | ~is_object | any_wrong | (F.col("_decode_task") < 0))
-    return checked.select(*[F.col(k) for k in keep], *values,
-                          is_empty.alias(IS_EMPTY), malformed.alias(IS_MALFORMED))
+    malformed = F.expr(f"CASE WHEN {IS_EMPTY} THEN false ELSE {PARSED}.{CORRUPT} IS NOT NULL OR NOT _is_object "
+                       f"OR {any_wrong} OR _decode_task < 0 END")
+    return checked.select(*keep, *values, IS_EMPTY, malformed.alias(IS_MALFORMED))

@@ -6,6 +6,9 @@ missing: Spark orders NaN above every number, so each amount test is paired
 with ``NOT isnan(amount)``. Predicates are plain comparisons, so a filter on
 one rule reaches the Parquet scan as pushed filters, and every expression
 stays inside whole-stage code generation.
+
+The predicates are written as Spark SQL text: each becomes one expression
+built in the JVM in a single call, which keeps plan building cheap.
 """
 
 from __future__ import annotations
@@ -14,7 +17,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txsentry.config import DEFAULT_SETTINGS, FRAUD_CODES, ScreeningSettings
-from txsentry.functions.timeutil import utc_hour
+from txsentry.functions.sqltext import number, text
+
+# Hour of day (0-23) of the transaction time in UTC, whatever the session zone.
+UTC_HOUR = "(pmod(unix_micros(`timestamp`), 86400000000) div 3600000000)"
 
 
 def clean_amount(amount: Column) -> Column:
@@ -22,50 +28,48 @@ def clean_amount(amount: Column) -> Column:
     return F.when(~F.isnan(amount), amount)
 
 
-def _above(amount: Column, threshold: float) -> Column:
-    return (amount > threshold) & ~F.isnan(amount)
+def _above(threshold: float) -> str:
+    return f"(amount > {number(threshold)} AND NOT isnan(amount))"
 
 
-def rule_predicates(settings: ScreeningSettings = DEFAULT_SETTINGS) -> list[tuple[str, Column]]:
-    """(code, predicate) for every rule, in rule order."""
+def rule_conditions(settings: ScreeningSettings = DEFAULT_SETTINGS) -> list[tuple[str, str]]:
+    """(code, SQL condition) for every rule, in rule order."""
     s = settings
-    amount = F.col("amount")
-    ttype = F.col("transaction_type")
-    device = F.col("device_fingerprint")
-
-    unknown_device = None
+    identity = [f"startswith(ip_address, {text(s.loopback_prefix)})"]
     if s.null_device_is_unknown:
-        unknown_device = device.isNull()
+        identity.append("device_fingerprint IS NULL")
     if s.unknown_device is not None:
-        named = device == F.lit(s.unknown_device)
-        unknown_device = named if unknown_device is None else unknown_device | named
-    identity = F.col("ip_address").startswith(s.loopback_prefix)
-    if unknown_device is not None:
-        identity = identity | unknown_device
-
-    card = _above(amount, s.card_amount) | utc_hour(F.col("timestamp")).between(s.night_first_hour,
-                                                                                 s.night_last_hour)
-    wire = (ttype == "TRANSFER") & _above(amount, s.wire_amount)
-    application = (ttype == "PAYMENT") & (F.col("merchant_category") == "travel")
-    refund = (ttype == "CASH_OUT") & _above(amount, s.refund_amount)
-    laundering = (amount >= s.laundering_low) & (amount < s.laundering_high) & ~F.isnan(amount)
-    instant = (ttype == "TRANSFER") & _above(amount, s.instant_amount)
-    predicates = [card, wire, identity, application, refund, laundering, instant]
-    return list(zip(FRAUD_CODES, predicates))
+        identity.append(f"device_fingerprint = {text(s.unknown_device)}")
+    conditions = [
+        f"{_above(s.card_amount)} OR {UTC_HOUR} BETWEEN {int(s.night_first_hour)} AND {int(s.night_last_hour)}",
+        f"transaction_type = 'TRANSFER' AND {_above(s.wire_amount)}",
+        " OR ".join(identity),
+        "transaction_type = 'PAYMENT' AND merchant_category = 'travel'",
+        f"transaction_type = 'CASH_OUT' AND {_above(s.refund_amount)}",
+        f"amount >= {number(s.laundering_low)} AND amount < {number(s.laundering_high)} AND NOT isnan(amount)",
+        f"transaction_type = 'TRANSFER' AND {_above(s.instant_amount)}",
+    ]
+    return [(code, f"({condition})") for code, condition in zip(FRAUD_CODES, conditions)]
+
+
+def rule_predicates(settings: ScreeningSettings = DEFAULT_SETTINGS) -> list[tuple[str, Column]]:
+    """(code, predicate) for every rule, in rule order."""
+    return [(code, F.expr(condition)) for code, condition in rule_conditions(settings)]
 
 
 def rule_predicate(code: str, settings: ScreeningSettings = DEFAULT_SETTINGS) -> Column:
     """The predicate of one rule; NULL means no hit, as a filter treats it."""
-    for rule_code, predicate in rule_predicates(settings):
+    for rule_code, condition in rule_conditions(settings):
         if rule_code == code:
-            return predicate
+            return F.expr(condition)
     raise ValueError(f"unknown rule code {code!r}")
 
 
 def rule_hits(settings: ScreeningSettings = DEFAULT_SETTINGS) -> Column:
     """Array of the codes whose rule holds, in rule order; empty, never NULL."""
-    none = F.array().cast("array<string>")
-    return F.concat(*[F.when(p, F.array(F.lit(code))).otherwise(none) for code, p in rule_predicates(settings)])
+    parts = [f"CASE WHEN {condition} THEN array({text(code)}) ELSE CAST(array() AS ARRAY<STRING>) END"
+             for code, condition in rule_conditions(settings)]
+    return F.expr("concat(" + ", ".join(parts) + ")")
 
 
 def primary_type(hits: Column) -> Column:

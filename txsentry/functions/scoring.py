@@ -3,6 +3,7 @@
 The vocabulary codes are computed once per row into the columns
 ``currency_enc``, ``type_enc`` and ``category_enc`` (see ``with_codes``);
 the score, the status and the feature array then refer to those columns.
+Expressions are Spark SQL text, each built in the JVM in one call.
 """
 
 from __future__ import annotations
@@ -14,89 +15,82 @@ from txsentry.config import (
     CURRENCIES, MERCHANT_CATEGORIES, MISSING_VALUE, SCORED, TRANSACTION_TYPES,
     UNKNOWN_CATEGORY, sorted_vocabulary,
 )
+from txsentry.functions.sqltext import text
 
 CODE_COLUMNS = ("currency_enc", "type_enc", "category_enc")
+_VOCABULARIES = (("currency_enc", "currency", CURRENCIES), ("type_enc", "transaction_type", TRANSACTION_TYPES),
+                 ("category_enc", "merchant_category", MERCHANT_CATEGORIES))
 
 
-def vocabulary_code(value: Column, vocabulary: tuple[str, ...]) -> Column:
-    """0-based position of ``value`` in the code-point-sorted vocabulary.
+def vocabulary_code_sql(column: str, vocabulary: tuple[str, ...]) -> str:
+    """0-based position of the column's value in the code-point-sorted vocabulary.
 
     Matching is exact; NULL or a value outside the vocabulary gives NULL.
     """
-    words = F.array(*[F.lit(word) for word in sorted_vocabulary(vocabulary)])
-    position = F.array_position(words, value)
-    return F.when(position > 0, (position - 1).cast("int"))
+    pairs = ", ".join(f"{text(word)}, {i}" for i, word in enumerate(sorted_vocabulary(vocabulary)))
+    return f"try_element_at(map({pairs}), `{column}`)"
 
 
-def currency_code(value: Column | None = None) -> Column:
-    return vocabulary_code(F.col("currency") if value is None else value, CURRENCIES)
+def currency_code() -> Column:
+    return F.expr(vocabulary_code_sql("currency", CURRENCIES))
 
 
-def type_code(value: Column | None = None) -> Column:
-    return vocabulary_code(F.col("transaction_type") if value is None else value, TRANSACTION_TYPES)
+def type_code() -> Column:
+    return F.expr(vocabulary_code_sql("transaction_type", TRANSACTION_TYPES))
 
 
-def category_code(value: Column | None = None) -> Column:
-    return vocabulary_code(F.col("merchant_category") if value is None else value, MERCHANT_CATEGORIES)
+def category_code() -> Column:
+    return F.expr(vocabulary_code_sql("merchant_category", MERCHANT_CATEGORIES))
 
 
 def with_codes(df: DataFrame) -> DataFrame:
     """Add the three vocabulary codes as columns."""
-    return df.withColumns({"currency_enc": currency_code(), "type_enc": type_code(),
-                           "category_enc": category_code()})
+    return df.withColumns({name: F.expr(vocabulary_code_sql(column, vocabulary))
+                           for name, column, vocabulary in _VOCABULARIES})
 
 
-def finite(value: Column) -> Column:
-    """True when a double is neither NULL, NaN nor infinite."""
-    return value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
+def _finite(column: str) -> str:
+    return f"({column} IS NOT NULL AND NOT isnan({column}) AND abs({column}) < CAST('Infinity' AS DOUBLE))"
 
 
-def numeric_features_present() -> Column:
-    return finite(F.col("amount")) & finite(F.col("latitude")) & finite(F.col("longitude"))
+NUMBERS_PRESENT = f"({_finite('amount')} AND {_finite('latitude')} AND {_finite('longitude')})"
+CATEGORIES_PRESENT = "(currency IS NOT NULL AND transaction_type IS NOT NULL AND merchant_category IS NOT NULL)"
+CATEGORIES_KNOWN = "(currency_enc IS NOT NULL AND type_enc IS NOT NULL AND category_enc IS NOT NULL)"
+SCORABLE = f"({NUMBERS_PRESENT} AND {CATEGORIES_KNOWN})"
 
+# The fixed three-tree forest: each tree votes thousandths, the score is their sum over 3000.
+STAND_IN_SCORE = f"""CASE WHEN {SCORABLE} THEN CAST(
+    (CASE WHEN amount <= 400 THEN 50 WHEN amount <= 2000 THEN 700 ELSE 950 END)
+  + (CASE WHEN type_enc = 0 THEN (CASE WHEN amount <= 150 THEN 100 ELSE 900 END)
+          ELSE (CASE WHEN category_enc = 13 THEN 800 ELSE 200 END) END)
+  + (CASE WHEN latitude <= 45 THEN (CASE WHEN currency_enc = 0 THEN 100 ELSE 500 END)
+          ELSE (CASE WHEN longitude <= 10 THEN 600 ELSE 950 END) END)
+  AS DOUBLE) / 3000.0D ELSE 0.0D END"""
 
-def categories_present() -> Column:
-    return (F.col("currency").isNotNull() & F.col("transaction_type").isNotNull()
-            & F.col("merchant_category").isNotNull())
-
-
-def categories_known() -> Column:
-    """Needs the code columns."""
-    return F.col("currency_enc").isNotNull() & F.col("type_enc").isNotNull() & F.col("category_enc").isNotNull()
+SCORE_STATUS = (f"CASE WHEN NOT ({NUMBERS_PRESENT} AND {CATEGORIES_PRESENT}) THEN {text(MISSING_VALUE)} "
+                f"WHEN NOT {CATEGORIES_KNOWN} THEN {text(UNKNOWN_CATEGORY)} ELSE {text(SCORED)} END")
 
 
 def score_status() -> Column:
     """Why a row can or cannot be scored: scored, missing_value or unknown_category. Needs the code columns."""
-    return (F.when(~(numeric_features_present() & categories_present()), F.lit(MISSING_VALUE))
-            .when(~categories_known(), F.lit(UNKNOWN_CATEGORY))
-            .otherwise(F.lit(SCORED)))
+    return F.expr(SCORE_STATUS)
 
 
 def scorable() -> Column:
     """Needs the code columns."""
-    return numeric_features_present() & categories_known()
+    return F.expr(SCORABLE)
 
 
 def stand_in_forest_score() -> Column:
     """Score of the fixed three-tree forest that stands in for the fraud model.
 
-    Each tree votes a number of thousandths; the score is their sum over
-    3000, so every score is a multiple of 1/60 from 250/3000 to 2800/3000.
-    Unscorable rows score 0.0. Needs the code columns.
+    Every score is a multiple of 1/60 from 250/3000 to 2800/3000; unscorable
+    rows score 0.0. Needs the code columns.
     """
-    amount = F.col("amount")
-    cur, typ, cat = F.col("currency_enc"), F.col("type_enc"), F.col("category_enc")
-    t1 = F.when(amount <= 400, 50).when(amount <= 2000, 700).otherwise(950)
-    t2 = (F.when(typ == 0, F.when(amount <= 150, 100).otherwise(900))
-          .otherwise(F.when(cat == 13, 800).otherwise(200)))
-    t3 = (F.when(F.col("latitude") <= 45, F.when(cur == 0, 100).otherwise(500))
-          .otherwise(F.when(F.col("longitude") <= 10, 600).otherwise(950)))
-    return F.when(scorable(), (t1 + t2 + t3).cast("double") / F.lit(3000.0)).otherwise(F.lit(0.0))
+    return F.expr(STAND_IN_SCORE)
 
 
 def features_array() -> Column:
     """The six model features in model order, or NULL when any is unusable. Needs the code columns."""
-    cols = [F.col("amount"), F.col("latitude"), F.col("longitude"),
-            F.col("currency_enc").cast("double"), F.col("type_enc").cast("double"),
-            F.col("category_enc").cast("double")]
-    return F.when(scorable(), F.array(*cols))
+    return F.expr(f"CASE WHEN {SCORABLE} THEN array(amount, latitude, longitude, CAST(currency_enc AS DOUBLE), "
+                  "CAST(type_enc AS DOUBLE), CAST(category_enc AS DOUBLE)) END")

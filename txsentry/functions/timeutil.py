@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
-
-def utc_hour(ts: Column) -> Column:
-    """Hour of day (0-23) of a timestamp, in UTC whatever the session zone."""
-    return (F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("int")
+# Text ending in a time followed by Z or an offset carries its own zone.
+_ZONED = r"\d{2}:\d{2}(:\d{2}(\.\d*)?)?\s*([zZ]|[+-]\d{2}(:?\d{2})?)\s*$"
 
 
 def utc_day_number(ts: Column) -> Column:
@@ -19,21 +17,24 @@ def utc_day_number(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("long")
 
 
-def utc_timestamp_from_text(text: Column) -> Column:
-    """Parse ISO 8601 text as a timestamp; text without a zone is read as UTC.
+def utc_timestamp_sql(value: str) -> str:
+    """SQL parsing ISO 8601 text ``value`` as a timestamp; text without a zone is read as UTC.
 
     Text with ``Z`` or an offset after its time gives that instant. Text
     without one is parsed as a local date-time and placed in UTC, whatever
     the session zone. Unparsable text gives NULL.
     """
-    has_zone = text.rlike(r"\d{2}:\d{2}(:\d{2}(\.\d*)?)?\s*([zZ]|[+-]\d{2}(:?\d{2})?)\s*$")
-    local = F.trim(text).try_cast("timestamp_ntz")
-    as_utc = F.make_timestamp(F.year(local), F.month(local), F.dayofmonth(local), F.hour(local),
-                              F.minute(local), F.date_part(F.lit("SECOND"), local), F.lit("UTC"))
-    ends_utc = text.endswith("Z")
-    return (F.when(ends_utc, text.try_cast("timestamp"))
-            .when(has_zone, F.trim(text).try_cast("timestamp"))
-            .otherwise(as_utc))
+    local = f"try_cast(trim({value}) AS TIMESTAMP_NTZ)"
+    as_utc = (f"make_timestamp(year({local}), month({local}), day({local}), hour({local}), minute({local}), "
+              f"date_part('SECOND', {local}), 'UTC')")
+    return (f"CASE WHEN endswith({value}, 'Z') THEN try_cast({value} AS TIMESTAMP) "
+            f"WHEN {value} RLIKE r'{_ZONED}' THEN try_cast(trim({value}) AS TIMESTAMP) "
+            f"ELSE {as_utc} END")
+
+
+def utc_timestamp_from_text(column: str) -> Column:
+    """The text column ``column`` parsed as a timestamp; see :func:`utc_timestamp_sql`."""
+    return F.expr(utc_timestamp_sql(f"`{column}`"))
 
 
 def millis_between(later: Column, earlier: Column) -> Column:

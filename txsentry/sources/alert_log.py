@@ -23,5 +23,5 @@ def decode_alert_entries(log: DataFrame) -> DataFrame:
     """
     decoded = decode_json(log, F.col("payload"), ALERT_PAYLOAD_FIELDS, keep=("entry_id", "pushed_at"))
     return (decoded.filter(~F.col(IS_MALFORMED) & ~F.col(IS_EMPTY))
-            .withColumn("timestamp", utc_timestamp_from_text(F.col("timestamp")))
+            .withColumn("timestamp", utc_timestamp_from_text("timestamp"))
             .select(*ALERT_ENTRY_COLUMNS))

@@ -25,7 +25,7 @@ def parse_stored_profiles(stored: DataFrame) -> DataFrame:
         if field.name == "usual_categories":
             cols.append(parse_category_list(F.col(field.name)).alias(field.name))
         elif field.name == "created_at":
-            cols.append(utc_timestamp_from_text(F.col(field.name)).alias(field.name))
+            cols.append(utc_timestamp_from_text(field.name).alias(field.name))
         else:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
     return stored.select(*cols)
