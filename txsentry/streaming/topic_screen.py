@@ -185,6 +185,13 @@ class TopicScreen:
                       if name.isdigit())
 
     def last_committed(self, before: int | None = None) -> int | None:
+        """The newest committed batch (before ``before`` when given).
+
+        Micro-batches commit in order, so batch ``before - 1`` is checked first;
+        the commit folder is listed only when it is missing.
+        """
+        if before is not None and before > 0 and self._fs.exists(f"commits/{before - 1:012d}"):
+            return before - 1
         batches = [b for b in self.committed() if before is None or b < before]
         return batches[-1] if batches else None
 
