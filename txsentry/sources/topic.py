@@ -93,17 +93,19 @@ def read_landed_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "transactions",
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+                      max_offsets_per_trigger: int | None = None, starting_offsets: str = "earliest") -> DataFrame:
     """Stream the topic straight from Kafka, renamed to the landed record shape.
 
-    Needs the Spark Kafka connector on the classpath. Starts at the earliest
-    offset so a new run screens the whole retained topic; a restart resumes
-    from its checkpoint.
+    Needs the Spark Kafka connector on the classpath. A new run starts at
+    ``starting_offsets``: "earliest" screens the whole retained topic,
+    "latest" only what arrives from now on. A restart resumes from its
+    checkpoint whatever this says. ``max_offsets_per_trigger`` bounds each
+    micro-batch.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
-              .option("startingOffsets", "earliest"))
+              .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     return reader.load().select(
