@@ -56,6 +56,7 @@ PAIRS = [
     (profiles.parse_stored_profiles, profiles_sql.PARSED_STORED_PROFILES),
     (profiles.profile_upsert, profiles_sql.UPSERTED_PROFILES),
     (batch.screen_records_batch, batch_sql.DIRECT_PATH_ALERTS),
+    (streams.stream_records_screen, batch_sql.DIRECT_PATH_ALERTS),
 ]
 
 

@@ -102,3 +102,44 @@ def test_landed_copies_count_once_in_the_stream(spark):
     distinct = read_messages(spark, tables_dir(SCALE)).select(*TOPIC_KEY).distinct().count()
     assert screen.history().count() == distinct
     assert screen.counters().collect()[0].total_transactions == distinct
+
+
+def test_records_stream_with_restart_and_replay_equals_batch(spark, scratch):
+    from txsentry.operators.alerts import direct_path_alerts, direct_path_feed
+    from txsentry.sources.tables import read_records
+    from txsentry.streaming.records_screen import RecordsScreen
+
+    records = read_records(spark, tables_dir(SCALE))
+    cuts = records.agg(F.percentile_approx("arrival_seq", [0.33, 0.66])).collect()[0][0]
+    folder = f"{scratch}/records"
+    bounds = [None, *cuts, None]
+    for i in range(3):
+        part = records
+        if bounds[i] is not None:
+            part = part.filter(F.col("arrival_seq") > bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.filter(F.col("arrival_seq") <= bounds[i + 1])
+        part.coalesce(1).write.parquet(f"{folder}/part{i}")
+    source = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/*")
+    screen = RecordsScreen(spark, f"{scratch}/run")
+    query = screen.start(source, processing_time="50 milliseconds")
+    while len(screen.committed()) < 1:
+        query.awaitTermination(0.2)
+    query.stop()
+    query = screen.start(source, available_now=True)
+    query.awaitTermination()
+    expected_feed = direct_path_feed(records)
+    expected = direct_path_alerts(expected_feed)
+    cols = ["arrival_seq", "alert_id", "fraud_type", "fraud_score", "amount"]
+    empty = direct_path_alerts(direct_path_feed(records.limit(0)))
+    assert bag(screen.alerts(empty), cols) == bag(expected, cols)
+    stats = screen.stats().collect()[0]
+    assert stats.total_transactions == records.count() and stats.total_frauds == expected.count()
+    newest = [r.arrival_seq for r in expected_feed.orderBy(F.desc("arrival_seq")).limit(200).collect()]
+    assert sorted(r.arrival_seq for r in screen.latest_feed().collect()) == sorted(newest)
+    # Replaying the last micro-batch leaves every output as it was.
+    last = screen.last_committed()
+    before = (bag(screen.alerts(empty), cols), screen.counters().collect())
+    replayed = screen.read_partition(screen.feed(expected_feed.limit(0)).schema, "feed", last)
+    screen.process_batch(replayed.drop("batch_id"), last)
+    assert (bag(screen.alerts(empty), cols), screen.counters().collect()) == before

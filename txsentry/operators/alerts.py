@@ -75,3 +75,26 @@ def alert_latency(alert_rows: DataFrame, processed_at: Column | None = None) ->
 def latest(df: DataFrame, n: int, order: Sequence[str] = ("arrival_seq",)) -> DataFrame:
     """The n rows greatest in ``order`` (all rows if fewer)."""
     return df.orderBy(*[F.col(c).desc() for c in order]).limit(n)
+
+
+def direct_path_feed(records: DataFrame, scorer=None) -> DataFrame:
+    """Feed records of the direct path: the recording system's verdict merged in, inclusive score test.
+
+    The upstream type outranks the rules and an upstream fraud flag is never
+    cleared; the score test is ``round(score, 4) >= 0.7``. Works on batch and
+    streaming DataFrames of recorded transactions.
+    """
+    from txsentry.config import INCLUSIVE_SETTINGS
+    from txsentry.operators.scoring import STAND_IN_FOREST
+    from txsentry.operators.screening import merge_upstream, records_as_transactions, screen
+
+    screened = merge_upstream(screen(records_as_transactions(records), scorer or STAND_IN_FOREST,
+                                     INCLUSIVE_SETTINGS))
+    return feed_records(screened.withColumn("primary_type", F.col("fraud_type")))
+
+
+def direct_path_alerts(feed: DataFrame) -> DataFrame:
+    """Alerts of direct-path feed records, typed ML_DETECTED when neither upstream nor rules typed them."""
+    return feed.filter("is_fraud").select(
+        "arrival_seq", F.col("transaction_id").alias("alert_id"), "user_id", "amount", "currency",
+        alert_type(F.col("fraud_type")).alias("fraud_type"), "fraud_score", "country", "timestamp", "latency_ms")

@@ -7,10 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txsentry.config import INCLUSIVE_SETTINGS, ML_DETECTED
 from txsentry.operators import reports
+from txsentry.operators.alerts import direct_path_alerts, direct_path_feed
 from txsentry.operators.alerts import feed_records as feed_projection
-from txsentry.operators.screening import merge_upstream
 from txsentry.plans import alert_store
 from txsentry.plans.records import screened_records
 from txsentry.plans.topic import messages_for_parsing
@@ -37,13 +36,8 @@ def write_records_batch(spark: SparkSession, tables_dir: str, root: str | None =
     """
     outputs = VersionedOutputs(spark, root or job_folder(spark, "records_batch", tables_dir))
     version = outputs.begin()
-    screened = merge_upstream(screened_records(spark, tables_dir, settings=INCLUSIVE_SETTINGS))
-    feed = outputs.write(version, "feed", feed_projection(
-        screened.withColumn("primary_type", F.col("fraud_type"))))
-    outputs.write(version, "alerts", feed.filter("is_fraud").select(
-        "arrival_seq", F.col("transaction_id").alias("alert_id"), "user_id", "amount", "currency",
-        F.coalesce(F.col("fraud_type"), F.lit(ML_DETECTED)).alias("fraud_type"), "fraud_score", "country",
-        "timestamp", "latency_ms"))
+    feed = outputs.write(version, "feed", direct_path_feed(read_records(spark, tables_dir)))
+    outputs.write(version, "alerts", direct_path_alerts(feed))
     outputs.write(version, "stats", reports.counters(feed).withColumn(
         "last_update", F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")))
     outputs.complete(version)

@@ -12,10 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txsentry.operators.alerts import direct_path_alerts
+from txsentry.sources.tables import read_records, read_records_stream
 from txsentry.sources.topic import read_landed_table_stream
+from txsentry.streaming.records_screen import RecordsScreen, empty_feed
 from txsentry.streaming.topic_screen import ALERT_FIELDS, FEED_FIELDS, TopicScreen
 from txsentry.workspace import application_folder
 
+DIRECT_ALERT_COLUMNS = ("arrival_seq", "alert_id", "user_id", "amount", "currency", "fraud_type",
+                        "fraud_score", "country", "timestamp")
+
 
 def run_topic_screen(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> TopicScreen:
     """Bring the screening run of ``tables_dir`` up to date with the landed topic.
@@ -65,3 +71,18 @@ def stream_alerts_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts per type kept up to date by the stream, with each type's share."""
     return run_topic_screen(spark, tables_dir).alerts_by_type().select(
         "fraud_type", "alert_count", F.col("share"))
+
+
+def run_records_screen(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> RecordsScreen:
+    """Bring the direct-path screening run of ``tables_dir`` up to date with the recorded transactions."""
+    screen = RecordsScreen(spark, run_dir or application_folder(spark, "records_screen", tables_dir))
+    query = screen.start(read_records_stream(spark, tables_dir), available_now=True)
+    query.awaitTermination()
+    return screen
+
+
+def stream_records_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts the continuous direct-path screen keeps, one per flagged arrival."""
+    screen = run_records_screen(spark, tables_dir)
+    empty = direct_path_alerts(empty_feed(spark, read_records(spark, tables_dir).schema))
+    return screen.alerts(empty).select(*DIRECT_ALERT_COLUMNS)

@@ -29,6 +29,14 @@ def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TX_RECORDS)
 
 
+def read_records_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the recorded transactions of a tables folder as they arrive in files."""
+    reader = spark.readStream.schema(read_records(spark, tables_dir).schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.option("pathGlobFilter", f"{TX_RECORDS}.parquet").parquet(tables_dir)
+
+
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed copy of the transaction topic, one row per landed record."""
     return read_table(spark, tables_dir, TX_MESSAGES)

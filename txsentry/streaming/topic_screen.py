@@ -1,20 +1,16 @@
 """Screening the transaction topic continuously into durable tables.
 
 The streaming plan decodes, screens and deduplicates records; everything
-that must survive restarts is written per micro-batch by ``foreachBatch``:
+that must survive restarts is written per micro-batch by ``foreachBatch``
+(see :mod:`txsentry.streaming.batch_tables` for the layout):
 
-* ``history/batch_id=<n>``: every screened record of batch n (the feed history);
-* ``alerts/batch_id=<n>``: its flagged records;
-* ``state/<kind>/batch=<n>``: snapshot n of the counters, the newest feed
-  rows, the newest alerts and the alert counts per type, each computed from
-  snapshot n-1 plus batch n;
-* ``commits/<n>``: written last, marking batch n complete.
+* ``history``: every screened record (the feed history);
+* ``alerts``: the flagged records;
+* snapshots of the counters, the newest feed rows, the newest alerts and the
+  alert counts per type.
 
-Batch n only ever overwrites its own partitions and snapshot, and reads the
-newest *committed* snapshot before it, so a micro-batch processed twice
-leaves every output unchanged. Readers see committed batches only. Spark's
-checkpoint keeps the source offsets and the deduplication state, so a
-restart resumes where the last committed batch ended.
+Spark's checkpoint keeps the source offsets and the deduplication state, so
+a restart resumes where the last committed batch ended.
 
 Landed copies of one record (same topic, partition and offset) are dropped
 by ``dropDuplicates`` on that key, whose state lives in the checkpoint. The
@@ -33,12 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txsentry.config import DEFAULT_SETTINGS, ML_DETECTED, ScreeningSettings
 from txsentry.functions.rules import clean_amount
-from txsentry.operators.reports import fraud_rate
 from txsentry.operators.scoring import STAND_IN_FOREST, Scorer
 from txsentry.operators.screening import screen
 from txsentry.schema import TOPIC_KEY, TOPIC_RECORD
-from txsentry.sources.sinks import HadoopFs
 from txsentry.sources.topic import decode_messages, dedup_landed
+from txsentry.streaming.batch_tables import MicroBatchTables
 
 NEWEST = ("broker_ts", "kafka_partition", "kafka_offset")
 RECORD_ID = ("topic", "kafka_partition", "kafka_offset", "broker_ts")
@@ -79,8 +74,8 @@ def newest(df: DataFrame, n: int) -> DataFrame:
     return df.orderBy(*[F.col(c).desc() for c in NEWEST]).limit(n)
 
 
-class TopicScreen:
-    """One screening run: its outputs and checkpoint live under ``run_dir``.
+class TopicScreen(MicroBatchTables):
+    """One screening run of the topic: its outputs and checkpoint live under ``run_dir``.
 
     A new ``run_dir`` starts a new run (counters and run start reset); the
     same ``run_dir`` resumes it.
@@ -89,23 +84,13 @@ class TopicScreen:
     def __init__(self, spark: SparkSession, run_dir: str, scorer: Scorer = STAND_IN_FOREST,
                  settings: ScreeningSettings = DEFAULT_SETTINGS, feed_size: int = FEED_SIZE,
                  alert_list_size: int = ALERT_LIST_SIZE, dedup_horizon: str | None = None) -> None:
-        self.spark = spark
-        self.run_dir = run_dir.rstrip("/")
+        super().__init__(spark, run_dir)
         self.scorer = scorer
         self.settings = settings
         self.feed_size = feed_size
         self.alert_list_size = alert_list_size
         self.dedup_horizon = dedup_horizon
-        self._fs = HadoopFs(spark, self.run_dir)
 
-    # Layout -------------------------------------------------------------
-    def path(self, *parts: str) -> str:
-        return "/".join([self.run_dir, *parts])
-
-    def snapshot_path(self, kind: str, batch_id: int) -> str:
-        return self.path("state", kind, f"batch={batch_id}")
-
-    # Running ------------------------------------------------------------
     def records(self, messages: DataFrame) -> DataFrame:
         """Screened records, one per topic record."""
         feed = screen_topic(messages, self.scorer, self.settings)
@@ -117,8 +102,7 @@ class TopicScreen:
     def start(self, messages: DataFrame, available_now: bool = False,
               processing_time: str | None = None) -> StreamingQuery:
         """Start screening a streaming DataFrame of landed records."""
-        if not self._fs.exists("run"):
-            self._fs.write_text("run", dt.datetime.now(dt.timezone.utc).isoformat())
+        self.mark_run_created()
         writer = (self.records(messages).writeStream.foreachBatch(self.process_batch)
                   .option("checkpointLocation", self.path("checkpoint")))
         if available_now:
@@ -129,102 +113,35 @@ class TopicScreen:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write every output of micro-batch ``batch_id``; safe to repeat."""
-        spark = batch.sparkSession
         now = dt.datetime.now(dt.timezone.utc)
-        self._write_partition(batch, "history", batch_id)
-        feed = self._read_partition(batch.schema, "history", batch_id)
+        self.write_partition(batch, "history", batch_id)
+        feed = self.read_partition(batch.schema, "history", batch_id)
         alerts = topic_alerts(feed)
-        self._write_partition(alerts, "alerts", batch_id)
+        self.write_partition(alerts, "alerts", batch_id)
 
         previous = self.last_committed(before=batch_id)
-        batch_counts = feed.agg(F.count(F.lit(1)).alias("total_transactions"),
-                                F.count_if(F.col("is_fraud")).alias("total_frauds"))
-        if previous is None:
-            stats = batch_counts.select("total_transactions", "total_frauds",
-                                        F.lit(now).cast("timestamp").alias("pipeline_start"))
-        else:
-            before = spark.read.parquet(self.snapshot_path("stats", previous))
-            stats = (before.select("total_transactions", "total_frauds", "pipeline_start")
-                     .unionByName(batch_counts.withColumn("pipeline_start", F.lit(None).cast("timestamp")))
-                     .agg(F.sum("total_transactions").cast("long").alias("total_transactions"),
-                          F.sum("total_frauds").cast("long").alias("total_frauds"),
-                          F.min("pipeline_start").alias("pipeline_start")))
-        stats = stats.withColumn("last_update", F.lit(now).cast("timestamp"))
-        self._write_snapshot(stats.coalesce(1), "stats", batch_id)
-
+        self.write_stats(feed, batch_id, previous, now)
         feed_rows = feed.select(*RECORD_ID, *FEED_FIELDS)
         alert_rows = alerts.select(*RECORD_ID, *ALERT_FIELDS)
         by_type = alerts.groupBy("fraud_type").agg(F.count(F.lit(1)).alias("alert_count"))
         if previous is not None:
-            feed_rows = spark.read.parquet(self.snapshot_path("latest_feed", previous)).unionByName(feed_rows)
-            alert_rows = spark.read.parquet(self.snapshot_path("latest_alerts", previous)).unionByName(alert_rows)
-            by_type = (spark.read.parquet(self.snapshot_path("alerts_by_type", previous)).unionByName(by_type)
+            feed_rows = self.read_snapshot("latest_feed", previous).unionByName(feed_rows)
+            alert_rows = self.read_snapshot("latest_alerts", previous).unionByName(alert_rows)
+            by_type = (self.read_snapshot("alerts_by_type", previous).unionByName(by_type)
                        .groupBy("fraud_type").agg(F.sum("alert_count").cast("long").alias("alert_count")))
-        self._write_snapshot(newest(feed_rows, self.feed_size).coalesce(1), "latest_feed", batch_id)
-        self._write_snapshot(newest(alert_rows, self.alert_list_size).coalesce(1), "latest_alerts", batch_id)
-        self._write_snapshot(by_type.coalesce(1), "alerts_by_type", batch_id)
-        self._fs.write_text(f"commits/{batch_id:012d}", now.isoformat())
-
-    def _write_partition(self, df: DataFrame, table: str, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path(table)))
-
-    def _read_partition(self, schema, table: str, batch_id: int) -> DataFrame:
-        part = f"{table}/batch_id={batch_id}"
-        if not self._fs.exists(part):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(part))
-
-    def _write_snapshot(self, df: DataFrame, kind: str, batch_id: int) -> None:
-        # Snapshots are bounded: one row, the newest N rows, or one row per alert type.
-        df.write.mode("overwrite").parquet(self.snapshot_path(kind, batch_id))
-
-    # Reading ------------------------------------------------------------
-    def committed(self) -> list[int]:
-        return sorted(int(name) for name in HadoopFs(self.spark, self.path("commits")).children()
-                      if name.isdigit())
-
-    def last_committed(self, before: int | None = None) -> int | None:
-        """The newest committed batch (before ``before`` when given).
-
-        Micro-batches commit in order, so batch ``before - 1`` is checked first;
-        the commit folder is listed only when it is missing.
-        """
-        if before is not None and before > 0 and self._fs.exists(f"commits/{before - 1:012d}"):
-            return before - 1
-        batches = [b for b in self.committed() if before is None or b < before]
-        return batches[-1] if batches else None
+        # Snapshots are bounded: the newest N rows, or one row per alert type.
+        self.write_snapshot(newest(feed_rows, self.feed_size), "latest_feed", batch_id)
+        self.write_snapshot(newest(alert_rows, self.alert_list_size), "latest_alerts", batch_id)
+        self.write_snapshot(by_type, "alerts_by_type", batch_id)
+        self.commit(batch_id, now)
 
     def history(self) -> DataFrame:
         """Every screened record of the committed batches."""
-        last = self.last_committed()
-        if last is None:
-            return self._empty_feed().select(*RECORD_ID, *FEED_FIELDS, "is_malformed")
-        return (self.spark.read.parquet(self.path("history")).filter(F.col("batch_id") <= last)
-                .drop("batch_id"))
+        return self.committed_rows("history", self._empty_feed().select(*RECORD_ID, *FEED_FIELDS, "is_malformed"))
 
     def alerts(self) -> DataFrame:
         """Every alert of the committed batches."""
-        last = self.last_committed()
-        if last is None:
-            return topic_alerts(self._empty_feed())
-        return self.spark.read.parquet(self.path("alerts")).filter(F.col("batch_id") <= last).drop("batch_id")
-
-    def snapshot(self, kind: str) -> DataFrame | None:
-        last = self.last_committed()
-        return None if last is None else self.spark.read.parquet(self.snapshot_path(kind, last))
-
-    def stats(self) -> DataFrame:
-        """total_transactions, total_frauds, pipeline_start, last_update; zeros and NULLs before any batch."""
-        snap = self.snapshot("stats")
-        if snap is None:
-            return self.spark.sql("SELECT 0L AS total_transactions, 0L AS total_frauds, "
-                                  "CAST(NULL AS TIMESTAMP) AS pipeline_start, CAST(NULL AS TIMESTAMP) AS last_update")
-        return snap.select("total_transactions", "total_frauds", "pipeline_start", "last_update")
-
-    def counters(self) -> DataFrame:
-        return self.stats().select("total_transactions", "total_frauds",
-                                   fraud_rate(F.col("total_transactions"), F.col("total_frauds")).alias("fraud_rate"))
+        return self.committed_rows("alerts", topic_alerts(self._empty_feed()))
 
     def latest_feed(self) -> DataFrame:
         snap = self.snapshot("latest_feed")
