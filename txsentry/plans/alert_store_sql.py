@@ -11,7 +11,7 @@ _STRINGS = ("alert_id", "user_id", "currency", "fraud_type", "country", "timesta
 _NUMBERS = ("amount", "fraud_score", "latency_ms")
 
 
-def _checks() -> str:
+def _type_checks() -> str:
     return ",\n    ".join(f"CASE WHEN is_object THEN json_type(v, '$.{n}') END AS t_{n}" for n in _STRINGS + _NUMBERS)
 
 
@@ -44,7 +44,7 @@ objects AS (
   FROM {source}
 ), checked AS (
   SELECT *,
-    {_checks()}
+    {_type_checks()}
   FROM objects
 ), alerts AS (
   SELECT entry_id, pushed_at,
