@@ -90,3 +90,11 @@ def test_stand_in_scores_are_sixtieths(spark):
     assert values and all(abs(v * 60 - round(v * 60)) < 1e-9 for v in values)
     assert all(250 / 3000 - 1e-12 <= v <= 2800 / 3000 + 1e-12 for v in values)
     assert np.isfinite(values).all()
+
+
+def test_refit_with_same_seed_gives_same_model(spark, trained):
+    transactions, model, _ = trained
+    again = fit_forest(transactions)
+    a = SparkModelScorer(model).score(transactions).select("arrival_seq", "transaction_id", "fraud_score")
+    b = SparkModelScorer(again).score(transactions).select("arrival_seq", "transaction_id", "fraud_score")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -77,3 +77,12 @@ def test_direct_path_rerun_replaces_outputs(spark):
     stats = second.read("stats").collect()[0]
     assert stats.total_frauds == count
     assert stats.total_transactions == second.read("feed").count()
+
+
+def test_csv_export_never_replaces_an_export(spark, scratch):
+    import pytest
+    df = spark.createDataFrame([("a1",)], "alert_id string")
+    at = dt.datetime(2026, 3, 5, 14, 7, tzinfo=UTC)
+    export_csv(df, scratch, at)
+    with pytest.raises(FileExistsError):
+        export_csv(df, scratch, at)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,8 +72,11 @@ def alert_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_report_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None,
                          at: dt.datetime | None = None) -> str:
-    """Write the report page's filtered alerts, unformatted, as one CSV file; returns its path."""
-    target = folder or job_folder(spark, "alert_exports", tables_dir)
+    """Write the report page's filtered alerts, unformatted, as one CSV file; returns its path.
+
+    Without ``folder`` each export gets a new folder of its own.
+    """
+    target = folder or f"{job_folder(spark, 'alert_exports', tables_dir)}/export-{uuid.uuid4().hex[:16]}"
     return export_csv(report_rows(spark, tables_dir).select(*ALERT_COLUMNS), target, at)
 
 

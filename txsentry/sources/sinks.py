@@ -112,16 +112,19 @@ def export_csv(df: DataFrame, folder: str, at: dt.datetime | None = None) -> str
 
     Only bounded report frames belong here: the rows are gathered into one
     task to produce one file. NULL is written as an empty field, timestamps
-    to the microsecond with their offset.
+    to the microsecond with their offset. An existing export of the same
+    minute is never replaced.
     """
     spark = df.sparkSession
     at = at or dt.datetime.now(dt.timezone.utc)
+    name = export_name(at)
+    fs = HadoopFs(spark, folder)
+    if fs.exists(name):
+        raise FileExistsError(f"{folder}/{name} already exists; export into a new folder")
     staging = f"_staging-{uuid.uuid4().hex[:12]}"
     (df.coalesce(1).write.option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
      .option("nullValue", "").option("emptyValue", '""').csv(f"{folder.rstrip('/')}/{staging}"))
-    fs = HadoopFs(spark, folder)
     parts = [n for n in fs.files(staging) if n.startswith("part-") and n.endswith(".csv")]
-    name = export_name(at)
     if parts:
         fs.rename(f"{staging}/{parts[0]}", name)
     else:
