@@ -46,5 +46,5 @@ def score_python_model(spark: SparkSession, tables_dir: str, model=None) -> Data
     Without a model given, the NumPy form of the stand-in forest is used.
     """
     scorer = PythonModelScorer(model if model is not None else StandInForestClassifier())
-    return scorer.score(spread(transactions(spark, tables_dir), "arrival_seq")).select(
+    return scorer.score(spread(transactions(spark, tables_dir))).select(
         "arrival_seq", "transaction_id", "fraud_score", "score_status")

@@ -16,7 +16,7 @@ def dedup_landed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def messages_for_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed topic, spread over the cores when its files split too little for JSON parsing."""
-    return spread(read_messages(spark, tables_dir), "kafka_partition", "kafka_offset")
+    return spread(read_messages(spark, tables_dir))
 
 
 def decode_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,20 +54,23 @@ def read_fraud_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FRAUD_TYPES)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster's cores before CPU-heavy per-row work.
 
     An input of a few large, unsplittable files (one Parquet row group each,
     say) arrives in fewer partitions than the cluster has cores, and per-row
     JSON parsing or model calls would then run on a handful of cores. In that
-    case the rows are hash-partitioned by ``keys`` over the default
-    parallelism, at the cost of one shuffle; an input that already splits
-    into enough partitions, as a large table does, is returned unchanged.
-    Streaming DataFrames are returned unchanged.
+    case the rows are dealt round-robin over the default parallelism, at the
+    cost of one shuffle; round-robin also splits a group of identical rows,
+    such as many landed copies of one record, which any hash of the row would
+    keep together. Spark sorts each task's rows before dealing them, so a
+    retried task deals the same way. An input that already splits into
+    enough partitions, as a large table does, is returned unchanged, as are
+    streaming DataFrames.
     """
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *keys)
+    return df.repartition(target)

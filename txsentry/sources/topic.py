@@ -80,16 +80,13 @@ def read_topic_stream(spark: SparkSession, landed_dir: str, files_per_trigger: i
 
 
 def read_landed_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the landed topic table of a tables folder, spread by record id.
+    """Stream the landed topic table of a tables folder.
 
-    Landed files can be few and unsplittable, which would leave decoding to a
-    handful of tasks. The records are hash-partitioned by record id into
-    ``spark.sql.shuffle.partitions`` first; that is also the key and the
-    partitioning the streaming deduplication needs, so it adds no shuffle.
+    Records are decoded where they are read and only then shuffled for
+    deduplication, so even a record landed many times is decoded across
+    many tasks, and the shuffle carries decoded fields.
     """
-    landed = read_topic_stream(spark, tables_dir, file_name=f"{TX_MESSAGES}.parquet")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return landed.repartition(partitions, *TOPIC_KEY)
+    return read_topic_stream(spark, tables_dir, file_name=f"{TX_MESSAGES}.parquet")
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "transactions",
