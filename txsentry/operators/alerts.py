@@ -13,11 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txsentry.config import ML_DETECTED
+from txsentry.config import INCLUSIVE_SETTINGS, ML_DETECTED
 from txsentry.functions.timeutil import millis_between
+from txsentry.operators.scoring import STAND_IN_FOREST, Scorer
+from txsentry.operators.screening import merge_upstream, records_as_transactions, screen
 
 FEED_SIZE = 200
 ALERT_LIST_SIZE = 500
+# Columns of the direct path's alert table.
+DIRECT_ALERT_COLUMNS = ("arrival_seq", "alert_id", "user_id", "amount", "currency", "fraud_type",
+                        "fraud_score", "country", "timestamp")
 
 
 def feed_records(screened: DataFrame, order: Sequence[str] = ("arrival_seq",)) -> DataFrame:
@@ -77,19 +82,14 @@ def latest(df: DataFrame, n: int, order: Sequence[str] = ("arrival_seq",)) -> Da
     return df.orderBy(*[F.col(c).desc() for c in order]).limit(n)
 
 
-def direct_path_feed(records: DataFrame, scorer=None) -> DataFrame:
+def direct_path_feed(records: DataFrame, scorer: Scorer = STAND_IN_FOREST) -> DataFrame:
     """Feed records of the direct path: the recording system's verdict merged in, inclusive score test.
 
     The upstream type outranks the rules and an upstream fraud flag is never
     cleared; the score test is ``round(score, 4) >= 0.7``. Works on batch and
     streaming DataFrames of recorded transactions.
     """
-    from txsentry.config import INCLUSIVE_SETTINGS
-    from txsentry.operators.scoring import STAND_IN_FOREST
-    from txsentry.operators.screening import merge_upstream, records_as_transactions, screen
-
-    screened = merge_upstream(screen(records_as_transactions(records), scorer or STAND_IN_FOREST,
-                                     INCLUSIVE_SETTINGS))
+    screened = merge_upstream(screen(records_as_transactions(records), scorer, INCLUSIVE_SETTINGS))
     return feed_records(screened.withColumn("primary_type", F.col("fraud_type")))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txsentry.operators import reports
-from txsentry.operators.alerts import direct_path_alerts, direct_path_feed
+from txsentry.operators.alerts import DIRECT_ALERT_COLUMNS, direct_path_alerts, direct_path_feed
 from txsentry.operators.alerts import feed_records as feed_projection
 from txsentry.plans import alert_store
 from txsentry.plans.records import screened_records
@@ -21,9 +21,6 @@ from txsentry.sources.topic import dedup_landed
 from txsentry.streaming.topic_screen import screen_topic
 from txsentry.workspace import job_folder
 
-DIRECT_ALERT_COLUMNS = ("arrival_seq", "alert_id", "user_id", "amount", "currency", "fraud_type",
-                        "fraud_score", "country", "timestamp")
-
 
 def write_records_batch(spark: SparkSession, tables_dir: str, root: str | None = None) -> VersionedOutputs:
     """Screen recorded transactions as the direct path does and write feed, alerts and stats.

@@ -1,10 +1,10 @@
-"""Jobs that screen the landed topic as a stream and read what the stream keeps.
+"""Jobs that screen the landed topic, or the recorded transactions, as streams.
 
 All jobs of one Spark application over one tables folder share one screening
-run. Each call resumes that run with an available-now trigger, so whatever
-landed since the last call is screened (the first call screens the whole
-topic), then reads the run's durable outputs. Calls must not overlap in time:
-a run has one checkpoint.
+run per input. Each call resumes that run with an available-now trigger, so
+whatever arrived since the last call is screened (the first call screens the
+whole input), then reads the run's durable outputs. Calls must not overlap in
+time: a run has one checkpoint.
 """
 
 from __future__ import annotations
@@ -12,16 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txsentry.operators.alerts import direct_path_alerts
+from txsentry.operators.alerts import DIRECT_ALERT_COLUMNS, direct_path_alerts
 from txsentry.sources.tables import read_records, read_records_stream
 from txsentry.sources.topic import read_landed_table_stream
 from txsentry.streaming.records_screen import RecordsScreen, empty_feed
 from txsentry.streaming.topic_screen import ALERT_FIELDS, FEED_FIELDS, TopicScreen
 from txsentry.workspace import application_folder
 
-DIRECT_ALERT_COLUMNS = ("arrival_seq", "alert_id", "user_id", "amount", "currency", "fraud_type",
-                        "fraud_score", "country", "timestamp")
-
 
 def run_topic_screen(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> TopicScreen:
     """Bring the screening run of ``tables_dir`` up to date with the landed topic.
