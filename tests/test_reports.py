@@ -136,3 +136,21 @@ def test_report_skips_absent_columns(spark):
     shown = reports.alert_report(frame.withColumn("pushed_at", F.current_timestamp())).collect()[0]
     assert shown.asDict() == {"entry_id": 0, "timestamp": None, "user_id": "U", "fraud_type": "F1",
                               "fraud_score": "0.750", "amount": "1,234.50"}
+
+
+def test_dashboard_refresh_has_every_bounded_panel(spark):
+    import json
+    import os
+
+    from txsentry.plans.batch import dashboard_refresh
+    rows = dashboard_refresh(spark, tables_dir("sf0.01")).collect()
+    sections = {}
+    for row in rows:
+        sections.setdefault(row.section, []).append(json.loads(row.content))
+    assert set(sections) == {"kpis", "mean_alert_score", "alerts_by_type", "score_histogram", "alert_report",
+                             "feed_report", "csv_export"}
+    assert len(sections["kpis"]) == 1 and sections["kpis"][0]["total_transactions"] > 0
+    assert len(sections["score_histogram"]) == 30
+    assert len(sections["alert_report"]) <= 50 and len(sections["feed_report"]) == 30
+    path = sections["csv_export"][0]["csv_path"]
+    assert os.path.exists(path.replace("file:", "")) and os.path.basename(path).startswith("alertes_")
