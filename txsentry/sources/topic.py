@@ -82,11 +82,14 @@ def read_topic_stream(spark: SparkSession, landed_dir: str, files_per_trigger: i
 def read_landed_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed topic table of a tables folder.
 
-    Records are decoded where they are read and only then shuffled for
-    deduplication, so even a record landed many times is decoded across
-    many tasks, and the shuffle carries decoded fields.
+    The table is a single file, which Spark reads as one partition, so its
+    records are dealt round-robin over ``spark.sql.shuffle.partitions``
+    before decoding: parsing runs on every core, and many landed copies of
+    one record are split evenly rather than decoded by one task. A folder of
+    many landed files (:func:`read_topic_stream`) needs no such step.
     """
-    return read_topic_stream(spark, tables_dir, file_name=f"{TX_MESSAGES}.parquet")
+    landed = read_topic_stream(spark, tables_dir, file_name=f"{TX_MESSAGES}.parquet")
+    return landed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "transactions",
