@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txsentry.operators.alerts import ALERT_LIST_SIZE, FEED_SIZE, direct_path_alerts, direct_path_feed, latest
 from txsentry.operators.scoring import STAND_IN_FOREST, Scorer
-from txsentry.streaming.batch_tables import MicroBatchTables
+from txsentry.streaming.batch_tables import MicroBatchTables, run_lock
 
 
 class RecordsScreen(MicroBatchTables):
@@ -50,6 +50,10 @@ class RecordsScreen(MicroBatchTables):
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write every output of micro-batch ``batch_id``; safe to repeat."""
+        with run_lock(self.run_dir):
+            self._process_batch(batch, batch_id)
+
+    def _process_batch(self, batch: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
         self.write_partition(batch, "feed", batch_id)
         feed = self.read_partition(batch.schema, "feed", batch_id)

@@ -33,7 +33,7 @@ from txsentry.operators.scoring import STAND_IN_FOREST, Scorer
 from txsentry.operators.screening import screen
 from txsentry.schema import TOPIC_KEY, TOPIC_RECORD
 from txsentry.sources.topic import decode_messages, dedup_landed
-from txsentry.streaming.batch_tables import MicroBatchTables
+from txsentry.streaming.batch_tables import MicroBatchTables, run_lock
 
 NEWEST = ("broker_ts", "kafka_partition", "kafka_offset")
 RECORD_ID = ("topic", "kafka_partition", "kafka_offset", "broker_ts")
@@ -113,6 +113,10 @@ class TopicScreen(MicroBatchTables):
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write every output of micro-batch ``batch_id``; safe to repeat."""
+        with run_lock(self.run_dir):
+            self._process_batch(batch, batch_id)
+
+    def _process_batch(self, batch: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
         self.write_partition(batch, "history", batch_id)
         feed = self.read_partition(batch.schema, "history", batch_id)
