@@ -59,11 +59,6 @@ PROFILE = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
-FEED_COLUMNS = (
-    "transaction_id", "user_id", "amount", "currency", "country", "transaction_type",
-    "merchant_category", "fraud_score", "fraud_type", "is_fraud", "timestamp", "latency_ms",
-)
-
 ALERT_COLUMNS = (
     "alert_id", "user_id", "amount", "currency", "fraud_type", "fraud_score",
     "country", "timestamp", "latency_ms",

@@ -16,7 +16,6 @@ from txsentry.functions.jsontext import IS_EMPTY, IS_MALFORMED, decode_json
 from txsentry.schema import TOPIC_KEY, TOPIC_RECORD, TRANSACTION_FIELDS
 from txsentry.sources.tables import TX_MESSAGES
 
-TRANSACTION_NAMES = [f.name for f in TRANSACTION_FIELDS.fields]
 DEFAULT_KEEP = ("kafka_partition", "kafka_offset", "broker_ts")
 
 
