@@ -143,3 +143,24 @@ def test_records_stream_with_restart_and_replay_equals_batch(spark, scratch):
     replayed = screen.read_partition(screen.feed(expected_feed.limit(0)).schema, "feed", last)
     screen.process_batch(replayed.drop("batch_id"), last)
     assert (bag(screen.alerts(empty), cols), screen.counters().collect()) == before
+
+
+def test_hot_record_landed_many_times_counts_once(spark, scratch):
+    import datetime as dt
+
+    from txsentry.schema import TOPIC_RECORD
+    # Made-up landed records: offset 0 was landed 300 times, the others once.
+    value = bytearray(b'{"transaction_id": "t0", "user_id": "U", "amount": 20000.0, "device_fingerprint": "iPad_Air"}')
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    hot = [(None, value, "transactions", 0, 0, at, 0)] * 300
+    others = [(None, bytearray(b'{"amount": 1.0, "device_fingerprint": "iPad_Air"}'), "transactions", 0, i,
+               at + dt.timedelta(seconds=i), 0) for i in range(1, 41)]
+    folder = f"{scratch}/landed"
+    spark.createDataFrame(hot + others, TOPIC_RECORD).repartition(4).write.parquet(folder)
+    for horizon in (None, "1 hour"):
+        screen = TopicScreen(spark, f"{scratch}/run-{horizon or 'all'}", dedup_horizon=horizon)
+        query = screen.start(read_topic_stream(spark, folder), available_now=True)
+        query.awaitTermination()
+        counters = screen.counters().collect()[0]
+        assert (counters.total_transactions, counters.total_frauds) == (41, 1), horizon
+        assert screen.alerts().select("alert_id").collect()[0].alert_id == "t0"
