@@ -57,12 +57,11 @@ def type_label(fraud_types: DataFrame, alert_rows: DataFrame) -> DataFrame:
     """Attach '<code> — <label>' to each alert's type.
 
     Matching is exact. Unknown codes are their own label and NULL is labelled
-    ML_DETECTED. The dictionary is deduplicated by code; Spark broadcasts it
+    ML_DETECTED. The dictionary holds each code once. Spark broadcasts it
     when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``
     and shuffles otherwise, so no unchecked side is broadcast.
     """
-    labels = (fraud_types.select(F.col("type_code"), F.col("label"))
-              .dropDuplicates(["type_code"]))
+    labels = fraud_types.select(F.col("type_code"), F.col("label"))
     joined = alert_rows.join(labels, alert_rows["fraud_type"] == labels["type_code"], "left")
     return joined.withColumn(
         "type_label",
@@ -73,10 +72,12 @@ def type_label(fraud_types: DataFrame, alert_rows: DataFrame) -> DataFrame:
 
 def alerts_by_type(alert_rows: DataFrame, fraud_types: DataFrame | None = None) -> DataFrame:
     """Alerts per non-NULL type with each type's share of them; types compared exactly."""
-    typed = alert_rows.filter(F.col("fraud_type").isNotNull())
-    total = typed.agg(F.count(F.lit(1))).scalar()
-    counts = (typed.groupBy("fraud_type").agg(F.count(F.lit(1)).alias("alert_count"))
-              .withColumn("share", F.col("alert_count") / total))
+    grouped = (alert_rows.filter(F.col("fraud_type").isNotNull())
+               .groupBy("fraud_type").agg(F.count(F.lit(1)).alias("alert_count")))
+    # The total is summed from the per-type counts, so the subquery and the
+    # main query share one aggregation exchange and the input is read once.
+    total = grouped.agg(F.sum("alert_count")).scalar()
+    counts = grouped.withColumn("share", F.col("alert_count") / total)
     if fraud_types is None:
         return counts
     return type_label(fraud_types, counts).select("fraud_type", "alert_count", "share", "type_label")
