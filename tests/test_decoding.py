@@ -36,6 +36,8 @@ VALUES = {
     14: ('{"transaction_id": "t9", "user_id": "USER_0000', True),
     15: ('{"user_id": 7, "country": "MA"}', True),
     16: ('{"user_id": "U7", "memo": "prose with \\"user_id\\": 5 inside"}', False),
+    17: ('{"user_id": Infinity, "country": "MA"}', True),
+    18: ('{"user_id": "NaN", "country": "MA"}', False),
 }
 
 
@@ -67,6 +69,8 @@ def test_decode_values(messages):
     assert d[5].timestamp is None and d[5].user_id == "U6"
     assert d[15].user_id is None and d[15].country == "MA"
     assert d[16].user_id == "U7"
+    assert d[17].user_id is None and d[17].country == "MA"
+    assert d[18].user_id == "NaN"
     for offset in (9, 10, 11, 12, 13, 14):
         assert d[offset].transaction_id is None and d[offset].user_id is None
 
@@ -81,7 +85,7 @@ def test_decoded_instants_do_not_depend_on_session_zone(messages):
 
 def test_decode_valid_only_keeps_clean_values_and_empty_objects(messages):
     kept = sorted(r.kafka_offset for r in decode_valid(messages).collect())
-    assert kept == [0, 0, 4, 6, 7, 8, 16, 100]
+    assert kept == [0, 0, 4, 6, 7, 8, 16, 18, 100]
 
 
 def test_dedup_keeps_retries(messages):
@@ -91,8 +95,8 @@ def test_dedup_keeps_retries(messages):
 def test_quality_report_counts_records_once(messages):
     report = {r.outcome: (r.record_count, r.missing_key_count) for r in decode_quality_report(messages).collect()}
     assert report["empty"] == (2, 0)
-    assert report["malformed"] == (9, 0)
-    assert report["valid"] == (7, 1)
+    assert report["malformed"] == (10, 0)
+    assert report["valid"] == (8, 1)
     assert sum(v[0] for v in report.values()) == len(VALUES) + 1
 
 

@@ -38,10 +38,11 @@ RAW = "_raw"
 IS_EMPTY = "_is_empty"
 IS_MALFORMED = "_is_malformed"
 
-# Text a non-string JSON value turns into when read as a string field, and
-# the first characters such text can start with.
-_NON_STRING_TEXT = r"^(-?\d+(\.\d+)?([eE][+-]?\d+)?|true|false|[\[{].*)$"
-_NON_STRING_FIRST = "('-', '0', '1', '2', '3', '4', '5', '6', '7', '8', '9', 't', 'f', '[', '{')"
+# Text a non-string JSON value turns into when read as a string field (a
+# number, a boolean, a container, or NaN / Infinity, which Spark writes back
+# quoted), and the first characters such text can start with.
+_NON_STRING_TEXT = r'^(-?\d+(\.\d+)?([eE][+-]?\d+)?|true|false|[\[{].*|"?[+-]?(NaN|Infinity|INF)"?)$'
+_NON_STRING_FIRST = "('-', '+', '0', '1', '2', '3', '4', '5', '6', '7', '8', '9', 't', 'f', '[', '{', '\"', 'N', 'I')"
 
 
 def _wrong_string(name: str) -> str:
