@@ -38,6 +38,7 @@ VALUES = {
     16: ('{"user_id": "U7", "memo": "prose with \\"user_id\\": 5 inside"}', False),
     17: ('{"user_id": Infinity, "country": "MA"}', True),
     18: ('{"user_id": "NaN", "country": "MA"}', False),
+    19: ('{"user_id": "12.5", "transaction_id": {"user_id": 0}}', True),
 }
 
 
@@ -71,6 +72,7 @@ def test_decode_values(messages):
     assert d[16].user_id == "U7"
     assert d[17].user_id is None and d[17].country == "MA"
     assert d[18].user_id == "NaN"
+    assert d[19].user_id == "12.5" and d[19].transaction_id is None
     for offset in (9, 10, 11, 12, 13, 14):
         assert d[offset].transaction_id is None and d[offset].user_id is None
 
@@ -95,7 +97,7 @@ def test_dedup_keeps_retries(messages):
 def test_quality_report_counts_records_once(messages):
     report = {r.outcome: (r.record_count, r.missing_key_count) for r in decode_quality_report(messages).collect()}
     assert report["empty"] == (2, 0)
-    assert report["malformed"] == (10, 0)
+    assert report["malformed"] == (11, 0)
     assert report["valid"] == (8, 1)
     assert sum(v[0] for v in report.values()) == len(VALUES) + 1
 

@@ -5,7 +5,7 @@ converted and reports the record as corrupt. It is lenient in ways the
 decoders here must not be: a string field accepts any JSON value as its
 text, a double field accepts the strings "NaN" and "Infinity", and a
 timestamp field accepts a number of seconds. So timestamps are parsed as
-text and converted here, and a field is tested against the raw text only
+text and converted here, and a field's true JSON type is looked up only
 when its parsed value could have come from a wrong JSON type: a string that
 reads as a number, a boolean or a container, or a NaN or infinite number.
 Such rows are rare, so almost every row costs one JSON parse and a few
@@ -55,16 +55,31 @@ def _wrong_number(name: str) -> str:
     return r'"' + name + r'"\s*:\s*"'
 
 
+def _top_level_type(name: str) -> str:
+    # The JSON type of the top-level field, read exactly; NULL when the text is
+    # not strict JSON (bare NaN or Infinity tokens are not).
+    return f"schema_of_variant(try_variant_get(try_parse_json({RAW}), '$.{name}', 'variant'))"
+
+
 def _check_sql(field: T.StructField) -> tuple[str, str | None]:
-    """SQL of the field's wrong-type flag, and of its typed value when it needs converting."""
+    """SQL of the field's wrong-type flag, and of its typed value when it needs converting.
+
+    Only rows whose parsed value could come from a wrong JSON type are
+    checked further: exactly, through the field's top-level type in a
+    variant parse of the text, or, for text that is not strict JSON, by a
+    pattern on the raw text.
+    """
     value = f"{PARSED}.`{field.name}`"
+    strict = f"try_parse_json({RAW}) IS NOT NULL"
     if isinstance(field.dataType, (T.StringType, T.TimestampType)):
         bad = (f"substring({value}, 1, 1) IN {_NON_STRING_FIRST} "
                f"AND {value} RLIKE {raw_pattern(_NON_STRING_TEXT)} "
-               f"AND {RAW} RLIKE {raw_pattern(_wrong_string(field.name))}")
+               f"AND CASE WHEN {strict} THEN {_top_level_type(field.name)} NOT IN ('STRING', 'VOID') "
+               f"ELSE {RAW} RLIKE {raw_pattern(_wrong_string(field.name))} END")
     elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
         bad = (f"(isnan({value}) OR abs({value}) = CAST('Infinity' AS DOUBLE)) "
-               f"AND {RAW} RLIKE {raw_pattern(_wrong_number(field.name))}")
+               f"AND CASE WHEN {strict} THEN {_top_level_type(field.name)} = 'STRING' "
+               f"ELSE {RAW} RLIKE {raw_pattern(_wrong_number(field.name))} END")
     else:
         bad = "false"
     typed = None
