@@ -3,8 +3,8 @@
 All jobs of one Spark application over one tables folder share one screening
 run per input. Each call resumes that run with an available-now trigger, so
 whatever arrived since the last call is screened (the first call screens the
-whole input), then reads the run's durable outputs. Calls must not overlap in
-time: a run has one checkpoint.
+whole input), then reads the run's durable outputs. A run has one
+checkpoint, so calls from several threads of the driver take turns.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from txsentry.operators.alerts import DIRECT_ALERT_COLUMNS, direct_path_alerts
 from txsentry.sources.tables import read_records, read_records_stream
 from txsentry.sources.topic import read_landed_table_stream
+from txsentry.streaming.batch_tables import run_lock
 from txsentry.streaming.records_screen import RecordsScreen, empty_feed
 from txsentry.streaming.topic_screen import ALERT_FIELDS, FEED_FIELDS, TopicScreen
 from txsentry.workspace import application_folder
@@ -26,8 +27,9 @@ def run_topic_screen(spark: SparkSession, tables_dir: str, run_dir: str | None =
     Without ``run_dir`` the run is this application's run for the folder.
     """
     screen = TopicScreen(spark, run_dir or application_folder(spark, "topic_screen", tables_dir))
-    query = screen.start(read_landed_table_stream(spark, tables_dir), available_now=True)
-    query.awaitTermination()
+    with run_lock(f"{screen.run_dir}#query"):
+        query = screen.start(read_landed_table_stream(spark, tables_dir), available_now=True)
+        query.awaitTermination()
     return screen
 
 
@@ -73,8 +75,9 @@ def stream_alerts_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_records_screen(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> RecordsScreen:
     """Bring the direct-path screening run of ``tables_dir`` up to date with the recorded transactions."""
     screen = RecordsScreen(spark, run_dir or application_folder(spark, "records_screen", tables_dir))
-    query = screen.start(read_records_stream(spark, tables_dir), available_now=True)
-    query.awaitTermination()
+    with run_lock(f"{screen.run_dir}#query"):
+        query = screen.start(read_records_stream(spark, tables_dir), available_now=True)
+        query.awaitTermination()
     return screen
 
 
