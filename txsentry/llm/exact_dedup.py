@@ -41,6 +41,8 @@ def update_state(spark: SparkSession, folder: str) -> None:
     """Bring the keyed state up to date with the digest log. Can be run again after each batch, or after a failure."""
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # A store allocates megabytes ahead by default, which many small ones don't need.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     log = session.readStream.schema("doc_id bigint, digest string, file string").parquet(f"{folder}/log")
     # A NULL id counts as the largest.
