@@ -65,24 +65,34 @@ class Codebook:
         self.table = np.zeros(1 << self.bits, np.int64)
         self.table[:int(spans.sum())] = np.repeat(order << 8 | self.lengths[order], spans)
 
-    def encode(self, ids: np.ndarray) -> bytes:
-        parts = [np.uint64(len(ids)).tobytes()]
-        for at in range(0, len(ids), BLOCK):
-            block = ids[at:at + BLOCK]
-            lengths = self.lengths[block].astype(np.int64)
-            if not lengths.all():
-                raise ValueError("an id has no code")
-            ends = np.cumsum(lengths)
-            stretches = np.diff(np.append(ends[STRIDE - 1:-1:STRIDE], ends[-1]), prepend=0)
-            # Each code lies in one or two 32-bit words, and no two codes share a bit, so sums of parts are the words.
-            word, into = np.divmod(ends - lengths, 32)
-            placed = self.codes[block] << (64 - lengths - into).astype(np.uint64)
-            n_words = int(ends[-1] - 1) // 32 + 2
-            words = np.bincount(word, (placed >> np.uint64(32)).astype(np.float64), n_words)
-            words += np.bincount(word + 1, (placed & np.uint64(0xFFFFFFFF)).astype(np.float64), n_words)
-            data = words.astype(">u4").tobytes()[:(int(ends[-1]) + 7) // 8]
-            parts += [np.uint32(len(data)).tobytes(), stretches.astype("<u2").tobytes(), data]
-        return b"".join(parts)
+    def encode(self, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """Code several sequences together: those in ``ids`` that end at the places ``ends``."""
+        begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+        n_blocks = -(-(ends - begins) // BLOCK)
+        begin = _steps(begins, n_blocks, BLOCK)
+        size = np.minimum(BLOCK, np.repeat(ends, n_blocks) - begin)
+        lengths = self.lengths[ids].astype(np.int64)
+        if not lengths.all():
+            raise ValueError("an id has no code")
+        upto = np.concatenate([[0], np.cumsum(lengths)])
+        n_bytes = (upto[begin + size] - upto[begin] + 7) // 8
+        base = np.cumsum(n_bytes) - n_bytes
+        # Each code lies in one or two 32-bit words, and no two codes share a bit, so sums of parts are the words.
+        word, into = np.divmod(upto[:-1] + np.repeat(8 * base - upto[begin], size), 32)
+        placed = self.codes[ids] << (64 - lengths - into).astype(np.uint64)
+        n_words = int(n_bytes.sum()) // 4 + 2
+        words = np.bincount(word, (placed >> np.uint64(32)).astype(np.float64), n_words)
+        words += np.bincount(word + 1, (placed & np.uint64(0xFFFFFFFF)).astype(np.float64), n_words)
+        data = words.astype(">u4").tobytes()
+        n_stretches = -(-size // STRIDE)
+        stretches = np.add.reduceat(lengths, _steps(begin, n_stretches, STRIDE)) if len(ids) else lengths
+        stretches = stretches.astype("<u2").tobytes()
+        after = 2 * np.cumsum(n_stretches)
+        blocks = [n.to_bytes(4, "little") + stretches[b - 2 * k:b] + data[a:a + n]
+                  for n, k, b, a in zip(n_bytes.tolist(), n_stretches.tolist(), after.tolist(), base.tolist())]
+        last = np.cumsum(n_blocks).tolist()
+        return [total.to_bytes(8, "little") + b"".join(blocks[b - n:b])
+                for total, n, b in zip((ends - begins).tolist(), n_blocks.tolist(), last)]
 
     def decode(self, coded: list[bytes]) -> list[np.ndarray]:
         """The ids of several coded sequences, decoded together."""
@@ -118,3 +128,9 @@ class Codebook:
         back[order] = np.arange(len(order))
         ids = out.T[back][np.arange(STRIDE) < sizes[:, None]]
         return np.split(ids, np.cumsum(totals)[:-1])
+
+
+def _steps(begins: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
+    """For each begin, ``counts`` places from it on, ``width`` apart."""
+    nth = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(begins, counts) + width * nth

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txsentry.llm.arrow import text_slices
-from txsentry.llm.word_tokens import WordTokenizer
+from txsentry.llm.word_tokens import SLICE_BYTES, worker_tokenizer
 
 CAPACITY = 4096
 
@@ -145,10 +145,10 @@ def token_pieces(text: Column, tokenizer_file: str, end_id: int, capacity: int =
 
     @F.arrow_udf("array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = WordTokenizer(tokenizer_file)
+        words = worker_tokenizer(tokenizer_file)
         for batch in batches:
             rows = []
-            for part in text_slices(batch, 16 << 20):
+            for part in text_slices(batch, SLICE_BYTES):
                 ids, ends = words.encode(part)
                 for own in np.split(ids, ends[:-1]):
                     own = np.append(own, end_id).astype("<u4")

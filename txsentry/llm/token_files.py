@@ -22,38 +22,54 @@ from pyspark.sql import functions as F
 
 from txsentry.llm import huffman
 from txsentry.llm.arrow import binary_column, text_slices
-from txsentry.llm.word_tokens import WordTokenizer
+from txsentry.llm.word_tokens import SLICE_BYTES, worker_tokenizer
 
-SLICE_BYTES = 16 << 20
+RUN_IDS = 1 << 20  # ids to code or decode at once
+
+
+def id_type(tokenizer_file: str, end_id: int) -> str:
+    return "<u2" if max(worker_tokenizer(tokenizer_file).library.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
 
 
 def token_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
-    """Ids of each whole text and ``end_id`` after them, as little-endian uint32 binary; NULL counts as empty."""
+    """Ids of each whole text and ``end_id`` after them; NULL counts as empty.
+
+    As little-endian binary, of 2 bytes an id where the vocabulary allows, else of 4; see :func:`id_type`.
+    """
+    kind = id_type(tokenizer_file, end_id)
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = WordTokenizer(tokenizer_file)
+        words = worker_tokenizer(tokenizer_file)
         for batch in batches:
             parts = []
             for part in text_slices(batch, SLICE_BYTES):
                 ids, ends = words.encode(part)
-                ids = np.insert(ids.astype("<u4"), ends, end_id)
+                ids = np.insert(ids.astype(kind), ends, end_id)
                 parts.append(binary_column(ids, ends + np.arange(1, len(ends) + 1)).cast(pa.binary()))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return encode.asNondeterministic()(text)
 
 
-def count_ids(ids: DataFrame) -> np.ndarray:
+def flat_ids(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a binary column without NULLs as one array, and where each row's ids end."""
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    width = np.dtype(kind).itemsize
+    ids = np.frombuffer(column.buffers()[2] or b"", kind, int(offsets[-1] - offsets[0]) // width, int(offsets[0]))
+    return ids, (offsets[1:] - offsets[0]) // width
+
+
+def count_ids(ids: DataFrame, kind: str) -> np.ndarray:
     """How often each id occurs in the binary column ``ids``: summed per task, then over the tasks."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for one in batch.column(0):
-                found = np.bincount(np.frombuffer(one.as_buffer(), "<u4"), minlength=len(counts))
-                found[:len(counts)] += counts
-                counts = found
+            found = np.bincount(flat_ids(batch.column(0), kind)[0], minlength=len(counts))
+            found[:len(counts)] += counts
+            counts = found
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
@@ -75,18 +91,25 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     (docs.select(F.col(id_column).alias("doc_id"), token_ids(F.col(text_column), tokenizer_file, end_id).alias("ids"))
      .write.option("compression", "zstd").parquet(f"{folder}/ids"))
     ids = spark.read.parquet(f"{folder}/ids")
-    lengths = huffman.code_lengths(count_ids(ids))
+    kind = id_type(tokenizer_file, end_id)
+    lengths = huffman.code_lengths(count_ids(ids, kind))
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").write.parquet(f"{folder}/codebook")
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codebook = huffman.Codebook(lengths)
         for batch in batches:
-            yield pa.array([codebook.encode(np.frombuffer(one.as_buffer(), "<u4")) for one in batch], pa.binary())
-
-    coded = ids.select("doc_id", encode.asNondeterministic()("ids").alias("coded"))
-    (coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "coded")
-     .withColumn("part", F.spark_partition_id())
+            ids, ends = flat_ids(batch, kind)
+            coded, row = [], 0
+            while row < len(ends):
+                begin = int(ends[row - 1]) if row else 0
+                stop = max(row + 1, int(np.searchsorted(ends, begin + RUN_IDS, side="right")))
+                coded += codebook.encode(ids[begin:ends[stop - 1]], ends[row:stop] - begin)
+                row = stop
+            yield pa.array(coded, pa.binary())
+
+    (ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+     .select("doc_id", encode.asNondeterministic()("ids").alias("coded"), F.spark_partition_id().alias("part"))
      .write.option("compression", "uncompressed").parquet(f"{folder}/documents"))
 
 
@@ -103,7 +126,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         codebook = huffman.Codebook(lengths)
         for batch in batches:
             n_tokens, crcs, rows = [], [], batch.to_pylist()
-            for some in _runs(rows, 1 << 20):
+            for some in _runs(rows, RUN_IDS):
                 ids = codebook.decode(some)
                 n_tokens += map(len, ids)
                 crcs += [zlib.crc32(one.astype("<u4")) for one in ids]

@@ -10,19 +10,25 @@ the run, are encoded whole.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from txsentry.llm.arrow import ranges
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
+SLICE_BYTES = 4 << 20  # texts to encode at once; memory in use is about twenty times as much
 # A space after white space belongs to the next word only if that begins with something else.
 WHITE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\pZ] (?:[\s\x0b\x1c-\x1f\x{85}\pZ]|$)"
 
 
 class WordTokenizer:
-    """Encodes text columns; remembers the ids of up to ``cached_words`` distinct words between calls."""
+    """Encodes text columns; remembers the ids of about ``cached_words`` distinct words between calls.
+
+    When more have come together, those met only once are forgotten.
+    """
 
     def __init__(self, file: str, cached_words: int = CACHED_WORDS):
         from tokenizers import Tokenizer
@@ -30,15 +36,24 @@ class WordTokenizer:
         self.library = Tokenizer.from_file(file)
         self.dtype = np.uint16 if self.library.get_vocab_size() <= 1 << 16 else np.uint32
         self.cached_words = cached_words
-        self._forget()
-
-    def _forget(self) -> None:
         self.number: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, self.dtype)
-        self.start = np.zeros(1 << 17, np.int64)
-        self.length = np.zeros(1 << 17, np.int64)
+        self.start, self.length, self.met = np.zeros((3, 1 << 17), np.int64)
         self.entries, self.used = 0, 0
 
+    def _forget_rare(self) -> None:
+        kept = {word: number for word, number in self.number.items() if self.met[number] > 1}
+        if len(kept) > self.cached_words // 2:
+            kept = {}
+        numbers = np.fromiter(kept.values(), np.int64, len(kept))
+        lengths = self.length[numbers]
+        ids = self.ids[ranges(self.start[numbers], lengths)]
+        self.entries, self.used = len(kept), len(ids)
+        self.ids[:self.used], self.length[:self.entries] = ids, lengths
+        self.start[:self.entries] = np.cumsum(lengths) - lengths
+        self.met[:] = 0
+        self.number = dict(zip(kept, range(len(kept))))
+
     def _add(self, texts: list[str]) -> np.ndarray:
         """Encode texts by the library and store their ids; the numbers of the new entries."""
         for at in range(0, len(texts), 4096):
@@ -48,8 +63,8 @@ class WordTokenizer:
             while self.used + total > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
             while last > len(self.start):
-                self.start = np.concatenate([self.start, np.zeros_like(self.start)])
-                self.length = np.concatenate([self.length, np.zeros_like(self.length)])
+                self.start, self.length, self.met = (np.concatenate([one, np.zeros_like(one)])
+                                                     for one in (self.start, self.length, self.met))
             self.ids[self.used:self.used + total] = np.fromiter((i for one in ids for i in one), self.dtype, total)
             self.start[self.entries:last] = self.used + np.cumsum(lengths) - lengths
             self.length[self.entries:last] = lengths
@@ -60,12 +75,14 @@ class WordTokenizer:
         """The numbers of distinct words, encoding those not met before."""
         missing = [word for word in words if word not in self.number]
         self.number.update(zip(missing, self._add(missing).tolist()))
-        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        self.met[numbers] += 1
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids end in it. NULLs are not allowed."""
         if len(self.number) > self.cached_words:
-            self._forget()
+            self._forget_rare()
         whole = pc.match_substring_regex(texts, WHITE_RUN)
         words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         first = np.asarray(words.offsets)[:-1] - words.offsets[0].as_py()
@@ -79,3 +96,9 @@ class WordTokenizer:
         ends = np.cumsum(lengths)
         after = np.concatenate([first[1:], [len(numbers)]]) - 1
         return self.ids[ranges(self.start[numbers], lengths)], ends[after]
+
+
+@functools.lru_cache(maxsize=2)
+def worker_tokenizer(file: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, so that later tasks find the words of earlier ones."""
+    return WordTokenizer(file)
