@@ -18,8 +18,11 @@ import pyarrow.compute as pc
 
 from txsentry.llm.arrow import ranges
 
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_000_000
 SLICE_BYTES = 4 << 20  # texts to encode at once; memory in use is about twenty times as much
+# A digit on a line of its own has an id that only this digit gives, so it can stand between words.
+MARK_DIGIT = "7"
+MARK = f"\n{MARK_DIGIT}\n"
 # A space after white space belongs to the next word only if that begins with something else.
 WHITE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\pZ] (?:[\s\x0b\x1c-\x1f\x{85}\pZ]|$)"
 
@@ -36,6 +39,8 @@ class WordTokenizer:
         self.library = Tokenizer.from_file(file)
         self.dtype = np.uint16 if self.library.get_vocab_size() <= 1 << 16 else np.uint32
         self.cached_words = cached_words
+        mark = self.library.encode(MARK, add_special_tokens=False).ids  # white space may have ids of its own
+        self.mark_side, self.mark_id = len(mark) // 2, mark[len(mark) // 2]
         self.number: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, self.dtype)
         self.start, self.length, self.met = np.zeros((3, 1 << 17), np.int64)
@@ -54,22 +59,44 @@ class WordTokenizer:
         self.met[:] = 0
         self.number = dict(zip(kept, range(len(kept))))
 
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids of some texts, and how many each has."""
+        ids = [found.ids for found in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([np.array(one, self.dtype) for one in ids]), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`_encode`, for words without white space at their ends and without the mark: many to a text."""
+        ids, _ = self._encode([MARK.join(words[at:at + 500]) + MARK for at in range(0, len(words), 500)])
+        mark = np.flatnonzero(ids == self.mark_id)
+        around = np.arange(-self.mark_side, self.mark_side + 1)
+        own = np.ones(len(ids), bool)
+        own[mark[:, None] + around] = False
+        return ids[own], np.diff(mark, prepend=-1 - self.mark_side) - len(around)
+
     def _add(self, texts: list[str]) -> np.ndarray:
-        """Encode texts by the library and store their ids; the numbers of the new entries."""
-        for at in range(0, len(texts), 4096):
-            ids = [found.ids for found in self.library.encode_batch_fast(texts[at:at + 4096], add_special_tokens=False)]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            total, last = int(lengths.sum()), self.entries + len(ids)
-            while self.used + total > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            while last > len(self.start):
-                self.start, self.length, self.met = (np.concatenate([one, np.zeros_like(one)])
-                                                     for one in (self.start, self.length, self.met))
-            self.ids[self.used:self.used + total] = np.fromiter((i for one in ids for i in one), self.dtype, total)
-            self.start[self.entries:last] = self.used + np.cumsum(lengths) - lengths
-            self.length[self.entries:last] = lengths
-            self.entries, self.used = last, self.used + total
-        return np.arange(self.entries - len(texts), self.entries)
+        """Encode texts and store their ids; the numbers of the new entries."""
+        plain = [bool(text) and MARK_DIGIT not in text and not text[-1].isspace() and not text.lstrip(" ")[0].isspace()
+                 for text in texts]
+        numbers = np.zeros(len(texts), np.int64)
+        for some, encode in ((np.array(plain, bool), self._encode_joined), (~np.array(plain, bool), self._encode)):
+            chosen = np.flatnonzero(some)
+            for at in range(0, len(chosen), 1 << 16):
+                part = chosen[at:at + (1 << 16)]
+                numbers[part] = self._store(*encode([texts[i] for i in part.tolist()]))
+        return numbers
+
+    def _store(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        last = self.entries + len(lengths)
+        while self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        while last > len(self.start):
+            self.start, self.length, self.met = (np.concatenate([one, np.zeros_like(one)])
+                                                 for one in (self.start, self.length, self.met))
+        self.ids[self.used:self.used + len(ids)] = ids
+        self.start[self.entries:last] = self.used + np.cumsum(lengths) - lengths
+        self.length[self.entries:last] = lengths
+        self.entries, self.used = last, self.used + len(ids)
+        return np.arange(last - len(lengths), last)
 
     def _numbers(self, words: list[str]) -> np.ndarray:
         """The numbers of distinct words, encoding those not met before."""
