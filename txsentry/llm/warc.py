@@ -2,8 +2,9 @@
 
 Spark's text writer puts the records of a partition into one file, each followed by
 the two line ends that close a WARC record, so the files are WARC 1.1 (gzipped as a
-whole, named ``part-*.txt.gz``). Captures are dealt to files by size. Reading takes
-lengths from the record headers, so payloads may hold anything.
+whole, named ``part-*.txt.gz``). A file has a bounded number of records, as a task
+reads it whole. Reading takes lengths from the record headers, so payloads may hold
+anything.
 """
 
 from __future__ import annotations
@@ -16,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ARCHIVE_BYTES = 32 << 20
+RECORDS_PER_FILE = 10_000
 LEAST_REVISIT_BYTES = 100
 CAPTURES = ("capture_id bigint, url string, captured_at string, payload_bytes bigint, payload_digest string, "
             "record_type string, refers_to bigint")
 END = "\r\n"
 
 
-def write_archives(captures: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
+def write_archives(captures: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write ``captures`` (``capture_id``, ``url``, ``captured_at``, ``payload`` text) to WARC files in the new ``folder``.
 
     Of captures with an equal payload of at least 100 bytes, the one with the smallest id is
@@ -58,9 +59,8 @@ def write_archives(captures: DataFrame, folder: str, archive_bytes: int = ARCHIV
             line("WARC-Refers-To", F.concat(F.lit("<urn:capture:"), F.col("first_id").cast("string"), F.lit(">"))),
             line("X-Payload-Length", F.col("n_bytes").cast("string")))).otherwise(""),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit(END), block)
-    total = captures.agg(F.sum(F.when(revisit, 0).otherwise(F.col("n_bytes")) + 500)).first()[0] or 0
-    (captures.select(record.alias("value")).repartition(int(total // archive_bytes) + 1)
-     .write.option("lineSep", END + END).option("compression", "gzip").text(folder))
+    (captures.select(record.alias("value")).write.option("maxRecordsPerFile", records_per_file)
+     .option("lineSep", END + END).option("compression", "gzip").text(folder))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
