@@ -110,8 +110,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How good each document is, learned from two thirds of the labelled ones."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(remainder("doc_id", 3) == 1, F.lit(False))
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = quality.train(docs.filter(~held_out).join(labels, "doc_id"))
+    model = quality.train(docs, read_table(spark, tables_dir, "labels").filter(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 

@@ -22,6 +22,8 @@ from txsentry.llm.arrow import text_slices, utf8_bytes
 
 PASSAGE_BYTES = 1500
 SLICE_BYTES = 2 << 20
+SLOT_BITS = 12
+SLOTS = 1 << SLOT_BITS
 # Kinds of bytes: vowels, other small letters, capitals, digits, white space, line ends, beyond ASCII, then punctuation.
 GROUPS = [b"aeiouy", b"bcdfghjklmnpqrstvwxz", bytes(range(65, 91)), b"0123456789", b" \t", b"\r\n", bytes(range(128, 256)),
           b".", b",", b"!?", b"'\"", b"|", b"#$%&*+=@^~", b"-_/\\", b"()[]{}<>", b":;"]
@@ -47,15 +49,17 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     features[:, :-3] = np.bincount(pair[inside], minlength=n * N_KINDS ** 2).reshape(n, -1)
     length = np.bincount(passage, minlength=n).astype(np.float32)
     features[:, :-3] = np.sqrt(features[:, :-3] / np.maximum(length, 1)[:, None])
-    # The share of 8-byte strings that the passage has had before; repeated words and lines raise it.
+    # The share of 8-byte strings that the passage has had before; repeated words and lines raise it. How many are
+    # different follows from how many of ``SLOTS`` places they hit (linear counting).
     if len(raw) > 8:
         strings = np.lib.stride_tricks.sliding_window_view(raw, 8).copy().view(np.uint64).reshape(-1)
-        strings = strings * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+        slot = (strings * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         whole = passage[7:] == passage[:-7]
-        keys = np.unique((passage[:-7].astype(np.uint64) << np.uint64(32) | strings)[whole])
-        different = np.bincount((keys >> np.uint64(32)).astype(np.int64), minlength=n)
+        hit = np.zeros((n, SLOTS), bool)
+        hit.reshape(-1)[(passage[:-7] * SLOTS + slot)[whole]] = True
+        different = -SLOTS * np.log1p(-hit.mean(axis=1) * (1 - 1 / SLOTS))
         total = np.bincount(passage[:-7][whole], minlength=n)
-        features[:, -3] = 1 - different / np.maximum(total, 1) - (total == 0)
+        features[:, -3] = np.where(total > 0, 1 - different / np.maximum(total, 1), 0)
     features[:, -2] = np.log1p(length) / 8
     features[:, -1] = np.repeat(np.log1p(sizes) / 12, count)
     return features, first
@@ -130,15 +134,18 @@ def fit(texts: pa.Array, labels: np.ndarray, width: int = 24, steps: int = 200,
     return model
 
 
-def train(labelled: DataFrame, text_column: str = "text", label_column: str = "quality",
-          max_documents: int = 4000, max_chars: int = 200_000) -> AttentionModel:
-    """Fit on a sample of at most ``max_documents`` labelled rows, chosen by a hash of the text.
+def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+          label_column: str = "quality", max_documents: int = 4000, max_chars: int = 200_000) -> AttentionModel:
+    """Fit on a sample of at most ``max_documents`` labelled rows, chosen by a hash of the id.
 
-    The sample takes no texts over ``max_chars``, so its size is bounded; rows without a label are left out.
+    The sample takes no texts over ``max_chars``, so its size is bounded; rows without a label are left
+    out. ``labels`` has the ids and the labels, 0 or 1.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    sample = (labelled.select(text.alias("text"), F.col(label_column).alias("label")).dropna()
-              .filter(F.length("text") <= max_chars).orderBy(F.xxhash64("text"), "label").limit(max_documents).toArrow())
+    chosen = (labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).dropna()
+              .orderBy(F.xxhash64("id"), "label").limit(max_documents))
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    sample = (texts.filter(F.length("text") <= max_chars).join(F.broadcast(chosen), "id")
+              .orderBy(F.xxhash64("id"), "label").limit(max_documents).toArrow())
     texts = sample["text"].combine_chunks()
     return fit(texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks),
                np.asarray(sample["label"]).astype(float))
