@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 
 from txsentry.llm.arrow import ranges
 
-CACHED_WORDS = 1_000_000
-SLICE_BYTES = 4 << 20  # texts to encode at once; memory in use is about twenty times as much
+CACHED_WORDS = 600_000
+SLICE_BYTES = 2 << 20  # texts to encode at once; memory in use is about twenty times as much
 # A digit on a line of its own has an id that only this digit gives, so it can stand between words.
 MARK_DIGIT = "7"
 MARK = f"\n{MARK_DIGIT}\n"
@@ -110,6 +110,7 @@ class WordTokenizer:
         """The ids of all texts in one array, and where each text's ids end in it. NULLs are not allowed."""
         if len(self.number) > self.cached_words:
             self._forget_rare()
+            pa.default_memory_pool().release_unused()
         whole = pc.match_substring_regex(texts, WHITE_RUN)
         words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         first = np.asarray(words.offsets)[:-1] - words.offsets[0].as_py()
