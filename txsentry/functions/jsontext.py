@@ -103,7 +103,7 @@ def decode_json(df: DataFrame, raw: Column, schema: T.StructType, keep: Sequence
     as_text = T.StructType(
         [T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.TimestampType) else f.dataType)
          for f in schema.fields] + [T.StructField(CORRUPT, T.StringType())])
-    options = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
     parsed = df.select(*keep, raw.alias(RAW), F.from_json(raw, as_text, options).alias(PARSED))
 
     checks = []
@@ -112,9 +112,14 @@ def decode_json(df: DataFrame, raw: Column, schema: T.StructType, keep: Sequence
         checks.append(F.expr(bad).alias(f"_bad_{f.name}"))
         if typed is not None:
             checks.append(F.expr(typed).alias(f"_typed_{f.name}"))
+    as_element = f"try_parse_json(concat('[', {RAW}, ']'))"
     checked = parsed.select(
         *keep, RAW, PARSED, *checks,
-        F.expr(f"startswith(ltrim({RAW}), '{{')").alias("_is_object"),
+        # The parser stops at the object's end. Where anything follows a closing brace, the text has to parse
+        # as the only element of an array too.
+        F.expr(f"startswith(ltrim({RAW}), '{{') AND {RAW} RLIKE r'\\}}\\s*$' AND NOT ({RAW} RLIKE r'\\}}\\s*\\S' AND "
+               f"({as_element} IS NULL OR try_variant_get({as_element}, '$[1]', 'variant') IS NOT NULL))")
+        .alias("_is_object"),
         F.expr(f"{RAW} IS NULL OR length({RAW}) = 0").alias(IS_EMPTY),
         F.spark_partition_id().alias("_decode_task"))
 

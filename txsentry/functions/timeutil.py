@@ -21,12 +21,13 @@ def utc_timestamp_sql(value: str) -> str:
 
     Text with ``Z`` or an offset after its time gives that instant. Text
     without one is parsed as a local date-time and placed in UTC, whatever
-    the session zone. Unparsable text gives NULL.
+    the session zone. Unparsable text and times without a date give NULL.
     """
     local = f"try_cast(trim({value}) AS TIMESTAMP_NTZ)"
     as_utc = (f"make_timestamp(year({local}), month({local}), day({local}), hour({local}), minute({local}), "
               f"date_part('SECOND', {local}), 'UTC')")
-    return (f"CASE WHEN endswith({value}, 'Z') THEN try_cast({value} AS TIMESTAMP) "
+    return (f"CASE WHEN NOT {value} RLIKE r'^\\s*[+-]?\\d{{4}}' THEN NULL "
+            f"WHEN endswith({value}, 'Z') THEN try_cast({value} AS TIMESTAMP) "
             f"WHEN {value} RLIKE r'{_ZONED}' THEN try_cast(trim({value}) AS TIMESTAMP) "
             f"ELSE {as_utc} END")
 

@@ -46,7 +46,9 @@ def build_profiles(records: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Da
     exact_amount = amount.try_cast(f"decimal(38,{AMOUNT_SCALE})")
     refund = (F.col("transaction_type") == "CASH_OUT") & (F.unix_micros("timestamp") > window_start_micros)
     base = tx.groupBy("user_id").agg(
-        F.round(F.avg(exact_amount), 2).cast("double").alias("avg_amount"),
+        # Amounts beyond the decimal's range, or a sum beyond it, leave the plain mean.
+        F.coalesce(F.when(F.count(amount) == F.count(exact_amount), F.round(F.try_avg(exact_amount), 2).cast("double")),
+                   F.round(F.avg(amount), 2)).alias("avg_amount"),
         F.round(F.stddev_samp(amount), 2).alias("std_amount"),
         F.mode("country", deterministic=True).alias("usual_country"),
         F.mode("device_fingerprint", deterministic=True).alias("usual_device"),

@@ -75,15 +75,19 @@ class PythonModelScorer:
                     lon.to_numpy(dtype=float, na_value=np.nan), cur.to_numpy(dtype=float, na_value=np.nan),
                     typ.to_numpy(dtype=float, na_value=np.nan), cat.to_numpy(dtype=float, na_value=np.nan)])
                 usable = np.isfinite(features).all(axis=1)
-                probability = np.zeros(len(features))
-                ok = True
-                if usable.any():
+                probability, ok = np.zeros(len(features)), np.ones(len(features), bool)
+                waiting = [np.flatnonzero(usable)] if usable.any() else []
+                while waiting:
+                    rows = waiting.pop()
                     try:
-                        probability[usable] = np.asarray(model.predict_proba(features[usable]))[:, 1]
+                        probability[rows] = np.asarray(model.predict_proba(features[rows]))[:, 1]
                     except Exception:
-                        probability[:] = 0.0
-                        ok = False
-                yield pd.DataFrame({"p": probability, "ok": np.full(len(features), ok)})
+                        # Halve the rows until those that fail stand alone.
+                        if len(rows) == 1:
+                            ok[rows] = False
+                        else:
+                            waiting += np.array_split(rows, 2)
+                yield pd.DataFrame({"p": probability, "ok": ok})
 
         predict = F.pandas_udf(predict_batches, "struct<p: double, ok: boolean>")
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txsentry.config import FRAUD_CODES
 from txsentry.operators import reports
 from txsentry.schema import ALERT_COLUMNS
 from txsentry.sources.alert_log import decode_alert_entries as decode_entries
@@ -25,14 +27,14 @@ def decode_alert_entries(spark: SparkSession, tables_dir: str, last_n: int | Non
     return decode_entries(log if last_n is None else reports.newest_entries(log, last_n))
 
 
-def alerts_of_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored alerts of the rule types F1 to F7, plus untyped ones."""
-    return reports.of_types(decode_alert_entries(spark, tables_dir))
+def alerts_of_types(spark: SparkSession, tables_dir: str, types: Sequence[str] | None = FRAUD_CODES) -> DataFrame:
+    """Stored alerts of the given types, by default F1 to F7, plus untyped ones."""
+    return reports.of_types(decode_alert_entries(spark, tables_dir), types)
 
 
-def alerts_min_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored alerts scoring at least 0.7."""
-    return reports.min_score(decode_alert_entries(spark, tables_dir))
+def alerts_min_score(spark: SparkSession, tables_dir: str, minimum: float = reports.DEFAULT_MIN_SCORE) -> DataFrame:
+    """Stored alerts scoring at least ``minimum``, by default 0.7."""
+    return reports.min_score(decode_alert_entries(spark, tables_dir), minimum)
 
 
 def mean_alert_score(spark: SparkSession, tables_dir: str, last_n: int | None = None) -> DataFrame:
@@ -61,13 +63,15 @@ def alert_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.score_quantiles(decode_alert_entries(spark, tables_dir))
 
 
-def report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.report_alert_rows(read_alert_log(spark, tables_dir), decode_entries)
+def report_rows(spark: SparkSession, tables_dir: str, types: Sequence[str] | None = FRAUD_CODES,
+                minimum: float = reports.DEFAULT_MIN_SCORE) -> DataFrame:
+    return reports.report_alert_rows(read_alert_log(spark, tables_dir), decode_entries, types, minimum)
 
 
-def alert_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report page's alert table: newest 100 entries, filtered, first 50, formatted."""
-    return reports.alert_report(report_rows(spark, tables_dir))
+def alert_report(spark: SparkSession, tables_dir: str, types: Sequence[str] | None = FRAUD_CODES,
+                 minimum: float = reports.DEFAULT_MIN_SCORE) -> DataFrame:
+    """The report page's alert table: newest 100 entries, filtered by type and score, first 50, formatted."""
+    return reports.alert_report(report_rows(spark, tables_dir, types, minimum))
 
 
 def export_report_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None,

@@ -47,10 +47,10 @@ def screen_records_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_records_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recorded transactions as keyed JSON messages, written with the Kafka sink's columns."""
+    """Recorded transactions as keyed JSON messages, written as a replayable topic folder."""
     messages = to_messages(read_records(spark, tables_dir))
     path = publish_to_folder(messages, job_folder(spark, "published", tables_dir))
-    return spark.read.parquet(path).select("key", "value")
+    return spark.read.parquet(path).select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
 def screen_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 from txsentry.functions.timeutil import utc_timestamp_from_text
 from txsentry.schema import PROFILE
 
-# A JSON array whose elements are all strings (possibly empty).
-_STRING_ARRAY = r'^\s*\[\s*("([^"\\]|\\.)*"\s*(,\s*"([^"\\]|\\.)*"\s*)*)?\]\s*$'
+# A JSON array whose elements are all strings (possibly empty). Possessive, so that long text needs no deep stack.
+_STRING_ARRAY = r'^\s*+\[\s*+(?:"(?:[^"\\]++|\\.)*+"\s*+(?:,\s*+"(?:[^"\\]++|\\.)*+"\s*+)*+)?+\]\s*+$'
 
 
 def parse_category_list(text):

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txsentry.schema import TOPIC_RECORD
+
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -107,6 +109,10 @@ def export_name(at: dt.datetime) -> str:
     return at.strftime("alertes_%Y%m%d_%H%M.csv")
 
 
+# Text keeps its padding, quotes and backslashes.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def export_csv(df: DataFrame, folder: str, at: dt.datetime | None = None) -> str:
     """Write ``df`` as one CSV file with a header into ``folder``; returns its path.
 
@@ -123,7 +129,7 @@ def export_csv(df: DataFrame, folder: str, at: dt.datetime | None = None) -> str
         raise FileExistsError(f"{folder}/{name} already exists; export into a new folder")
     staging = f"_staging-{uuid.uuid4().hex[:12]}"
     (df.coalesce(1).write.option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-     .option("nullValue", "").option("emptyValue", '""').csv(f"{folder.rstrip('/')}/{staging}"))
+     .option("nullValue", "").option("emptyValue", '""').options(**EXACT_TEXT).csv(f"{folder.rstrip('/')}/{staging}"))
     parts = [n for n in fs.files(staging) if n.startswith("part-") and n.endswith(".csv")]
     if parts:
         fs.rename(f"{staging}/{parts[0]}", name)
@@ -141,7 +147,7 @@ _READ_NULL_TEXT = "\u0000"
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an alert export back with its types; empty fields are NULL, quoted empty text is ''."""
-    return (spark.read.option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+    return (spark.read.options(multiLine=True, **EXACT_TEXT).option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
             .option("nullValue", _READ_NULL_TEXT).option("emptyValue", "").schema(schema).csv(path))
 
 
@@ -168,9 +174,11 @@ def to_messages(transactions: DataFrame) -> DataFrame:
 
 
 def publish_to_folder(messages: DataFrame, folder: str, topic: str = "transactions") -> str:
-    """Write messages with the Kafka sink's columns (key, value, topic) to a new folder."""
+    """Write messages to a new folder in the landed topic's record shape, ready to be streamed from there."""
     path = f"{folder.rstrip('/')}/publish-{uuid.uuid4().hex[:12]}"
-    messages.withColumn("topic", F.lit(topic)).write.parquet(path)
+    landed = {"msg_key": F.col("key"), "msg_value": F.col("value"), "topic": F.lit(topic), "kafka_partition": F.lit(0),
+              "kafka_offset": F.monotonically_increasing_id(), "broker_ts": F.current_timestamp(), "ts_type": F.lit(0)}
+    messages.select(*[landed[f.name].cast(f.dataType).alias(f.name) for f in TOPIC_RECORD.fields]).write.parquet(path)
     return path
 
 

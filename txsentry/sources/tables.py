@@ -30,11 +30,11 @@ def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_records_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the recorded transactions of a tables folder as they arrive in files."""
+    """Stream the recorded transactions of a tables folder; the table may be one file or a folder of part files."""
     reader = spark.readStream.schema(read_records(spark, tables_dir).schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.option("pathGlobFilter", f"{TX_RECORDS}.parquet").parquet(tables_dir)
+    return reader.parquet(f"{table_path(tables_dir, TX_RECORDS)}*")
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txsentry.functions.jsontext import IS_EMPTY, IS_MALFORMED, decode_json
 from txsentry.schema import TOPIC_KEY, TOPIC_RECORD, TRANSACTION_FIELDS
-from txsentry.sources.tables import TX_MESSAGES
+from txsentry.sources.tables import TX_MESSAGES, table_path
 
 DEFAULT_KEEP = ("kafka_partition", "kafka_offset", "broker_ts")
 
@@ -67,27 +67,24 @@ def with_decode_outcome(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
     return decoded.select(*keep, outcome.alias("outcome"))
 
 
-def read_topic_stream(spark: SparkSession, landed_dir: str, files_per_trigger: int | None = None,
-                      file_name: str | None = None) -> DataFrame:
+def read_topic_stream(spark: SparkSession, landed_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream the landed topic from a folder of Parquet files in its record shape."""
     reader = spark.readStream.schema(TOPIC_RECORD)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     return reader.parquet(landed_dir)
 
 
 def read_landed_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed topic table of a tables folder.
 
-    The table is a single file, which Spark reads as one partition, so its
-    records are dealt round-robin over ``spark.sql.shuffle.partitions``
+    The table is one file or a folder of part files. A single file is one
+    partition to Spark, so the records are dealt round-robin over ``spark.sql.shuffle.partitions``
     before decoding: parsing runs on every core, and many landed copies of
     one record are split evenly rather than decoded by one task. A folder of
     many landed files (:func:`read_topic_stream`) needs no such step.
     """
-    landed = read_topic_stream(spark, tables_dir, file_name=f"{TX_MESSAGES}.parquet")
+    landed = read_topic_stream(spark, f"{table_path(tables_dir, TX_MESSAGES)}*")
     return landed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 

@@ -19,6 +19,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txsentry.operators.reports import fraud_rate
 from txsentry.sources.sinks import HadoopFs
@@ -116,7 +117,12 @@ class MicroBatchTables:
         last = self.last_committed()
         if last is None:
             return empty
-        return self.spark.read.parquet(self.path(table)).filter(F.col("batch_id") <= last).drop("batch_id")
+        if not self._fs.exists(table):
+            return empty
+        # No batch may have had rows, so the files can't tell the schema.
+        schema = T.StructType([*empty.schema.fields, T.StructField("batch_id", T.LongType())])
+        rows = self.spark.read.schema(schema).parquet(self.path(table))
+        return rows.filter(F.col("batch_id") <= last).drop("batch_id")
 
     def snapshot(self, kind: str) -> DataFrame | None:
         last = self.last_committed()
