@@ -61,7 +61,7 @@ def count_grams(docs: DataFrame, text_column: str, language_column: str) -> Data
         total: dict[str, pd.Series] = {}
         for batch in batches:
             for language in pc.unique(batch["lang"]).to_pylist():
-                for part in text_slices(batch["text"].filter(pc.equal(batch["lang"], language)), 8 * SLICE_BYTES):
+                for part in text_slices(batch["text"].filter(pc.equal(batch["lang"], language)), 2 * SLICE_BYTES):
                     grams, n = np.unique(byte_grams(part)[0], return_counts=True)
                     found = pd.Series(n, index=grams)
                     total[language] = total[language].add(found, fill_value=0) if language in total else found
