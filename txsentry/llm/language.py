@@ -26,7 +26,7 @@ from txsentry.llm.arrow import text_slices, utf8_bytes
 
 UNDETERMINED = "und"
 DEPTH = 4  # bytes in a context and the byte after it
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # Byte strings rarer than this in a language count as unseen. So no language has more than a million.
 LEAST_SHARE = 1e-6
 FOLD = np.array([c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256)], np.uint8)

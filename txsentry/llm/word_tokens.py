@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 
 from txsentry.llm.arrow import ranges
 
-CACHED_WORDS = 600_000
-SLICE_BYTES = 2 << 20  # texts to encode at once; memory in use is about twenty times as much
+CACHED_WORDS = 200_000
+SLICE_BYTES = 1 << 20  # texts to encode at once; memory in use is about twenty times as much
 # A digit on a line of its own has an id that only this digit gives, so it can stand between words.
 MARK_DIGIT = "7"
 MARK = f"\n{MARK_DIGIT}\n"
