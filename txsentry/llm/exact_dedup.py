@@ -43,6 +43,10 @@ def update_state(spark: SparkSession, folder: str) -> None:
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     # A store allocates megabytes ahead by default, which many small ones don't need.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # All stores of an executor share this memory, however many partitions the state has; it is free soon after the run.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", "200")
+    session.conf.set("spark.sql.streaming.stateStore.maintenanceInterval", "10s")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     log = session.readStream.schema("doc_id bigint, digest string, file string").parquet(f"{folder}/log")
     # A NULL id counts as the largest.
