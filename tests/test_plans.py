@@ -60,4 +60,4 @@ def test_newest_lists_do_not_sort_everything(spark):
 
 def test_profiles_aggregate_map_side_before_shuffling(spark):
     plan = plan_of(profiles.build_user_profiles(spark, tables_dir(SCALE)))
-    assert "partial_mode" in plan and "partial_stddev_samp" in plan and "partial_count" in plan
+    assert "partial_stddev_samp" in plan and "partial_count" in plan and "mode(" not in plan

@@ -159,10 +159,11 @@ def test_hot_record_landed_many_times_counts_once(spark, scratch):
                at + dt.timedelta(seconds=i), 0) for i in range(1, 41)]
     folder = f"{scratch}/landed"
     spark.createDataFrame(hot + others, TOPIC_RECORD).repartition(4).write.parquet(folder)
-    for horizon in (None, "1 hour"):
-        screen = TopicScreen(spark, f"{scratch}/run-{horizon or 'all'}", dedup_horizon=horizon)
-        query = screen.start(read_topic_stream(spark, folder), available_now=True)
-        query.awaitTermination()
-        counters = screen.counters().collect()[0]
-        assert (counters.total_transactions, counters.total_frauds) == (41, 1), horizon
-        assert screen.alerts().select("alert_id").collect()[0].alert_id == "t0"
+    # One file at a time: copies come within a micro-batch and in later ones.
+    screen = TopicScreen(spark, f"{scratch}/run")
+    query = screen.start(read_topic_stream(spark, folder, files_per_trigger=1), available_now=True)
+    query.awaitTermination()
+    assert len(screen.committed()) == 4
+    counters = screen.counters().collect()[0]
+    assert (counters.total_transactions, counters.total_frauds) == (41, 1)
+    assert [r.alert_id for r in screen.alerts().select("alert_id").collect()] == ["t0"]

@@ -80,6 +80,39 @@ def training_summary(model: PipelineModel, transactions: DataFrame) -> DataFrame
     return counts.withColumn("training_auc", F.lit(float(auc)))
 
 
+def has_both_labels(transactions: DataFrame) -> bool:
+    return training_rows(transactions).select("label").distinct().count() == 2
+
+
+def threshold_report(scored: DataFrame) -> DataFrame:
+    """Flagged and caught rows, precision and recall at the thresholds 0.00 to 1.00, and the area under the ROC curve.
+
+    ``scored`` has ``fraud_score`` and the boolean ``is_fraud``. A row is
+    flagged when its score is above the threshold. Rows are first counted by
+    score and label and checkpointed, so they are scored once.
+    """
+    counts = (scored.groupBy("fraud_score", F.col("is_fraud").cast("double").alias("label"))
+              .agg(F.count(F.lit(1)).cast("double").alias("n")).checkpoint())
+    frauds = F.coalesce(F.sum(F.col("n") * F.col("label")), F.lit(0)).cast("long")
+    rows = F.coalesce(F.sum("n"), F.lit(0)).cast("long")
+    total, positives = counts.agg(rows, frauds).first()
+    auc = None
+    if 0 < positives < total:
+        auc = BinaryClassificationEvaluator(rawPredictionCol="fraud_score", labelCol="label", weightCol="n",
+                                            metricName="areaUnderROC", numBins=0).evaluate(counts)
+    thresholds = F.sequence(F.lit(0), F.lit(100))
+    passed = F.filter(thresholds, lambda percent: percent / F.lit(100.0) < F.col("fraud_score"))
+    by_threshold = (counts.select(F.explode(passed).alias("threshold_pct"), "n", "label")
+                    .groupBy("threshold_pct").agg(rows.alias("flagged"), frauds.alias("caught")))
+    every = scored.sparkSession.range(1).select(F.explode(thresholds).alias("threshold_pct"))
+    return (every.join(by_threshold, "threshold_pct", "left").fillna(0, ["flagged", "caught"])
+            .select("threshold_pct", F.lit(total).cast("long").alias("held_out_rows"),
+                    F.lit(positives).cast("long").alias("held_out_frauds"), "flagged", "caught",
+                    F.try_divide(F.col("caught").cast("double"), F.col("flagged")).alias("precision"),
+                    F.try_divide(F.col("caught").cast("double"), F.lit(positives)).alias("recall"),
+                    F.lit(auc).cast("double").alias("auc")))
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().save(path)
 

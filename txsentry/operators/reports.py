@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from txsentry.config import FRAUD_CODES, ML_DETECTED
 from txsentry.functions.formatting import money_text, score_text
+from txsentry.functions.timeutil import utc_day_number
 
 HISTOGRAM_BINS = 30
 DEFAULT_MIN_SCORE = 0.7
@@ -47,6 +48,22 @@ def kpis(screened: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_avg"), F.lit(0.0)).alias("avg_alert_score")))
 
 
+def daily_summary(screened: DataFrame) -> DataFrame:
+    """Transactions, frauds and flagged money per UTC day, country and currency; NULL is a group of its own.
+
+    Amounts that are NULL, NaN or infinite are left out of the money.
+    """
+    amount = F.col("amount")
+    flagged = F.when(F.col("is_fraud") & ~F.isnan(amount) & (F.abs(amount) != float("inf")), amount)
+    return (screened.groupBy(F.date_from_unix_date(utc_day_number(F.col("timestamp")).cast("int")).alias("day"),
+                             "country", "currency")
+            .agg(F.count(F.lit(1)).alias("total_transactions"), F.count_if(F.col("is_fraud")).alias("total_frauds"),
+                 F.coalesce(F.sum(flagged), F.lit(0.0)).alias("flagged_amount"))
+            .select("day", "country", "currency", "total_transactions", "total_frauds",
+                    fraud_rate(F.col("total_transactions"), F.col("total_frauds")).alias("fraud_rate"),
+                    "flagged_amount"))
+
+
 def mean_alert_score(alert_rows: DataFrame) -> DataFrame:
     """Number of alerts and the mean of their non-NULL scores (0.0 when none)."""
     return alert_rows.agg(F.count(F.lit(1)).alias("alert_count"),

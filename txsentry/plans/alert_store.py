@@ -64,24 +64,27 @@ def alert_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_rows(spark: SparkSession, tables_dir: str, types: Sequence[str] | None = FRAUD_CODES,
-                minimum: float = reports.DEFAULT_MIN_SCORE) -> DataFrame:
-    return reports.report_alert_rows(read_alert_log(spark, tables_dir), decode_entries, types, minimum)
+                minimum: float = reports.DEFAULT_MIN_SCORE, log: DataFrame | None = None) -> DataFrame:
+    """The report page's filtered alerts, from ``log`` where one is given, such as the log after a push."""
+    return reports.report_alert_rows(read_alert_log(spark, tables_dir) if log is None else log, decode_entries, types,
+                                     minimum)
 
 
 def alert_report(spark: SparkSession, tables_dir: str, types: Sequence[str] | None = FRAUD_CODES,
-                 minimum: float = reports.DEFAULT_MIN_SCORE) -> DataFrame:
+                 minimum: float = reports.DEFAULT_MIN_SCORE, log: DataFrame | None = None) -> DataFrame:
     """The report page's alert table: newest 100 entries, filtered by type and score, first 50, formatted."""
-    return reports.alert_report(report_rows(spark, tables_dir, types, minimum))
+    return reports.alert_report(report_rows(spark, tables_dir, types, minimum, log))
 
 
 def export_report_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                         at: dt.datetime | None = None) -> str:
+                         at: dt.datetime | None = None, types: Sequence[str] | None = FRAUD_CODES,
+                         minimum: float = reports.DEFAULT_MIN_SCORE) -> str:
     """Write the report page's filtered alerts, unformatted, as one CSV file; returns its path.
 
     Without ``folder`` each export gets a new folder of its own.
     """
     target = folder or f"{job_folder(spark, 'alert_exports', tables_dir)}/export-{uuid.uuid4().hex[:16]}"
-    return export_csv(report_rows(spark, tables_dir).select(*ALERT_COLUMNS), target, at)
+    return export_csv(report_rows(spark, tables_dir, types, minimum).select(*ALERT_COLUMNS), target, at)
 
 
 def alerts_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,12 @@ from txsentry.plans import alert_store
 from txsentry.plans.records import screened_records
 from txsentry.plans.topic import messages_for_parsing
 from txsentry.schema import TOPIC_KEY
-from txsentry.sources.alert_log import decode_alert_entries
-from txsentry.sources.sinks import VersionedOutputs, publish_to_folder, to_messages
+from txsentry.plans.streams import run_topic_screen
+from txsentry.sources.alert_log import alert_payload, decode_alert_entries
+from txsentry.sources.sinks import VersionedOutputs, VersionedTable, publish_to_folder, to_messages
 from txsentry.sources.tables import read_alert_log, read_fraud_types, read_records
 from txsentry.sources.topic import dedup_landed
+from txsentry.streaming.topic_screen import ALERT_FIELDS as STREAM_ALERT_FIELDS
 from txsentry.streaming.topic_screen import screen_topic
 from txsentry.workspace import job_folder
 
@@ -70,6 +73,49 @@ def screen_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
                          reports.fraud_rate(F.col("total_transactions"), F.col("total_frauds")).alias("fraud_rate"))
 
 
+def write_daily_summary(spark: SparkSession, tables_dir: str, table: str, day: dt.date | None = None) -> None:
+    """Write the daily summary to the folder ``table``, one partition per day, or only that of ``day``.
+
+    Days with transactions are replaced, other days stay as they are.
+    """
+    screened = screened_records(spark, tables_dir)
+    if day is not None:
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        screened = screened.filter((F.col("timestamp") >= F.lit(start))
+                                   & (F.col("timestamp") < F.lit(start + dt.timedelta(days=1))))
+    (reports.daily_summary(screened).repartition("day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
+
+
+def daily_fraud_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions, frauds and flagged money per day, country and currency, read back from the written table."""
+    table = f"{job_folder(spark, 'daily_summary', tables_dir)}/{uuid.uuid4().hex}"
+    write_daily_summary(spark, tables_dir, table)
+    shape = reports.daily_summary(screened_records(spark, tables_dir))
+    return spark.read.schema(shape.schema).parquet(table).select(*shape.columns)
+
+
+def push_alerts(spark: SparkSession, tables_dir: str) -> VersionedTable:
+    """Write a new version of the alert log: the stored log and every alert of both screens.
+
+    The stored log is the base of each version, so a repeated push repeats no alert.
+    """
+    log = read_alert_log(spark, tables_dir)
+    raised = (run_topic_screen(spark, tables_dir).alerts().select(*STREAM_ALERT_FIELDS)
+              .unionByName(write_records_batch(spark, tables_dir).read("alerts").select(*STREAM_ALERT_FIELDS)))
+    newest = log.agg(F.coalesce(F.max("entry_id"), F.lit(0))).first()[0]
+    pushed = raised.select((F.monotonically_increasing_id() + newest + 1).alias("entry_id"),
+                           F.lit(dt.datetime.now(dt.timezone.utc)).alias("pushed_at"), alert_payload().alias("payload"))
+    table = VersionedTable(spark, job_folder(spark, "alert_log", tables_dir))
+    table.write(log.select("entry_id", "pushed_at", "payload").unionByName(pushed))
+    return table
+
+
+def push_alerts_to_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert log after a push of the alerts of both screens, decoded."""
+    return decode_alert_entries(push_alerts(spark, tables_dir).read())
+
+
 def _section(name: str, df: DataFrame, position) -> DataFrame:
     return df.select(F.lit(name).alias("section"), position.cast("long").alias("position"),
                      F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("content"))

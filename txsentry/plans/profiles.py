@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txsentry.operators.profiles import DEFAULT_AS_OF, build_profiles, upsert_profiles
+from txsentry.operators import profiles as profile_ops
+from txsentry.operators.profiles import DEFAULT_AS_OF, MAX_DEVIATION, build_profiles, upsert_profiles
 from txsentry.sources.profiles import parse_stored_profiles as parse_profiles
 from txsentry.sources.sinks import VersionedTable
 from txsentry.sources.tables import read_records, read_stored_profiles
@@ -35,3 +36,9 @@ def refresh_profiles(spark: SparkSession, tables_dir: str, table_root: str | Non
 def profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The refreshed profile table, read back from its new version."""
     return refresh_profiles(spark, tables_dir).read()
+
+
+def profile_drift(spark: SparkSession, tables_dir: str, max_deviation: float = MAX_DEVIATION) -> DataFrame:
+    """Users whose usual country, device or spending has moved since their profile was stored."""
+    return profile_ops.profile_drift(parse_stored_profiles(spark, tables_dir), build_user_profiles(spark, tables_dir),
+                                     max_deviation)

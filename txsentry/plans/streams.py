@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txsentry.operators.alerts import DIRECT_ALERT_COLUMNS, direct_path_alerts
+from txsentry.plans.profiles import parse_stored_profiles
 from txsentry.sources.tables import read_records, read_records_stream
 from txsentry.sources.topic import read_landed_table_stream
 from txsentry.streaming.batch_tables import run_lock
+from txsentry.streaming.profile_check import ProfileCheck
 from txsentry.streaming.records_screen import RecordsScreen, empty_feed
 from txsentry.streaming.topic_screen import ALERT_FIELDS, FEED_FIELDS, TopicScreen
 from txsentry.workspace import application_folder
@@ -72,6 +74,20 @@ def stream_alerts_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
         "fraud_type", "alert_count", F.col("share"))
 
 
+def alerts_per_user_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts per user in one-hour windows of event time, to find repeat offenders."""
+    return run_topic_screen(spark, tables_dir).alert_windows().drop("is_complete")
+
+
+def stream_profile_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is unusual about each arriving transaction, by its user's stored profile."""
+    check = ProfileCheck(spark, application_folder(spark, "profile_check", tables_dir),
+                         parse_stored_profiles(spark, tables_dir))
+    with run_lock(f"{check.run_dir}#query"):
+        check.start(read_landed_table_stream(spark, tables_dir)).awaitTermination()
+    return check.checks().drop("topic")
+
+
 def run_records_screen(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> RecordsScreen:
     """Bring the direct-path screening run of ``tables_dir`` up to date with the recorded transactions."""
     screen = RecordsScreen(spark, run_dir or application_folder(spark, "records_screen", tables_dir))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txsentry.functions.jsontext import IS_EMPTY, IS_MALFORMED, decode_json
 from txsentry.functions.timeutil import utc_timestamp_from_text
@@ -13,6 +14,13 @@ ALERT_ENTRY_COLUMNS = ("entry_id", "pushed_at", "alert_id", "user_id", "amount",
                        "fraud_type", "fraud_score", "country", "timestamp", "latency_ms")
 
 
+def alert_payload() -> Column:
+    """An alert row as the JSON text of a log entry: times in UTC without a zone, NaN and infinite numbers left out."""
+    fields = [F.when(~F.isnan(f.name) & (F.abs(F.col(f.name)) != float("inf")), F.col(f.name)).alias(f.name)
+              if isinstance(f.dataType, T.DoubleType) else F.col(f.name) for f in ALERT_PAYLOAD_FIELDS.fields]
+    return F.to_json(F.struct(*fields), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"})
+
+
 def decode_alert_entries(log: DataFrame) -> DataFrame:
     """Typed alerts, one per valid entry; entries that are not valid alerts are skipped.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txsentry.functions.jsontext import IS_EMPTY, IS_MALFORMED, decode_json
-from txsentry.schema import TOPIC_KEY, TOPIC_RECORD, TRANSACTION_FIELDS
+from txsentry.schema import TOPIC_RECORD, TRANSACTION_FIELDS
 from txsentry.sources.tables import TX_MESSAGES, table_path
 
 DEFAULT_KEEP = ("kafka_partition", "kafka_offset", "broker_ts")
@@ -29,11 +29,8 @@ def dedup_landed(messages: DataFrame) -> DataFrame:
     keeping "any one" value of wide columns per record id instead would force
     a sort-based aggregation of the whole topic. No key is hot: the record id
     is unique per record. Project away columns you do not need first, so the
-    exchange carries only those. On a stream it is Spark's state-store
-    deduplication on the record id.
+    exchange carries only those.
     """
-    if messages.isStreaming:
-        return messages.dropDuplicates(list(TOPIC_KEY))
     return messages.distinct()
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txsentry.operators.reports import fraud_rate
+from txsentry.schema import TOPIC_KEY, TOPIC_RECORD
 from txsentry.sources.sinks import HadoopFs
 
 
@@ -71,6 +72,25 @@ class MicroBatchTables:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(part))
 
+    def unseen(self, batch: DataFrame, table: str, batch_id: int) -> DataFrame:
+        """The topic records of ``batch``, once each, that ``table`` lacks from earlier micro-batches.
+
+        Landed copies of a record are identical rows. Earlier records are looked
+        up only within the batch's offsets, a filter that reaches the file
+        scan, so nothing is kept in memory between batches and a copy that
+        lands late, however late, still counts once. ``batch`` is read twice.
+        """
+        rows = batch.distinct()
+        previous = self.last_committed(before=batch_id)
+        if previous is None or not self._fs.exists(table):
+            return rows
+        low, high = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+        fields = [f for f in TOPIC_RECORD.fields if f.name in TOPIC_KEY]
+        earlier = (self.spark.read.schema(T.StructType([*fields, T.StructField("batch_id", T.LongType())]))
+                   .parquet(self.path(table))
+                   .filter((F.col("batch_id") <= previous) & F.col("kafka_offset").between(low, high)))
+        return rows.join(earlier.select(*TOPIC_KEY), list(TOPIC_KEY), "left_anti")
+
     def write_snapshot(self, df: DataFrame, kind: str, batch_id: int) -> None:
         """Write snapshot ``batch_id`` of a bounded summary as one file."""
         df.coalesce(1).write.mode("overwrite").parquet(self.snapshot_path(kind, batch_id))

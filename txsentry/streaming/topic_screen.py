@@ -1,22 +1,18 @@
 """Screening the transaction topic continuously into durable tables.
 
-The streaming plan decodes, screens and deduplicates records; everything
+The streaming plan decodes and screens records, without state; everything
 that must survive restarts is written per micro-batch by ``foreachBatch``
 (see :mod:`txsentry.streaming.batch_tables` for the layout):
 
 * ``history``: every screened record (the feed history);
 * ``alerts``: the flagged records;
+* ``alert_windows``: their number per user and hour of event time;
 * snapshots of the counters, the newest feed rows, the newest alerts and the
   alert counts per type.
 
-Spark's checkpoint keeps the source offsets and the deduplication state, so
-a restart resumes where the last committed batch ended.
-
-Landed copies of one record (same topic, partition and offset) are dropped
-by ``dropDuplicates`` on that key, whose state lives in the checkpoint. The
-state holds one small key per record seen; for very long runs choose the
-RocksDB state store provider, or set ``dedup_horizon`` so keys older than
-that horizon (in broker time) are evicted.
+Spark's checkpoint keeps the source offsets, so a restart resumes where the
+last committed batch ended. Landed copies of one record (same topic, partition
+and offset) count once: each micro-batch looks its records up in the history.
 """
 
 from __future__ import annotations
@@ -31,8 +27,8 @@ from txsentry.config import DEFAULT_SETTINGS, ML_DETECTED, ScreeningSettings
 from txsentry.functions.rules import clean_amount
 from txsentry.operators.scoring import STAND_IN_FOREST, Scorer
 from txsentry.operators.screening import screen
-from txsentry.schema import TOPIC_KEY, TOPIC_RECORD
-from txsentry.sources.topic import decode_messages, dedup_landed
+from txsentry.schema import TOPIC_RECORD
+from txsentry.sources.topic import decode_messages
 from txsentry.streaming.batch_tables import MicroBatchTables, run_lock
 
 NEWEST = ("broker_ts", "kafka_partition", "kafka_offset")
@@ -70,6 +66,15 @@ def topic_alerts(feed: DataFrame) -> DataFrame:
         "country", "timestamp", "latency_ms")
 
 
+def alert_window_counts(alerts: DataFrame) -> DataFrame:
+    """Alerts per user and hour of event time, and the newest event time among them."""
+    timed = alerts.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+    return (timed.groupBy(F.window("timestamp", "1 hour").alias("hour"), "user_id")
+            .agg(F.count(F.lit(1)).alias("alert_count"), F.max("timestamp").alias("newest"))
+            .select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "user_id",
+                    "alert_count", "newest"))
+
+
 def newest(df: DataFrame, n: int) -> DataFrame:
     return df.orderBy(*[F.col(c).desc() for c in NEWEST]).limit(n)
 
@@ -83,27 +88,18 @@ class TopicScreen(MicroBatchTables):
 
     def __init__(self, spark: SparkSession, run_dir: str, scorer: Scorer = STAND_IN_FOREST,
                  settings: ScreeningSettings = DEFAULT_SETTINGS, feed_size: int = FEED_SIZE,
-                 alert_list_size: int = ALERT_LIST_SIZE, dedup_horizon: str | None = None) -> None:
+                 alert_list_size: int = ALERT_LIST_SIZE) -> None:
         super().__init__(spark, run_dir)
         self.scorer = scorer
         self.settings = settings
         self.feed_size = feed_size
         self.alert_list_size = alert_list_size
-        self.dedup_horizon = dedup_horizon
-
-    def records(self, messages: DataFrame) -> DataFrame:
-        """Screened records, one per topic record."""
-        feed = screen_topic(messages, self.scorer, self.settings)
-        if self.dedup_horizon:
-            return (feed.withWatermark("broker_ts", self.dedup_horizon)
-                    .dropDuplicatesWithinWatermark(list(TOPIC_KEY)))
-        return dedup_landed(feed)
 
     def start(self, messages: DataFrame, available_now: bool = False,
               processing_time: str | None = None) -> StreamingQuery:
         """Start screening a streaming DataFrame of landed records."""
         self.mark_run_created()
-        writer = (self.records(messages).writeStream.foreachBatch(self.process_batch)
+        writer = (screen_topic(messages, self.scorer, self.settings).writeStream.foreachBatch(self.process_batch)
                   .option("checkpointLocation", self.path("checkpoint")))
         if available_now:
             writer = writer.trigger(availableNow=True)
@@ -118,10 +114,15 @@ class TopicScreen(MicroBatchTables):
 
     def _process_batch(self, batch: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        self.write_partition(batch, "history", batch_id)
+        batch.persist()
+        try:
+            self.write_partition(self.unseen(batch, "history", batch_id), "history", batch_id)
+        finally:
+            batch.unpersist()
         feed = self.read_partition(batch.schema, "history", batch_id)
         alerts = topic_alerts(feed)
         self.write_partition(alerts, "alerts", batch_id)
+        self.write_partition(alert_window_counts(alerts), "alert_windows", batch_id)
 
         previous = self.last_committed(before=batch_id)
         self.write_stats(feed, batch_id, previous, now)
@@ -147,6 +148,18 @@ class TopicScreen(MicroBatchTables):
         """Every alert of the committed batches."""
         return self.committed_rows("alerts", topic_alerts(self._empty_feed()))
 
+    def alert_windows(self, delay: str = "1 hour") -> DataFrame:
+        """Alerts per user in one-hour windows of event time, however late they came.
+
+        ``is_complete`` once the watermark, the newest alert's time less
+        ``delay``, has passed the window's end. A later alert still raises the count.
+        """
+        counts = self.committed_rows("alert_windows", alert_window_counts(topic_alerts(self._empty_feed())))
+        watermark = counts.agg(F.max("newest") - F.expr(f"INTERVAL {delay}")).scalar()
+        return (counts.groupBy("window_start", "window_end", "user_id")
+                .agg(F.sum("alert_count").alias("alert_count"))
+                .withColumn("is_complete", F.col("window_end") <= watermark))
+
     def latest_feed(self) -> DataFrame:
         snap = self.snapshot("latest_feed")
         return snap if snap is not None else self._empty_feed().select(*RECORD_ID, *FEED_FIELDS)
