@@ -154,3 +154,27 @@ def test_dashboard_refresh_has_every_bounded_panel(spark):
     assert len(sections["alert_report"]) <= 50 and len(sections["feed_report"]) == 30
     path = sections["csv_export"][0]["csv_path"]
     assert os.path.exists(path.replace("file:", "")) and os.path.basename(path).startswith("alertes_")
+
+
+def test_dashboard_figures_equal_the_single_reports_and_filters_apply(spark):
+    import json
+
+    from txsentry.plans.batch import dashboard_refresh
+    folder = tables_dir("odd")
+    panels = {}
+    for row in dashboard_refresh(spark, folder, types=["F1"], minimum=0.9).collect():
+        panels.setdefault(row.section, []).append(json.loads(row.content))
+
+    def same(section, report, key):
+        expected = [json.loads(text) for text in report.toJSON().collect()]
+        for found, wanted in zip(sorted(panels[section], key=key), sorted(expected, key=key), strict=True):
+            assert found.keys() == wanted.keys()
+            assert all(math.isclose(value, wanted[name], rel_tol=1e-9) if isinstance(value, float)
+                       else value == wanted[name] for name, value in found.items())
+
+    same("mean_alert_score", alert_store.mean_alert_score(spark, folder), lambda r: 0)
+    same("alerts_by_type", alert_store.alerts_by_type(spark, folder), lambda r: r["fraud_type"])
+    same("score_histogram", alert_store.score_histogram(spark, folder), lambda r: r["bin"])
+    report = panels.get("alert_report", [])
+    assert len(report) == alert_store.alert_report(spark, folder, types=["F1"], minimum=0.9).count()
+    assert all(r.get("fraud_type") in ("F1", None) and float(r["fraud_score"]) >= 0.9 for r in report)

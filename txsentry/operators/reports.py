@@ -64,6 +64,29 @@ def daily_summary(screened: DataFrame) -> DataFrame:
                     "flagged_amount"))
 
 
+def score_bin(bins: int = HISTOGRAM_BINS):
+    """The number of a score's bin over [0, 1], the last bin closed; NULL for NULL scores and those outside."""
+    score = F.col("fraud_score")
+    return F.when(score.between(0.0, 1.0), F.least(F.floor(score * float(bins)), F.lit(bins - 1)).cast("int"))
+
+
+def alert_summary(alert_rows: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Alerts, scored alerts and their score total per type and score bin.
+
+    One pass over the alerts that the mean score, the counts per type and the histogram all follow from.
+    """
+    return (alert_rows.groupBy("fraud_type", score_bin(bins).alias("bin"))
+            .agg(F.count(F.lit(1)).alias("alert_count"), F.count("fraud_score").alias("scored_count"),
+                 F.sum("fraud_score").alias("score_total")))
+
+
+def mean_score_of_summary(summary: DataFrame) -> DataFrame:
+    """:func:`mean_alert_score` from an :func:`alert_summary`."""
+    mean = F.try_divide(F.sum("score_total"), F.sum("scored_count"))
+    return summary.agg(F.coalesce(F.sum("alert_count"), F.lit(0)).alias("alert_count"),
+                       F.coalesce(mean, F.lit(0.0)).alias("avg_score"))
+
+
 def mean_alert_score(alert_rows: DataFrame) -> DataFrame:
     """Number of alerts and the mean of their non-NULL scores (0.0 when none)."""
     return alert_rows.agg(F.count(F.lit(1)).alias("alert_count"),
@@ -89,8 +112,13 @@ def type_label(fraud_types: DataFrame, alert_rows: DataFrame) -> DataFrame:
 
 def alerts_by_type(alert_rows: DataFrame, fraud_types: DataFrame | None = None) -> DataFrame:
     """Alerts per non-NULL type with each type's share of them; types compared exactly."""
-    grouped = (alert_rows.filter(F.col("fraud_type").isNotNull())
-               .groupBy("fraud_type").agg(F.count(F.lit(1)).alias("alert_count")))
+    return type_shares(alert_rows.groupBy("fraud_type").agg(F.count(F.lit(1)).alias("alert_count")), fraud_types)
+
+
+def type_shares(counted: DataFrame, fraud_types: DataFrame | None = None) -> DataFrame:
+    """As :func:`alerts_by_type`, from rows that hold an ``alert_count`` for a ``fraud_type``."""
+    grouped = (counted.filter(F.col("fraud_type").isNotNull())
+               .groupBy("fraud_type").agg(F.sum("alert_count").alias("alert_count")))
     # The total is summed from the per-type counts, so the subquery and the
     # main query share one aggregation exchange and the input is read once.
     total = grouped.agg(F.sum("alert_count")).scalar()
@@ -106,11 +134,14 @@ def score_histogram(alert_rows: DataFrame, bins: int = HISTOGRAM_BINS, threshold
     NULL scores and scores outside [0, 1] are left out. ``above_threshold``
     marks bins whose lower edge is at least the threshold.
     """
-    scores = alert_rows.filter(F.col("fraud_score").between(0.0, 1.0))
-    binned = (scores.groupBy(F.least(F.floor(F.col("fraud_score") * float(bins)), F.lit(bins - 1))
-                             .cast("int").alias("bin"))
-              .agg(F.count(F.lit(1)).alias("alert_count")))
-    spark = alert_rows.sparkSession
+    binned = alert_rows.groupBy(score_bin(bins).alias("bin")).agg(F.count(F.lit(1)).alias("alert_count"))
+    return histogram_of_bins(binned, bins, threshold)
+
+
+def histogram_of_bins(counted: DataFrame, bins: int = HISTOGRAM_BINS, threshold: float = 0.7) -> DataFrame:
+    """As :func:`score_histogram`, from rows that hold an ``alert_count`` for a ``bin``."""
+    binned = counted.filter("bin IS NOT NULL").groupBy("bin").agg(F.sum("alert_count").alias("alert_count"))
+    spark = counted.sparkSession
     all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     # Both sides hold at most ``bins`` rows after the aggregation.
     return (all_bins.join(F.broadcast(binned), "bin", "left")

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txsentry.config import FRAUD_CODES
 from txsentry.operators import reports
 from txsentry.operators.alerts import DIRECT_ALERT_COLUMNS, direct_path_alerts, direct_path_feed
 from txsentry.operators.alerts import feed_records as feed_projection
 from txsentry.plans import alert_store
 from txsentry.plans.records import screened_records
 from txsentry.plans.topic import messages_for_parsing
-from txsentry.schema import TOPIC_KEY
+from txsentry.schema import ALERT_COLUMNS, TOPIC_KEY
 from txsentry.plans.streams import run_topic_screen
 from txsentry.sources.alert_log import alert_payload, decode_alert_entries
-from txsentry.sources.sinks import VersionedOutputs, VersionedTable, publish_to_folder, to_messages
+from txsentry.sources.sinks import VersionedOutputs, VersionedTable, export_csv, publish_to_folder, to_messages
 from txsentry.sources.tables import read_alert_log, read_fraud_types, read_records
 from txsentry.sources.topic import dedup_landed
 from txsentry.streaming.topic_screen import ALERT_FIELDS as STREAM_ALERT_FIELDS
@@ -121,26 +123,30 @@ def _section(name: str, df: DataFrame, position) -> DataFrame:
                      F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("content"))
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, tables_dir: str, types: Sequence[str] | None = FRAUD_CODES,
+                      minimum: float = reports.DEFAULT_MIN_SCORE) -> DataFrame:
     """One refresh of the report page, every panel as rows of (section, position, JSON content).
 
     Panels: KPIs of the screened transactions, mean stored-alert score, alerts
     per type, score histogram, alert report, feed report and the CSV export.
-    Each input table is read once for the refresh. Every panel is bounded (one
-    row, 30 bins, 50 or 30 report rows, one row per alert type), so the
-    result stays small whatever the input size.
+    ``types`` and ``minimum`` filter the alert report and its export. The alert
+    log is decoded once, into a summary by type and score bin; the report takes
+    its newest entries apart. Every panel is bounded (one row, 30 bins, 50 or 30
+    report rows, one row per alert type), so the result stays small whatever the
+    input size.
     """
+    folder = f"{job_folder(spark, 'dashboard', tables_dir)}/{uuid.uuid4().hex}"
     screened = screened_records(spark, tables_dir)
-    log = read_alert_log(spark, tables_dir)
-    stored = decode_alert_entries(log)
-    report_rows = reports.report_alert_rows(log, decode_alert_entries)
-    export_path = alert_store.export_report_alerts(spark, tables_dir)
+    reports.alert_summary(decode_alert_entries(read_alert_log(spark, tables_dir))).write.parquet(f"{folder}/summary")
+    alert_store.report_rows(spark, tables_dir, types, minimum).write.parquet(f"{folder}/report")
+    summary, report_rows = spark.read.parquet(f"{folder}/summary"), spark.read.parquet(f"{folder}/report")
+    export_path = export_csv(report_rows.select(*ALERT_COLUMNS), f"{folder}/export")
     export = spark.range(1).select(F.lit(export_path).alias("csv_path"))
     panels = [
         _section("kpis", reports.kpis(screened), F.lit(0)),
-        _section("mean_alert_score", reports.mean_alert_score(stored), F.lit(0)),
-        _section("alerts_by_type", reports.alerts_by_type(stored, read_fraud_types(spark, tables_dir)), F.lit(0)),
-        _section("score_histogram", reports.score_histogram(stored), F.col("bin")),
+        _section("mean_alert_score", reports.mean_score_of_summary(summary), F.lit(0)),
+        _section("alerts_by_type", reports.type_shares(summary, read_fraud_types(spark, tables_dir)), F.lit(0)),
+        _section("score_histogram", reports.histogram_of_bins(summary), F.col("bin")),
         _section("alert_report", reports.alert_report(report_rows), F.col("entry_id")),
         _section("feed_report", reports.feed_report(feed_projection(screened)), F.col("arrival_seq")),
         _section("csv_export", export, F.lit(0)),
