@@ -156,6 +156,17 @@ def test_surrogates_keep_references_and_format(spark, scratch):
     assert [found[i] for i in (2, 3, 4)] == [None, "", "nothing here"]
 
 
+@pytest.mark.parametrize("kind, number", [
+    ("phone", "+14155550123"), ("phone", "4155550123"), ("phone", "06 12 34 56 78"), ("phone", "+33 6 12 34 56 78"),
+    ("phone", "030 12345678"), ("phone", "(030) 12345678"), ("phone", "+49 170 1234567"), ("phone", "+49 (0)30 12345678"),
+    ("phone", "(017) 555-7713"), ("card", "3782 822463 10005"), ("card", "4111 1111 1111 1111")])
+def test_numbers_are_found_as_written_in_several_countries(spark, kind, number):
+    # Invented numbers.
+    text = F.lit(f"call 12 or {number}, in 2024 3.4155550123 of 1767225600")
+    found = spark.range(1).select(surrogates.entities(text).alias("all"), surrogates.kind_of(F.lit(number)).alias("kind"))
+    assert found.first() == ([number], kind)
+
+
 def test_near_duplicates_as_by_brute_force(spark, scratch):
     random = np.random.default_rng(7)
     base = np.repeat(random.integers(0, 2**62, 40), 12)

@@ -22,6 +22,15 @@ from pyspark.sql import functions as F
 MALE = r"(?:Mr|Sir|Herr|Monsieur|Señor|Sr|Signor|Господин|Κύριος)"
 FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|Госпожа|Κυρία)"
 NAME = r"\.? \p{Lu}\p{Ll}++(?:[ -]\p{Lu}\p{Ll}++){0,3}"
+# Phone numbers as written in several countries: groups of three or four digits, +49 170 1234567 or 030 12345678,
+# 06 12 34 56 78 with or without a country, an international number in one piece, and a national one in one piece.
+PHONES = "|".join([
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)",
+    r"(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?[1-9]\d{1,4}|\(0[1-9]\d{1,3}\)|0[1-9]\d{1,3}) ?[ ./-] ?\d{5,8}(?!\w)",
+    r"(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?[1-9]|0[1-9])(?:[ .-]\d\d){4}(?!\w)",
+    r"\+\d{1,3}[ .-]?\d{7,12}(?!\w)",
+    r"(?<!\d[.,])(?:[2-9]\d\d[2-9]\d{6}|0[1-9]\d{8,9})(?!\w|[.,]\d)",
+])
 # Kind and pattern, tried in this order at each place of a text. Repetitions are possessive or
 # bounded and begin at a token's start, so the time is linear in the text.
 KINDS = {
@@ -29,8 +38,8 @@ KINDS = {
     "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<![0-9A-Za-z])[0-9a-f]{32,}+(?![0-9A-Za-z])"
               r"|(?i:\b(?:password|passwd|pwd|secret|token|api_?key) ?[=:] ?[\"']?)[A-Za-z0-9_/+.-]{8,}+",
     "ipv4": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w])(?!\.\d)",
-    "card": r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)",
+    "card": r"(?<![\w-])(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\w-])",
+    "phone": rf"(?<![\w+])(?:{PHONES})",
     "male": rf"\b{MALE}{NAME}",
     "female": rf"\b{FEMALE}{NAME}",
 }
