@@ -156,6 +156,29 @@ def test_surrogates_keep_references_and_format(spark, scratch):
     assert [found[i] for i in (2, 3, 4)] == [None, "", "nothing here"]
 
 
+def test_names_are_replaced_wherever_the_text_repeats_them(spark, scratch):
+    # Invented people; two texts share a missing id.
+    texts = [(None, "Mr John Smith came. John Smith said that Mr Smith, Smith's son and John left for Smithfield."),
+             (None, "Smith is a trade, says ann@x.org."),
+             (1, "Schmidts Hund bellt. Herr Schmidt und Frau Schmidt schlafen."),
+             (2, "Госпожа Анна Иванова пришла. Иванова ушла.")]
+    frame = spark.createDataFrame(texts, "doc_id bigint, text string")
+    rows = surrogates.replace_personal_data(frame, f"{scratch}/a", surrogates.SurrogateSettings("key")).collect()
+    english, trade, german, russian = (next(row for row in rows if part in row.text) for part in (
+        "came", "trade", "Hund", "пришла"))
+    given, family = english.text.split()[1:3]
+    family = family.rstrip(".")
+    assert not {given, family} & {"John", "Smith", "came"}
+    assert english.text == (f"Mr {given} {family} came. {given} {family} said that Mr {family}, {family}'s son and {given} "
+                            "left for Smithfield.")
+    assert english.n_replaced == 5 and trade.text.startswith("Smith is a trade, says ") and trade.n_replaced == 1
+    him, her = german.text.split()[4], german.text.split()[7]
+    assert german.text == f"{him}s Hund bellt. Herr {him} und Frau {her} schlafen."
+    assert len({him, her, "Schmidt"}) == 3
+    her = russian.text.split()[2]
+    assert russian.text.endswith(f"{her} пришла. {her} ушла.") and "Иванова" != her and her.endswith("а")
+
+
 @pytest.mark.parametrize("kind, number", [
     ("phone", "+14155550123"), ("phone", "4155550123"), ("phone", "06 12 34 56 78"), ("phone", "+33 6 12 34 56 78"),
     ("phone", "030 12345678"), ("phone", "(030) 12345678"), ("phone", "+49 170 1234567"), ("phone", "+49 (0)30 12345678"),

@@ -2,9 +2,11 @@
 
 Detected: e-mail addresses, phone numbers, IPv4 addresses, card numbers, secrets
 (access keys, long hexadecimal strings, values of ``password=`` and the like) and
-names behind a form of address. One entity gets one surrogate in the whole corpus,
+names behind a form of address, with all later or earlier mentions of their words
+in the same text. One entity gets one surrogate in the whole corpus,
 however it is written, so references stay together; two entities never share one,
-and no surrogate is a real entity of the corpus. Without the key, surrogates can't
+and no surrogate is a real entity of the corpus. Names get theirs word by word, so
+"Mr John Smith", "Mr Smith" and "Smith" still agree. Without the key, surrogates can't
 be traced back. A surrogate keeps the original's format: separators and letter
 case, the form of address with its gender, and the script of a name. Surrogate
 e-mail addresses and IP addresses lie in reserved ranges that reach nobody.
@@ -46,6 +48,9 @@ KINDS = {
 ENTITY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
 SECRET_LABEL = r"^(?:AKIA|(?i:(?:password|passwd|pwd|secret|token|api_?key) ?[=:] ?[\"']?))"
 ADDRESS_FORM = rf"^(?:{MALE}|{FEMALE})\.? "
+NAMES = ("male", "female")
+NAME_WORD = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}++(?![\p{L}\p{N}])"
+NAME_WORDS = rf"{NAME_WORD}(?:[ -]{NAME_WORD})*+"
 HEX = "0123456789abcdef"
 # The vowels and consonants that names are made of, by script.
 LETTERS = {"latin": ("aeiouaeiouaeioua", "bdfgklmnprstvbdl"), "cyrillic": ("аеиоуаеиоуаеиоуа", "бвгдклмнпрстбвгд"),
@@ -72,16 +77,15 @@ def kind_of(entity: Column) -> Column:
 
 
 def identity_of(kind: Column, entity: Column) -> Column:
-    """What makes two ways of writing the same entity: digits of numbers, addresses in lower case, names alone."""
+    """What makes two ways of writing the same entity: digits of numbers, addresses in lower case."""
     return (F.when(kind.isin("phone", "card"), F.regexp_replace(entity, r"\D", ""))
             .when(kind == "email", F.lower(entity))
-            .when(kind.isin("male", "female"), F.regexp_replace(entity, ADDRESS_FORM, ""))
             .when(kind == "secret", F.regexp_replace(entity, SECRET_LABEL, ""))
             .otherwise(entity))
 
 
 def surrogate_of(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
-    """A keyed pseudo-random identity of the same kind."""
+    """A keyed pseudo-random identity of the same kind; that of a name is one word."""
     noise = F.sha2(F.concat_ws("\x00", F.lit(key), kind, attempt.cast("string"), identity), 512)
     digits = F.translate(noise, "abcdef", "273849")
     length = F.length(identity)
@@ -89,17 +93,14 @@ def surrogate_of(kind: Column, identity: Column, attempt: Column, key: str) -> C
     def number(at: int, bits: int) -> Column:
         return (F.conv(F.substring(noise, at, 4), 16, 10).cast("int") % (1 << bits)).cast("string")
 
-    def name_word(gender: str, script: str, at: Column) -> Column:
-        vowels, consonants = LETTERS[script]
-        letters = [F.translate(F.substring(noise, at * 10 + i + 1, F.lit(1)), HEX, consonants if i % 2 == 0 else vowels)
-                   for i in range(8)]
-        return F.initcap(F.concat(*letters, F.lit(ENDINGS[gender][script])))
-
     def name(gender: str) -> Column:
-        def words(script: str) -> Column:
-            return F.array_join(F.transform(F.split(identity, "[ -]"), lambda _, i: name_word(gender, script, i)), " ")
-        return (F.when(identity.rlike(r"\p{IsCyrillic}"), words("cyrillic"))
-                .when(identity.rlike(r"\p{IsGreek}"), words("greek")).otherwise(words("latin")))
+        def word(script: str) -> Column:
+            vowels, consonants = LETTERS[script]
+            letters = [F.translate(F.substring(noise, i + 1, 1), HEX, consonants if i % 2 == 0 else vowels)
+                       for i in range(8)]
+            return F.initcap(F.concat(*letters, F.lit(ENDINGS[gender][script])))
+        return (F.when(identity.rlike(r"\p{IsCyrillic}"), word("cyrillic"))
+                .when(identity.rlike(r"\p{IsGreek}"), word("greek")).otherwise(word("latin")))
 
     stretched = F.substring(F.repeat(noise, F.ceil(length / 128).cast("int")), F.lit(1), length)
     return (F.when(kind == "email", F.concat(F.translate(F.substring(noise, 1, 8), HEX, "bcdfghklmnprstvz"), F.lit("."),
@@ -127,10 +128,28 @@ def as_written(kind: Column, entity: Column, surrogate: Column) -> Column:
     return (F.when(kind.isin("phone", "card"), digits_placed)
             .when((kind == "email") & (entity == F.upper(entity)), F.upper(surrogate))
             .when(kind == "secret", F.concat(F.regexp_extract(entity, SECRET_LABEL, 0), surrogate))
-            .when(kind.isin("male", "female"), F.concat(F.regexp_extract(entity, ADDRESS_FORM, 0), surrogate))
             .otherwise(surrogate))
 
 
+def name_surrogate(word: Column, *known: Column) -> Column:
+    """The surrogate of a word in the first map that has it, also with an s behind it as in "Schmidts"; or NULL."""
+    stem = F.regexp_replace(word, "s$", "")
+    return F.coalesce(*[names[word] for names in known], *[F.concat(names[stem], F.lit("s")) for names in known])
+
+
+def rename(text: Column, *known: Column) -> Column:
+    """The text with each word that is part of a known name replaced."""
+    return F.array_join(F.flatten(F.zip_with(
+        F.split(text, NAME_WORD, -1), F.regexp_extract_all(text, F.lit(NAME_WORD), F.lit(0)),
+        lambda plain, word: F.array(plain, F.coalesce(name_surrogate(word, *known), word, F.lit(""))))), "")
+
+
+def count_names(text: Column, *known: Column) -> Column:
+    """How many runs of capitalised words hold a part of a known name."""
+    return F.size(F.filter(F.regexp_extract_all(text, F.lit(NAME_WORDS), F.lit(0)), lambda words: F.exists(
+        F.split(words, "[ -]"), lambda word: name_surrogate(word, *known).isNotNull())))
+
+
 def choose_surrogates(known: DataFrame, folder: str, settings: SurrogateSettings) -> DataFrame:
     """A surrogate for each distinct ``kind`` and ``identity`` of ``known``, none of them shared or real.
 
@@ -158,26 +177,49 @@ def replace_personal_data(docs: DataFrame, folder: str, settings: SurrogateSetti
                           text_column: str = "text") -> DataFrame:
     """``doc_id``, ``text`` with every entity replaced, and ``n_replaced``, for each row of ``docs``.
 
+    Once a name stands behind a form of address, its words are replaced everywhere in that text, given names
+    too. Where a man and a woman share a word, it gets his surrogate when it stands alone.
     Texts without entities, empty texts and NULL come back unchanged. Rows may repeat an id.
     Intermediate tables go to the new folder ``folder``; it holds real entities, so protect it as the corpus itself.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     has_entity = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
-    mentions = (docs.select("doc_id", F.explode(F.array_distinct(entities(F.col("text")))).alias("entity"))
+    # Names known in one text say nothing about another with the same id.
+    mentions = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                            F.explode(F.array_distinct(entities(F.col("text")))).alias("entity"))
                 .withColumn("kind", kind_of(F.col("entity")))
+                .withColumn("entity", F.explode(F.when(
+                    F.col("kind").isin(*NAMES), F.split(F.regexp_replace("entity", ADDRESS_FORM, ""), "[ -]"))
+                    .otherwise(F.array("entity"))))
                 .withColumn("identity", identity_of(F.col("kind"), F.col("entity"))))
     mentions.write.parquet(f"{folder}/mentions")
     mentions = spark.read.parquet(f"{folder}/mentions")
     chosen = choose_surrogates(mentions.select("kind", "identity").distinct(), folder, settings)
-    written = as_written(F.col("kind"), F.col("entity"), F.col("surrogate"))
-    by_document = (mentions.distinct().join(chosen, ["kind", "identity"])
-                   .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("entity", written))).alias("new")))
-    between, found = F.split("text", ENTITY, -1), entities(F.col("text"))
-    changed = (docs.filter(has_entity).alias("docs")
-               .join(by_document.alias("found"), F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id")))
-               .select("docs.doc_id", "text", "new", found.alias("found"))
-               .select("doc_id", F.array_join(F.flatten(F.zip_with(
-                   between, "found", lambda plain, entity: F.array(plain, F.coalesce(F.col("new")[entity], F.lit(""))))),
-                   "").alias("text"), F.size("found").alias("n_replaced")))
+    written = F.struct("entity", as_written(F.col("kind"), F.col("entity"), F.col("surrogate")))
+
+    def surrogates_if(condition: Column) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(condition, written)))
+
+    by_document = (mentions.distinct().join(chosen, ["kind", "identity"]).groupBy("doc_id", "text_hash")
+                   .agg(surrogates_if(~F.col("kind").isin(*NAMES)).alias("new"),
+                        *[surrogates_if(F.col("kind") == kind).alias(kind) for kind in NAMES]))
+    men, women = F.col("male"), F.col("female")
+    has_names = F.size(men) + F.size(women) > 0
+
+    def replaced(entity: Column) -> Column:
+        return (F.when(has_names & entity.rlike(rf"^{MALE}{NAME}$"), rename(entity, men, women))
+                .when(has_names & entity.rlike(rf"^{FEMALE}{NAME}$"), rename(entity, women, men))
+                .otherwise(F.coalesce(F.col("new")[entity], F.lit(""))))
+
+    same = (F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id"))
+            & (F.xxhash64("docs.text") == F.col("found.text_hash")))
+    changed = (docs.filter(has_entity).alias("docs").join(by_document.alias("found"), same)
+               .select("docs.doc_id", "new", *NAMES, F.split("text", ENTITY, -1).alias("between"),
+                       entities(F.col("text")).alias("entities"))
+               .select("doc_id", F.array_join(F.flatten(F.zip_with("between", "entities", lambda plain, entity: F.array(
+                   F.when(has_names, rename(plain, men, women)).otherwise(plain), replaced(entity)))), "").alias("text"),
+                   (F.size("entities") + F.when(has_names, F.aggregate(
+                       "between", F.lit(0), lambda n, plain: n + count_names(plain, men, women))).otherwise(0))
+                   .alias("n_replaced")))
     return docs.filter(~has_entity).withColumn("n_replaced", F.lit(0)).unionByName(changed)
