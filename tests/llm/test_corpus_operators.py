@@ -84,6 +84,16 @@ def test_copies_are_found_and_colliding_digests_told_apart(docs, scratch):
     assert exact_dedup.drop_copies(docs, f"{scratch}/drop").columns == docs.columns
 
 
+def test_one_row_stays_of_copies_that_repeat_an_id_or_have_none(spark, scratch):
+    rows = [(1, "a b", 0), (1, "a  b", 0), (2, "a b", 0), (1, "c", 0), (None, "d", 0), (None, "d", 0), (None, "a b", 0),
+            (None, "e", 0), (3, None, 0), (3, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, digest int")
+    kept = exact_dedup.drop_copies(docs, f"{scratch}/e")
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text and r.text.replace("  ", " ")) for r in kept.collect()) == Counter(
+        [(1, "a b"), (1, "c"), (None, "d"), (None, "e"), (3, None)])
+
+
 def test_benchmark_windows_as_by_brute_force(spark):
     random = np.random.default_rng(3)
     texts = [" ".join(random.choice(list("abcd"), n)) for n in random.integers(0, 60, 80)] + [None, "", "É-a b"]

@@ -102,9 +102,31 @@ def find_copies(docs: DataFrame, folder: str, id_column: str = "doc_id", text_co
                         "digest")
 
 
+def keep_once(docs: DataFrame, rows: DataFrame, row_id: Column, digest: Column) -> DataFrame:
+    """One row of ``docs`` for each id and digest that ``rows`` marks as ``kept``, and none for those it does not.
+
+    ``rows`` has ``doc_id``, ``digest``, ``kept`` and ``n``, the number of rows that share the two. Only rows
+    that repeat both are shuffled by them; which one of these stays is open.
+    """
+    def same(name: str) -> Column:
+        return row_id.eqNullSafe(F.col(f"{name}.doc_id")) & (digest == F.col(f"{name}.digest"))
+
+    repeated = rows.filter("kept AND n > 1")
+    single = docs.join(rows.filter("NOT kept OR n > 1").alias("others"), same("others"), "left_anti")
+    if repeated.isEmpty():
+        return single
+    once = (docs.join(repeated.alias("repeated"), same("repeated"), "left_semi")
+            .select(F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row"), row_id.alias("doc_id"),
+                    digest.alias("digest"))
+            .dropDuplicates(["doc_id", "digest"]).select("row.*"))
+    return single.unionByName(once)
+
+
 def drop_copies(docs: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents without later copies, all their columns unchanged; of equal texts the smallest id stays."""
-    copies = find_copies(docs, folder, id_column, text_column).filter("NOT kept").alias("copies")
-    same = (docs[id_column].eqNullSafe(F.col("copies.doc_id"))
-            & (sha256(normalised(docs[text_column])) == F.col("copies.digest")))
-    return docs.join(copies, same, "left_anti")
+    """One document of each group of equal texts, that with the smallest id, all columns unchanged.
+
+    Rows that repeat an id with an equal text are copies too, as are equal texts without an id.
+    """
+    rows = (find_copies(docs, folder, id_column, text_column).groupBy("doc_id", "digest")
+            .agg(F.min("kept").alias("kept"), F.count("*").alias("n")))
+    return keep_once(docs, rows, docs[id_column], sha256(normalised(docs[text_column])))
