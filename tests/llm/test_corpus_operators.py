@@ -215,6 +215,17 @@ def test_near_duplicates_as_by_brute_force(spark, scratch):
     assert [roots.get(int(v), int(v)) for v in values] == label.tolist()
 
 
+def test_near_duplicates_leave_one_row_and_no_other_text_is_lost(spark, scratch):
+    long = " ".join(f"word{i}" for i in range(400))
+    other, third = long.replace("word", "term"), long.replace("word", "noun")
+    rows = [(1, long), (None, long + " end"), (None, other), (None, other), (1, third), (2, third), (2, "short text")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    groups = {r.fingerprint for r in simhash.near_duplicates(docs.limit(2), f"{scratch}/n").collect()}
+    assert max(groups) ^ min(groups) and (max(groups) ^ min(groups)).bit_count() <= 4
+    kept = simhash.drop_near_duplicates(docs, f"{scratch}/d").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, long), (None, other), (1, third), (2, "short text")])
+
+
 def test_operators_take_empty_tables(spark, docs, scratch):
     none = docs.filter("false")
     assert simhash.near_duplicates(none, f"{scratch}/s").count() == 0

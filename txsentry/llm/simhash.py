@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txsentry.llm.components import connected_components
+from txsentry.llm.exact_dedup import keep_once, sha256
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 PART_ROWS = 8192
@@ -169,6 +170,22 @@ def link_fingerprints(distinct: DataFrame, radius: int, blocks: int, part_rows:
             .mapInArrow(compare, "a bigint, b bigint").distinct())
 
 
+def link_rows(rows: DataFrame, folder: str, radius: int, blocks: int = 6) -> DataFrame:
+    """``rows`` of ``doc_id``, ``fingerprint`` and more, with the ``root`` and ``component_id`` of their component.
+
+    ``root`` is a fingerprint that no other component has; ids can be repeated or missing.
+    """
+    spark = rows.sparkSession
+    rows.write.parquet(f"{folder}/fingerprints")
+    found = spark.read.parquet(f"{folder}/fingerprints")
+    firsts = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    links = link_fingerprints(firsts.select("fingerprint"), radius, blocks)
+    roots = connected_components(links, f"{folder}/components").withColumnRenamed("node", "fingerprint")
+    rooted = firsts.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    component = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return found.join(rooted.select("fingerprint", "root").join(component, "root"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 4, radius: int = 4, blocks: int = 6,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id``, ``fingerprint`` (signed 64-bit) and ``component_id`` for every row of ``docs``.
@@ -178,22 +195,26 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 4, radius
     a shingle is one shingle. More ``blocks`` make keys longer and groups smaller, at the cost of more
     rows: 6 suit up to some hundred million distinct fingerprints, 8 a hundred times as many.
     """
-    spark = docs.sparkSession
-    (docs.select(F.col(id_column).alias("doc_id"), fingerprints(F.col(text_column), shingle_words).alias("fingerprint"))
-     .write.parquet(f"{folder}/fingerprints"))
-    found = spark.read.parquet(f"{folder}/fingerprints")
-    firsts = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    links = link_fingerprints(firsts.select("fingerprint"), radius, blocks)
-    roots = connected_components(links, f"{folder}/components").withColumnRenamed("node", "fingerprint")
-    rooted = firsts.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    component = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return (found.join(rooted.select("fingerprint", "root").join(component, "root"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    rows = docs.select(F.col(id_column).alias("doc_id"),
+                       fingerprints(F.col(text_column), shingle_words).alias("fingerprint"))
+    return link_rows(rows, folder, radius, blocks).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 4, radius: int = 4,
                          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest id, all columns unchanged."""
-    found = near_duplicates(docs, folder, shingle_words, radius, id_column=id_column, text_column=text_column)
-    later = found.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").alias("later")
-    return docs.join(later, docs[id_column].eqNullSafe(F.col("later.doc_id")), "left_anti")
+    """One document of each group of near-duplicates, that with the smallest id, all columns unchanged.
+
+    Rows are told apart by id and text, so those that repeat an id or have none are judged by their own text.
+    """
+    def digest(text: Column) -> Column:
+        return sha256(F.coalesce(text, F.lit("")))
+
+    rows = docs.select(F.col(id_column).alias("doc_id"), digest(F.col(text_column)).alias("digest"),
+                       fingerprints(F.col(text_column), shingle_words).alias("fingerprint"))
+    found = (link_rows(rows, folder, radius).groupBy("root", "doc_id", "digest")
+             .agg(F.count("*").alias("n")))
+    # A NULL id counts as the largest.
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")
+    first = found.groupBy("root").agg(F.min(order).alias("first"))
+    marked = found.join(first, "root").select("doc_id", "digest", "n", order.eqNullSafe(F.col("first")).alias("kept"))
+    return keep_once(docs, marked, docs[id_column], digest(docs[text_column]))
