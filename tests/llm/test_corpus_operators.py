@@ -115,6 +115,12 @@ def test_benchmark_windows_as_by_brute_force(spark):
         assert (row.n_words, row.n_hit, {m.item_id for m in row.matches}) == (len(words), len(hit), held)
 
 
+def test_benchmark_items_without_an_id_are_searched_for(spark):
+    docs = spark.createDataFrame([(1, "so one two three it is"), (2, "one two"), (3, None)], "doc_id int, text string")
+    items = spark.createDataFrame([(None, "one two three"), ("x", None)], "item_id string, text string")
+    assert [row.doc_id for row in decontamination.drop_contaminated(docs, items, 3).collect()] == [2, 3]
+
+
 def test_languages_and_quality_of_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")

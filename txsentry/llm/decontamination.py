@@ -121,7 +121,7 @@ def benchmark_blocks(benchmark: DataFrame, window: int, item_column: str, text_c
                      block_words: int = BLOCK_WORDS) -> Iterator[BenchmarkWindows]:
     """The benchmark in blocks of about ``block_words`` words; rows without text hold nothing to find."""
     ids, texts, n_words = [], [], 0
-    rows = benchmark.select(F.col(item_column).cast("string"), text_column).dropna()
+    rows = benchmark.filter(F.col(text_column).isNotNull()).select(F.col(item_column).cast("string"), text_column)
     for item_id, text in rows.toLocalIterator():
         ids.append(item_id)
         texts.append(text)
@@ -138,6 +138,7 @@ def find_matches(text: Column, benchmark: DataFrame, window: int = 10, item_colu
 
     ``matches`` has, for every benchmark item with a window of ``window`` words in the text, the
     longest stretches of words so covered. An item with fewer words is one window. NULL has no words.
+    Items without an id are searched for too; their matches have a NULL ``item_id``.
     """
 
     def search(block: BenchmarkWindows) -> Column:

@@ -90,7 +90,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document lies in 10-word windows of benchmark items, and of which items."""
     docs = read_table(spark, tables_dir, "documents")
     found = decontamination.find_matches(F.col("text"), read_table(spark, tables_dir, "benchmark"), window=10)
-    items = F.array_sort(F.array_distinct(F.col("matches")["item_id"]))
+    items = F.array_sort(F.array_distinct(F.array_compact(F.col("matches")["item_id"])))
     n_hit = decontamination.words_covered(F.col("matches"))
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
