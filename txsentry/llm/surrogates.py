@@ -40,8 +40,8 @@ KINDS = {
     "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<![0-9A-Za-z])[0-9a-f]{32,}+(?![0-9A-Za-z])"
               r"|(?i:\b(?:password|passwd|pwd|secret|token|api_?key) ?[=:] ?[\"']?)[A-Za-z0-9_/+.-]{8,}+",
     "ipv4": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w])(?!\.\d)",
-    "card": r"(?<![\w-])(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\w-])",
-    "phone": rf"(?<![\w+])(?:{PHONES})",
+    "card": r"(?=\d)(?<![\w-])(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\w-])",
+    "phone": rf"(?=[+(\d])(?<![\w+])(?:{PHONES})",
     "male": rf"\b{MALE}{NAME}",
     "female": rf"\b{FEMALE}{NAME}",
 }
