@@ -41,3 +41,22 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenated integer ranges ``starts[i] .. starts[i] + lengths[i]``."""
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+
+
+def byte_words(texts: pa.Array, inside: np.ndarray, fold: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray]:
+    """All words of a large_string column as one binary column, and the number of words before each row and in all.
+
+    ``inside`` says for each of the 256 byte values whether it belongs to words; ``fold`` replaces byte values.
+    """
+    raw, offsets = utf8_bytes(texts)
+    held = inside[raw]
+    first, last = held.copy(), held.copy()
+    first[1:] &= ~held[:-1]
+    last[:-1] &= ~held[1:]
+    begins = offsets[:-1][np.diff(offsets) > 0]  # words end with their row
+    first[begins] = held[begins]
+    last[begins[1:] - 1] = held[begins[1:] - 1]
+    starts = np.flatnonzero(first)
+    ends = np.cumsum(np.flatnonzero(last) - starts + 1)
+    data = raw[held]
+    return binary_column(data if fold is None else fold[data], ends), np.searchsorted(starts, offsets)

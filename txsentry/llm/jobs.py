@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txsentry.llm import (
-    capture_index, decontamination, exact_dedup, language, packing, quality, simhash, surrogates, token_files, warc,
+    balanced_shards, capture_index, decontamination, exact_dedup, language, packing, quality, simhash, surrogates,
+    term_divergence, token_files, warc,
 )
 from txsentry.llm import token_counts as counting
 from txsentry.sources.tables import read_table
 from txsentry.workspace import application_folder
 
 TOKEN_LIMIT = 4096
+SHARDS = 24
 
 
 def tokenizer_file(name: str) -> str:
@@ -130,3 +132,17 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = capture_index.merge_index(warc.read_archives(spark, folder))
     return index.select(F.col("capture_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                         "refers_to", "url_key", "captured_at", "part", "nth")
+
+
+def even_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes, copies of a text together."""
+    placed = balanced_shards.shard_documents(read_table(spark, tables_dir, "documents"),
+                                             new_folder(spark, "shards", tables_dir), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the words of each source lie from those of the others in its language, and which words set it apart."""
+    return term_divergence.source_divergence(read_table(spark, tables_dir, "documents"),
+                                             new_folder(spark, "source_divergence", tables_dir))
