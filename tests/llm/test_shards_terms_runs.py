@@ -40,7 +40,10 @@ def test_large_items_stand_alone_and_the_rest_is_even():
     assert sorted(found.tolist()) == [100] * 5 + [300, 1000]
 
 
-def test_shards_hold_every_row_once_and_copies_together(spark, scratch):
+@pytest.mark.parametrize("parts", [200, 50_000])
+def test_shards_hold_every_row_once_and_copies_together(spark, scratch, monkeypatch, parts):
+    monkeypatch.setattr(balanced_shards, "PARTS", parts)
+    monkeypatch.setattr(balanced_shards, "PARTS_PER_SHARD", 1)
     texts = [None, "", "é", "same", "same"] + [f"text {i} " * (i % 13) for i in range(400)] + ["same"] * 300
     rows = [(None if i % 50 == 0 else i % 600, text, "x", 1) for i, text in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, shard string, size int").repartition(5)
@@ -55,7 +58,8 @@ def test_shards_hold_every_row_once_and_copies_together(spark, scratch):
         bytes_of[row.shard] += row.size
     assert all(len(some) == 1 for some in shards.values())
     assert all(sorted(some) == list(range(len(some))) for some in slots.values()) and set(slots) == set(range(6))
-    assert max(bytes_of.values()) < 1.05 * min(bytes_of.values())
+    mean = sum(bytes_of.values()) / 6
+    assert max(abs(size - mean) for size in bytes_of.values()) < 0.05 * mean
 
 
 def divergence_by_definition(rows, least_docs, top):

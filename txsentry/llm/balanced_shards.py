@@ -142,23 +142,22 @@ def shard_documents(docs: DataFrame, folder: str, shards: int, id_column: str =
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     # Two texts with one hash only share a shard as well.
     groups = rows.groupBy("text_hash").agg(F.sum("size").alias("size"))
-    large = F.when(F.col("size") > total // parts, F.col("text_hash"))
-    items = (groups.groupBy(large.alias("group"), F.when(large.isNull(), F.pmod("text_hash", F.lit(parts))).alias("part"))
-             .agg(F.sum("size").alias("size")).toPandas())
-    items = items.sort_values(["size", "group", "part"], ignore_index=True)
+    large = F.col("size") > total // parts
+    key = F.when(large, F.col("text_hash")).otherwise(F.pmod("text_hash", F.lit(parts)))
+    items = (groups.groupBy(large.alias("large"), key.alias("key")).agg(F.sum("size").alias("size")).toPandas()
+             .sort_values(["size", "large", "key"], ignore_index=True))
     items["shard"] = even_shards(items["size"].to_numpy(np.int64), shards)
 
-    def lookup(key: str) -> DataFrame:
+    def lookup(large: bool, key: str) -> DataFrame:
         """At most ``parts`` rows, so small enough to send to every executor."""
-        some = items[items[key].notna()]
-        frame = pd.DataFrame({key: some[key].astype("int64"), f"{key}_shard": some["shard"]})
-        return F.broadcast(spark.createDataFrame(frame, f"{key} bigint, {key}_shard bigint"))
+        some = items[items["large"] == large]
+        frame = pd.DataFrame({key: some["key"].astype("int64"), f"shard_by_{key}": some["shard"].astype("int64")})
+        return F.broadcast(spark.createDataFrame(frame, f"{key} bigint, shard_by_{key} bigint"))
 
     placed = (rows.withColumn("part", F.pmod("text_hash", F.lit(parts)))
-              .join(lookup("group").withColumnRenamed("group", "text_hash"), "text_hash", "left")
-              .join(lookup("part"), "part", "left")
+              .join(lookup(True, "text_hash"), "text_hash", "left").join(lookup(False, "part"), "part", "left")
               .select("doc_id", "size", "text_crc32", "task",
-                      F.coalesce("group_shard", "part_shard").cast("int").alias("shard")))
+                      F.coalesce("shard_by_text_hash", "shard_by_part").cast("int").alias("shard")))
     return with_slots(placed)
 
 
