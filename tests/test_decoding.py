@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from txsentry.functions.jsontext import decode_json
 from txsentry.operators.quality import decode_quality_report
-from txsentry.schema import TOPIC_RECORD
+from txsentry.schema import TOPIC_RECORD, TRANSACTION_FIELDS
 from txsentry.sources.alert_log import decode_alert_entries
 from txsentry.sources.profiles import parse_stored_profiles
 from txsentry.sources.topic import decode_messages, decode_valid, dedup_landed
@@ -143,3 +144,16 @@ def test_stored_profiles(spark):
     assert parsed["U1"].us == 1765571873147165
     assert parsed["U4"].us == 1765497600000000
     assert parsed["U5"].us == 1765571873000000
+
+
+def test_numbers_without_json_form_beside_nested_values(spark):
+    # Made-up messages: bare NaN with a nested object, a closing brace inside a text, an ignored key given twice.
+    kept = ['{"user_id": "U", "meta": {"a": 1}, "amount": NaN}', '{"user_id": "U", "memo": "} x", "amount": NaN}',
+            '{"user_id": "U", "memo": {}, "memo": {"b": 2}, "amount": NaN}']
+    cut = ['{"user_id": "U", "amount": NaN} {"a": 1}', '{"user_id": "U"}, {"a": 1}', '{"user_id": "U"}] [{"a": 1}',
+           '{"user_id": "U"} x {}']
+    frame = spark.createDataFrame([(i, text) for i, text in enumerate(kept + cut)], "i int, text string")
+    found = {r.i: r for r in decode_json(frame, F.col("text"), TRANSACTION_FIELDS, keep=("i",)).collect()}
+    for i in range(len(kept)):
+        assert found[i].user_id == "U" and found[i].amount != found[i].amount and not found[i]._is_malformed
+    assert all(found[i].user_id is None and found[i]._is_malformed for i in range(len(kept), len(kept + cut)))

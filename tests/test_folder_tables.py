@@ -12,7 +12,8 @@ from txsentry.operators.profiles import build_profiles
 from txsentry.operators.scoring import PythonModelScorer
 from txsentry.plans import streams
 from txsentry.sources.profiles import parse_category_list
-from txsentry.sources.sinks import export_csv, publish_to_folder, read_csv_export, to_messages
+from txsentry.sources.sinks import export_csv, read_csv_export, to_messages
+from txsentry.sources.topic_folder import TopicFolder
 from txsentry.sources.topic import decode_messages, read_topic_stream
 from txsentry.streaming.topic_screen import TopicScreen
 
@@ -33,9 +34,10 @@ def test_streams_read_folders_as_files(spark, part_files, job):
 def test_published_messages_stream_back_without_alerts(spark, scratch):
     quiet = dict(amount=10.0, transaction_type="PAYMENT", merchant_category="home", device_fingerprint="iPad_Air",
                  ip_address="10.0.0.1", timestamp=dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc))
-    folder = publish_to_folder(to_messages(records_frame(spark, [record(i, **quiet) for i in range(5)])), scratch)
+    topic = TopicFolder(spark, f"{scratch}/topic")
+    topic.publish(to_messages(records_frame(spark, [record(i, **quiet) for i in range(5)])))
     screen = TopicScreen(spark, f"{scratch}/run")
-    screen.start(read_topic_stream(spark, folder), available_now=True).awaitTermination()
+    screen.start(topic.stream(), available_now=True).awaitTermination()
     assert screen.history().count() == 5
     assert screen.alerts().count() == 0
 

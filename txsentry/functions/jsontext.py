@@ -35,6 +35,7 @@ from txsentry.functions.timeutil import utc_timestamp_sql
 CORRUPT = "_corrupt_record"
 PARSED = "_parsed"
 RAW = "_raw"
+AFTER = "_after_the_object"
 IS_EMPTY = "_is_empty"
 IS_MALFORMED = "_is_malformed"
 
@@ -112,14 +113,16 @@ def decode_json(df: DataFrame, raw: Column, schema: T.StructType, keep: Sequence
         checks.append(F.expr(bad).alias(f"_bad_{f.name}"))
         if typed is not None:
             checks.append(F.expr(typed).alias(f"_typed_{f.name}"))
-    as_element = f"try_parse_json(concat('[', {RAW}, ']'))"
+    # Parsed as leniently as the object itself, with a value behind it that only whole texts leave in its place.
+    as_element = F.from_json(F.concat(F.lit("["), F.col(RAW), F.lit(f',"{AFTER}"]')), T.ArrayType(T.StringType()), options)
+    more = F.expr(f"{RAW} RLIKE r'\\}}\\s*\\S'")
     checked = parsed.select(
         *keep, RAW, PARSED, *checks,
         # The parser stops at the object's end. Where anything follows a closing brace, the text has to parse
-        # as the only element of an array too.
-        F.expr(f"startswith(ltrim({RAW}), '{{') AND {RAW} RLIKE r'\\}}\\s*$' AND NOT ({RAW} RLIKE r'\\}}\\s*\\S' AND "
-               f"({as_element} IS NULL OR try_variant_get({as_element}, '$[1]', 'variant') IS NOT NULL))")
-        .alias("_is_object"),
+        # as one element of an array too.
+        (F.expr(f"startswith(ltrim({RAW}), '{{') AND {RAW} RLIKE r'\\}}\\s*$'")
+         & F.when(more, F.coalesce(F.get(as_element, 1) == AFTER, F.lit(False)))
+         .otherwise(True)).alias("_is_object"),
         F.expr(f"{RAW} IS NULL OR length({RAW}) = 0").alias(IS_EMPTY),
         F.spark_partition_id().alias("_decode_task"))
 

@@ -17,24 +17,39 @@ AMOUNT_SCALE = 12
 MAX_DEVIATION = 3.0
 
 
-def _as_of_column(as_of: dt.datetime) -> Column:
+def is_recent_refund(cutoff: Column) -> Column:
+    """Whether a transaction up to ``cutoff`` is a cash-out of the 30 days that end there."""
+    window_start_micros = F.unix_micros(cutoff) - F.lit(REFUND_WINDOW_DAYS * MICROS_PER_DAY)
+    return (F.col("transaction_type") == "CASH_OUT") & (F.unix_micros("timestamp") > window_start_micros)
+
+
+def as_of_column(as_of: dt.datetime) -> Column:
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
     micros = int((as_of - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
     return F.timestamp_micros(F.lit(micros))
 
 
+PROFILED_VALUES = ("country", "device_fingerprint", "merchant_category")
+
+
 def usual_values(tx: DataFrame) -> DataFrame:
+    """:func:`most_frequent` of the values in ``tx``.
+
+    Values are counted by hash aggregation, so a user with a large share of all rows is combined map-side,
+    before any ranking.
+    """
+    values = F.array(*[F.struct(F.lit(name).alias("field"), F.col(name).alias("value")) for name in PROFILED_VALUES])
+    return most_frequent(tx.select("user_id", F.inline(values)).filter(F.col("value").isNotNull())
+                         .groupBy("user_id", "field", "value").agg(F.count(F.lit(1)).alias("n")))
+
+
+def most_frequent(counts: DataFrame) -> DataFrame:
     """``user_id`` and ``usual``: the user's three most frequent countries, devices and categories.
 
-    ``usual`` is an array of (field, rank, value) in order; ties go to the
-    smallest value. Values are counted by hash aggregation, so a user with a
-    large share of all rows is combined map-side, before any ranking.
+    ``counts`` has user_id, field, value and n. ``usual`` is an array of (field, rank, value) in order; ties go
+    to the smallest value.
     """
-    fields = ("country", "device_fingerprint", "merchant_category")
-    values = F.array(*[F.struct(F.lit(name).alias("field"), F.col(name).alias("value")) for name in fields])
-    counts = (tx.select("user_id", F.inline(values)).filter(F.col("value").isNotNull())
-              .groupBy("user_id", "field", "value").agg(F.count(F.lit(1)).alias("n")))
     order = Window.partitionBy("user_id", "field").orderBy(F.col("n").desc(), F.col("value").asc())
     # Dealt by user, so that ranking and gathering share one exchange.
     return (counts.repartition("user_id").withColumn("rank", F.row_number().over(order))
@@ -60,14 +75,13 @@ def build_profiles(records: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Da
     (:func:`usual_values`) both come out hash-partitioned by user, so their
     join needs no further exchange.
     """
-    cutoff = _as_of_column(as_of)
-    window_start_micros = F.unix_micros(cutoff) - F.lit(REFUND_WINDOW_DAYS * MICROS_PER_DAY)
+    cutoff = as_of_column(as_of)
     tx = records.filter(F.col("timestamp") <= cutoff)
     amount = F.when(~F.isnan("amount"), F.col("amount"))
     # The mean of money amounts is taken exactly in decimal, so rounding to
     # cents does not depend on the order of a floating-point sum.
     exact_amount = amount.try_cast(f"decimal(38,{AMOUNT_SCALE})")
-    refund = (F.col("transaction_type") == "CASH_OUT") & (F.unix_micros("timestamp") > window_start_micros)
+    refund = is_recent_refund(cutoff)
     base = tx.groupBy("user_id").agg(
         # Amounts beyond the decimal's range, or a sum beyond it, leave the plain mean.
         F.coalesce(F.when(F.count(amount) == F.count(exact_amount), F.round(F.try_avg(exact_amount), 2).cast("double")),
@@ -77,7 +91,12 @@ def build_profiles(records: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Da
         F.min("timestamp").alias("_first"),
         F.count_if(refund).alias("_refunds"))
 
-    return base.join(usual_values(tx), "user_id", "left").select(
+    return assemble_profiles(base, usual_values(tx), cutoff)
+
+
+def assemble_profiles(figures: DataFrame, usual: DataFrame, cutoff: Column) -> DataFrame:
+    """Profiles as of ``cutoff`` from each user's figures and :func:`most_frequent` values."""
+    return figures.join(usual, "user_id", "left").select(
         "user_id", "avg_amount", "std_amount",
         F.get(_usual("country"), F.lit(0)).alias("usual_country"),
         F.get(_usual("device_fingerprint"), F.lit(0)).alias("usual_device"),

@@ -16,15 +16,15 @@ from txsentry.operators.alerts import feed_records as feed_projection
 from txsentry.plans import alert_store
 from txsentry.plans.records import screened_records
 from txsentry.plans.topic import messages_for_parsing
-from txsentry.schema import ALERT_COLUMNS, TOPIC_KEY
-from txsentry.plans.streams import run_topic_screen
-from txsentry.sources.alert_log import alert_payload, decode_alert_entries
-from txsentry.sources.sinks import VersionedOutputs, VersionedTable, export_csv, publish_to_folder, to_messages
+from txsentry.schema import ALERT, ALERT_COLUMNS, TOPIC_KEY
+from txsentry.plans.streams import run_records_screen, run_topic_screen
+from txsentry.sources.alert_log import AlertLog, decode_alert_entries
+from txsentry.sources.sinks import VersionedOutputs, export_csv, to_messages
 from txsentry.sources.tables import read_alert_log, read_fraud_types, read_records
 from txsentry.sources.topic import dedup_landed
-from txsentry.streaming.topic_screen import ALERT_FIELDS as STREAM_ALERT_FIELDS
+from txsentry.sources.topic_folder import TopicFolder
 from txsentry.streaming.topic_screen import screen_topic
-from txsentry.workspace import job_folder
+from txsentry.workspace import application_folder, job_folder
 
 
 def write_records_batch(spark: SparkSession, tables_dir: str, root: str | None = None) -> VersionedOutputs:
@@ -52,10 +52,10 @@ def screen_records_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_records_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recorded transactions as keyed JSON messages, written as a replayable topic folder."""
-    messages = to_messages(read_records(spark, tables_dir))
-    path = publish_to_folder(messages, job_folder(spark, "published", tables_dir))
-    return spark.read.parquet(path).select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    """Recorded transactions as keyed JSON messages, published onto a topic folder that a stream can read."""
+    topic = TopicFolder(spark, job_folder(spark, "published", tables_dir))
+    published = topic.publish(to_messages(read_records(spark, tables_dir)))
+    return topic.read([published]).select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
 def screen_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,20 +97,17 @@ def daily_fraud_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(shape.schema).parquet(table).select(*shape.columns)
 
 
-def push_alerts(spark: SparkSession, tables_dir: str) -> VersionedTable:
-    """Write a new version of the alert log: the stored log and every alert of both screens.
-
-    The stored log is the base of each version, so a repeated push repeats no alert.
-    """
-    log = read_alert_log(spark, tables_dir)
-    raised = (run_topic_screen(spark, tables_dir).alerts().select(*STREAM_ALERT_FIELDS)
-              .unionByName(write_records_batch(spark, tables_dir).read("alerts").select(*STREAM_ALERT_FIELDS)))
-    newest = log.agg(F.coalesce(F.max("entry_id"), F.lit(0))).first()[0]
-    pushed = raised.select((F.monotonically_increasing_id() + newest + 1).alias("entry_id"),
-                           F.lit(dt.datetime.now(dt.timezone.utc)).alias("pushed_at"), alert_payload().alias("payload"))
-    table = VersionedTable(spark, job_folder(spark, "alert_log", tables_dir))
-    table.write(log.select("entry_id", "pushed_at", "payload").unionByName(pushed))
-    return table
+def push_alerts(spark: SparkSession, tables_dir: str) -> AlertLog:
+    """Push the alerts that both screens have raised since the last push onto the alert log."""
+    log = AlertLog(spark, application_folder(spark, "alert_log", tables_dir), read_alert_log(spark, tables_dir))
+    screens = {"topic": run_topic_screen(spark, tables_dir), "records": run_records_screen(spark, tables_dir)}
+    empty = spark.createDataFrame([], ALERT)
+    done = log.pushed()
+    for source, screen in screens.items():
+        last, before = screen.last_committed(), done.get(source, -1)
+        if last is not None and last > before:
+            log.push(screen.committed_rows("alerts", empty, after=before, upto=last), source, before, last)
+    return log
 
 
 def push_alerts_to_log(spark: SparkSession, tables_dir: str) -> DataFrame:

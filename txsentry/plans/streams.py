@@ -14,23 +14,34 @@ from pyspark.sql import functions as F
 
 from txsentry.operators.alerts import DIRECT_ALERT_COLUMNS, direct_path_alerts
 from txsentry.plans.profiles import parse_stored_profiles
-from txsentry.sources.tables import read_records, read_records_stream
-from txsentry.sources.topic import read_landed_table_stream
+from txsentry.sources.sinks import HadoopFs, to_messages
+from txsentry.sources.tables import TX_MESSAGES, read_records, read_records_stream, table_path
+from txsentry.sources.topic import FILES_PER_TRIGGER, read_landed_table_stream
+from txsentry.sources.topic_folder import TopicFolder
 from txsentry.streaming.batch_tables import run_lock
 from txsentry.streaming.profile_check import ProfileCheck
 from txsentry.streaming.records_screen import RecordsScreen, empty_feed
 from txsentry.streaming.topic_screen import ALERT_FIELDS, FEED_FIELDS, TopicScreen
+from txsentry.streaming.user_profiles import UserProfiles
 from txsentry.workspace import application_folder
 
 
-def run_topic_screen(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> TopicScreen:
+def landed_topic(spark: SparkSession, tables_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """The landed topic as a stream. Only a table that is a single file is dealt out to all cores before parsing."""
+    single = HadoopFs(spark, table_path(tables_dir, TX_MESSAGES)).is_file()
+    return read_landed_table_stream(spark, tables_dir, files_per_trigger,
+                                    int(spark.conf.get("spark.sql.shuffle.partitions")) if single else None)
+
+
+def run_topic_screen(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                     files_per_trigger: int = FILES_PER_TRIGGER) -> TopicScreen:
     """Bring the screening run of ``tables_dir`` up to date with the landed topic.
 
     Without ``run_dir`` the run is this application's run for the folder.
     """
     screen = TopicScreen(spark, run_dir or application_folder(spark, "topic_screen", tables_dir))
     with run_lock(f"{screen.run_dir}#query"):
-        query = screen.start(read_landed_table_stream(spark, tables_dir), available_now=True)
+        query = screen.start(landed_topic(spark, tables_dir, files_per_trigger), available_now=True)
         query.awaitTermination()
     return screen
 
@@ -84,10 +95,42 @@ def stream_profile_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     check = ProfileCheck(spark, application_folder(spark, "profile_check", tables_dir),
                          parse_stored_profiles(spark, tables_dir))
     with run_lock(f"{check.run_dir}#query"):
-        check.start(read_landed_table_stream(spark, tables_dir)).awaitTermination()
+        check.start(landed_topic(spark, tables_dir)).awaitTermination()
     return check.checks().drop("topic")
 
 
+def stream_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's profile, kept current as transactions arrive on the topic."""
+    run = UserProfiles(spark, application_folder(spark, "user_profiles", tables_dir))
+    with run_lock(f"{run.run_dir}#query"):
+        run.start(landed_topic(spark, tables_dir)).awaitTermination()
+    return run.profiles()
+
+
+def replay_records(spark: SparkSession, tables_dir: str, root: str, period: str = "week") -> TopicScreen:
+    """Publish the recorded transactions period by period of their receipt, and screen each instalment as a stream.
+
+    The topic and the screening run live under ``root``. A period published before is not published again.
+    """
+    topic, screen = TopicFolder(spark, f"{root}/topic"), TopicScreen(spark, f"{root}/screen")
+    records = read_records(spark, tables_dir)
+    # In UTC, whatever the session's zone is.
+    start = F.date_trunc(period, F.to_utc_timestamp("received_at", F.current_timezone()))
+    begins = [row[0] for row in records.select(F.date_format(start, "yyyy-MM-dd'T'HH").alias("start")).distinct().sort("start").collect()]
+    with run_lock(f"{screen.run_dir}#query"):
+        for begin in begins:
+            instalment = records.filter(F.date_format(start, "yyyy-MM-dd'T'HH") == begin)
+            topic.publish(to_messages(instalment), name=f"{period}-{begin}")
+            screen.start(topic.stream(), available_now=True).awaitTermination()
+    return screen
+
+
+def replay_records_through_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every recorded transaction after a replay through the topic, week by week, as the streaming screen saw it."""
+    screen = replay_records(spark, tables_dir, application_folder(spark, "replay", tables_dir))
+    return screen.history().select("kafka_partition", "kafka_offset", *[name for name in FEED_FIELDS if name != "latency_ms"])
+
+
 def run_records_screen(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> RecordsScreen:
     """Bring the direct-path screening run of ``tables_dir`` up to date with the recorded transactions."""
     screen = RecordsScreen(spark, run_dir or application_folder(spark, "records_screen", tables_dir))

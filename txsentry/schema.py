@@ -46,6 +46,10 @@ ALERT_PAYLOAD_FIELDS = T.StructType([
     T.StructField("latency_ms", T.DoubleType()),
 ])
 
+# Alerts as the screens raise them.
+ALERT = T.StructType([T.StructField(f.name, T.TimestampType()) if f.name == "timestamp" else f
+                      for f in ALERT_PAYLOAD_FIELDS.fields])
+
 PROFILE = T.StructType([
     T.StructField("user_id", T.StringType()),
     T.StructField("avg_amount", T.DoubleType()),

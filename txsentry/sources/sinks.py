@@ -21,6 +21,7 @@ class HadoopFs:
     def __init__(self, spark: SparkSession, path: str) -> None:
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
+        self._gateway = spark.sparkContext._gateway
         self._path = jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -30,6 +31,9 @@ class HadoopFs:
     def exists(self, child: str | None = None) -> bool:
         return bool(self._fs.exists(self.path(child)))
 
+    def is_file(self) -> bool:
+        return self.exists() and bool(self._fs.getFileStatus(self._path).isFile())
+
     def children(self) -> list[str]:
         if not self._fs.exists(self._path):
             return []
@@ -48,6 +52,25 @@ class HadoopFs:
         """Delete a folder this process created in this run."""
         self._fs.delete(self.path(child), True)
 
+    def replace(self, source: str, target: str) -> None:
+        """Rename a file, replacing the target if there is one."""
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            self._fs.getUri(), self._fs.getConf())
+        overwrite = self._jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        options = self._gateway.new_array(self._jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        options[0] = overwrite
+        context.rename(self.path(source), self.path(target), options)
+
+    def make_folder(self, child: str) -> None:
+        self._fs.mkdirs(self.path(child))
+
+    def read_text(self, child: str) -> str:
+        stream = self._fs.open(self.path(child))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
     def write_text(self, child: str, text: str) -> None:
         stream = self._fs.create(self.path(child), True)
         try:
@@ -173,15 +196,6 @@ def to_messages(transactions: DataFrame) -> DataFrame:
                                F.encode(value, "UTF-8").alias("value"))
 
 
-def publish_to_folder(messages: DataFrame, folder: str, topic: str = "transactions") -> str:
-    """Write messages to a new folder in the landed topic's record shape, ready to be streamed from there."""
-    path = f"{folder.rstrip('/')}/publish-{uuid.uuid4().hex[:12]}"
-    landed = {"msg_key": F.col("key"), "msg_value": F.col("value"), "topic": F.lit(topic), "kafka_partition": F.lit(0),
-              "kafka_offset": F.monotonically_increasing_id(), "broker_ts": F.current_timestamp(), "ts_type": F.lit(0)}
-    messages.select(*[landed[f.name].cast(f.dataType).alias(f.name) for f in TOPIC_RECORD.fields]).write.parquet(path)
-    return path
-
-
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = "transactions") -> None:
     """Publish to Kafka with the producer's settings (acks 1, snappy); needs the Kafka connector."""
     (messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)

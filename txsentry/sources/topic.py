@@ -17,6 +17,7 @@ from txsentry.schema import TOPIC_RECORD, TRANSACTION_FIELDS
 from txsentry.sources.tables import TX_MESSAGES, table_path
 
 DEFAULT_KEEP = ("kafka_partition", "kafka_offset", "broker_ts")
+FILES_PER_TRIGGER = 1_000
 
 
 def dedup_landed(messages: DataFrame) -> DataFrame:
@@ -72,17 +73,15 @@ def read_topic_stream(spark: SparkSession, landed_dir: str, files_per_trigger: i
     return reader.parquet(landed_dir)
 
 
-def read_landed_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the landed topic table of a tables folder.
+def read_landed_table_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int = FILES_PER_TRIGGER,
+                             deal_to: int | None = None) -> DataFrame:
+    """Stream the landed topic table of a tables folder: one file, or a folder of part files.
 
-    The table is one file or a folder of part files. A single file is one
-    partition to Spark, so the records are dealt round-robin over ``spark.sql.shuffle.partitions``
-    before decoding: parsing runs on every core, and many landed copies of
-    one record are split evenly rather than decoded by one task. A folder of
-    many landed files (:func:`read_topic_stream`) needs no such step.
+    ``files_per_trigger`` bounds a micro-batch. A table of few large files is parsed by as many tasks;
+    ``deal_to`` deals its records out to so many tasks first, at the cost of a shuffle of the raw messages.
     """
-    landed = read_topic_stream(spark, f"{table_path(tables_dir, TX_MESSAGES)}*")
-    return landed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    landed = read_topic_stream(spark, f"{table_path(tables_dir, TX_MESSAGES)}*", files_per_trigger)
+    return landed if deal_to is None else landed.repartition(deal_to)
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "transactions",

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txsentry.operators.reports import fraud_rate
-from txsentry.schema import TOPIC_KEY, TOPIC_RECORD
 from txsentry.sources.sinks import HadoopFs
+from txsentry.streaming.seen_offsets import merge_ranges, offset_ranges, unseen
 
 
 # One lock per run folder in this driver process: stopping a query does not
@@ -72,24 +72,23 @@ class MicroBatchTables:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(part))
 
-    def unseen(self, batch: DataFrame, table: str, batch_id: int) -> DataFrame:
-        """The topic records of ``batch``, once each, that ``table`` lacks from earlier micro-batches.
+    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The topic records of ``batch``, once each, that no earlier micro-batch had.
 
-        Landed copies of a record are identical rows. Earlier records are looked
-        up only within the batch's offsets, a filter that reaches the file
-        scan, so nothing is kept in memory between batches and a copy that
-        lands late, however late, still counts once. ``batch`` is read twice.
+        Landed copies of a record are identical rows. Earlier records are known by the ranges of their offsets, so
+        a copy that lands late, however late, still counts once, and no earlier record is read.
         """
         rows = batch.distinct()
         previous = self.last_committed(before=batch_id)
-        if previous is None or not self._fs.exists(table):
-            return rows
-        low, high = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
-        fields = [f for f in TOPIC_RECORD.fields if f.name in TOPIC_KEY]
-        earlier = (self.spark.read.schema(T.StructType([*fields, T.StructField("batch_id", T.LongType())]))
-                   .parquet(self.path(table))
-                   .filter((F.col("batch_id") <= previous) & F.col("kafka_offset").between(low, high)))
-        return rows.join(earlier.select(*TOPIC_KEY), list(TOPIC_KEY), "left_anti")
+        return rows if previous is None else unseen(rows, self.read_snapshot("seen", previous))
+
+    def write_seen(self, records: DataFrame, batch_id: int) -> None:
+        """Snapshot of the offsets seen so far: the earlier ones and those of ``records``."""
+        ranges = offset_ranges(records)
+        previous = self.last_committed(before=batch_id)
+        if previous is not None:
+            ranges = ranges.unionByName(self.read_snapshot("seen", previous))
+        self.write_snapshot(merge_ranges(ranges), "seen", batch_id)
 
     def write_snapshot(self, df: DataFrame, kind: str, batch_id: int) -> None:
         """Write snapshot ``batch_id`` of a bounded summary as one file."""
@@ -132,17 +131,15 @@ class MicroBatchTables:
         batches = [b for b in self.committed() if before is None or b < before]
         return batches[-1] if batches else None
 
-    def committed_rows(self, table: str, empty: DataFrame) -> DataFrame:
-        """Every row of ``table`` from committed batches; ``empty`` gives the shape before any."""
-        last = self.last_committed()
-        if last is None:
-            return empty
-        if not self._fs.exists(table):
+    def committed_rows(self, table: str, empty: DataFrame, after: int = -1, upto: int | None = None) -> DataFrame:
+        """The rows of ``table`` from committed batches beyond ``after`` and up to ``upto``; ``empty`` gives the shape."""
+        last = self.last_committed() if upto is None else upto
+        if last is None or not self._fs.exists(table):
             return empty
         # No batch may have had rows, so the files can't tell the schema.
         schema = T.StructType([*empty.schema.fields, T.StructField("batch_id", T.LongType())])
         rows = self.spark.read.schema(schema).parquet(self.path(table))
-        return rows.filter(F.col("batch_id") <= last).drop("batch_id")
+        return rows.filter(F.col("batch_id").between(after + 1, last)).drop("batch_id")
 
     def snapshot(self, kind: str) -> DataFrame | None:
         last = self.last_committed()

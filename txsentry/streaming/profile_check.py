@@ -43,13 +43,10 @@ class ProfileCheck(MicroBatchTables):
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write the checks of micro-batch ``batch_id``; safe to repeat."""
         with run_lock(self.run_dir):
-            batch.persist()
-            try:
-                # Joined here, not in the streaming plan: only batch plans split a user with very many rows.
-                found = check_transactions(self.unseen(batch, "checks", batch_id), self.profiles, self.max_deviation)
-                self.write_partition(found, "checks", batch_id)
-            finally:
-                batch.unpersist()
+            # Joined here, not in the streaming plan: only batch plans split a user with very many rows.
+            found = check_transactions(self.unseen(batch, batch_id), self.profiles, self.max_deviation)
+            self.write_partition(found, "checks", batch_id)
+            self.write_seen(self.read_partition(found.schema, "checks", batch_id), batch_id)
             self.commit(batch_id, dt.datetime.now(dt.timezone.utc))
 
     def checks(self) -> DataFrame:

@@ -12,7 +12,7 @@ that must survive restarts is written per micro-batch by ``foreachBatch``
 
 Spark's checkpoint keeps the source offsets, so a restart resumes where the
 last committed batch ended. Landed copies of one record (same topic, partition
-and offset) count once: each micro-batch looks its records up in the history.
+and offset) count once: each run keeps the ranges of offsets it has seen.
 """
 
 from __future__ import annotations
@@ -114,12 +114,9 @@ class TopicScreen(MicroBatchTables):
 
     def _process_batch(self, batch: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        batch.persist()
-        try:
-            self.write_partition(self.unseen(batch, "history", batch_id), "history", batch_id)
-        finally:
-            batch.unpersist()
+        self.write_partition(self.unseen(batch, batch_id), "history", batch_id)
         feed = self.read_partition(batch.schema, "history", batch_id)
+        self.write_seen(feed, batch_id)
         alerts = topic_alerts(feed)
         self.write_partition(alerts, "alerts", batch_id)
         self.write_partition(alert_window_counts(alerts), "alert_windows", batch_id)
