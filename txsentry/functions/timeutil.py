@@ -16,6 +16,10 @@ def utc_day_number(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("long")
 
 
+def utc_date(ts: Column) -> Column:
+    return F.date_from_unix_date(utc_day_number(ts).cast("int"))
+
+
 def utc_timestamp_sql(value: str) -> str:
     """SQL parsing ISO 8601 text ``value`` as a timestamp; text without a zone is read as UTC.
 

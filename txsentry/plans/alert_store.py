@@ -7,14 +7,16 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txsentry.config import FRAUD_CODES
 from txsentry.operators import reports
 from txsentry.schema import ALERT_COLUMNS
 from txsentry.sources.alert_log import decode_alert_entries as decode_entries
-from txsentry.sources.sinks import export_csv, read_csv_export
-from txsentry.sources.tables import read_alert_log, read_fraud_types
-from txsentry.workspace import job_folder
+from txsentry.sources.parted_table import PartedTable
+from txsentry.sources.sinks import HadoopFs, export_csv, read_csv_export
+from txsentry.sources.tables import ALERT_LOG, read_alert_log, read_fraud_types, table_path
+from txsentry.workspace import job_folder, run_lock
 
 
 def decode_alert_entries(spark: SparkSession, tables_dir: str, last_n: int | None = None) -> DataFrame:
@@ -63,6 +65,31 @@ def alert_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.score_quantiles(decode_alert_entries(spark, tables_dir))
 
 
+def stored_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts per type and score bin over the whole log, of which only files new since the last call are decoded.
+
+    A summary is kept for the files that each call found new. If a file was changed or removed, all are read again.
+    """
+    files = HadoopFs(spark, table_path(tables_dir, ALERT_LOG)).stamps()
+    shape = reports.alert_summary(decode_entries(read_alert_log(spark, tables_dir))).withColumn("part", F.lit(0))
+    table = PartedTable(spark, job_folder(spark, "alert_summaries", tables_dir), shape.schema, "part")
+    with run_lock(table.root):
+        manifest = table.manifest()
+        known = manifest["info"].get("files", {})
+        replaced = [int(name.split("=")[1]) for name in manifest["parts"]]
+        if all(files.get(path) == stamp for path, stamp in known.items()):
+            replaced = []
+        else:
+            known = {}
+        new = [path for path in files if path not in known]
+        if new:
+            version = 0 if manifest["version"] is None else manifest["version"] + 1
+            log = spark.read.schema(read_alert_log(spark, tables_dir).schema).parquet(*new)
+            summary = reports.alert_summary(decode_entries(log)).withColumn("part", F.lit(version))
+            manifest = table.replace(summary, version, info={"files": files}, emptied=replaced)
+    return table.read(manifest).drop("part")
+
+
 def report_rows(spark: SparkSession, tables_dir: str, types: Sequence[str] | None = FRAUD_CODES,
                 minimum: float = reports.DEFAULT_MIN_SCORE, log: DataFrame | None = None) -> DataFrame:
     """The report page's filtered alerts, from ``log`` where one is given, such as the log after a push."""

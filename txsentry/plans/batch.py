@@ -126,17 +126,17 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, types: Sequence[str]
 
     Panels: KPIs of the screened transactions, mean stored-alert score, alerts
     per type, score histogram, alert report, feed report and the CSV export.
-    ``types`` and ``minimum`` filter the alert report and its export. The alert
-    log is decoded once, into a summary by type and score bin; the report takes
-    its newest entries apart. Every panel is bounded (one row, 30 bins, 50 or 30
+    ``types`` and ``minimum`` filter the alert report and its export. Of the alert
+    log, only files new since the last refresh are decoded, into a summary by type
+    and score bin; the report takes its newest entries apart. Every panel is bounded (one row, 30 bins, 50 or 30
     report rows, one row per alert type), so the result stays small whatever the
     input size.
     """
     folder = f"{job_folder(spark, 'dashboard', tables_dir)}/{uuid.uuid4().hex}"
     screened = screened_records(spark, tables_dir)
-    reports.alert_summary(decode_alert_entries(read_alert_log(spark, tables_dir))).write.parquet(f"{folder}/summary")
+    summary = alert_store.stored_summary(spark, tables_dir)
     alert_store.report_rows(spark, tables_dir, types, minimum).write.parquet(f"{folder}/report")
-    summary, report_rows = spark.read.parquet(f"{folder}/summary"), spark.read.parquet(f"{folder}/report")
+    report_rows = spark.read.parquet(f"{folder}/report")
     export_path = export_csv(report_rows.select(*ALERT_COLUMNS), f"{folder}/export")
     export = spark.range(1).select(F.lit(export_path).alias("csv_path"))
     panels = [

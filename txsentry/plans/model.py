@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -16,7 +18,7 @@ from txsentry.operators.scoring import NO_MODEL_SCORER, PythonModelScorer, Spark
 from txsentry.operators.stand_in import StandInForestClassifier
 from txsentry.plans.records import transactions
 from txsentry.sources.sinks import HadoopFs
-from txsentry.sources.tables import spread
+from txsentry.sources.tables import TX_RECORDS, spread, table_path
 from txsentry.workspace import application_folder
 
 
@@ -30,8 +32,13 @@ def fit_and_save(spark: SparkSession, tables_dir: str, model_path: str, seed: in
 
 
 def trained_model(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> PipelineModel:
-    """This application's fraud model for ``tables_dir``: loaded if saved, else fitted and saved first."""
-    folder = application_folder(spark, f"fraud_model_seed{seed}", tables_dir)
+    """This application's fraud model for ``tables_dir``: loaded if saved, else fitted and saved first.
+
+    A model belongs to the files it was fitted on, so a changed table gets a new one.
+    """
+    stamps = HadoopFs(spark, table_path(tables_dir, TX_RECORDS)).stamps()
+    fitted_on = hashlib.sha1(json.dumps(stamps, sort_keys=True).encode("utf-8")).hexdigest()
+    folder = f"{application_folder(spark, f'fraud_model_seed{seed}', tables_dir)}/{fitted_on}"
     files = HadoopFs(spark, folder)
     saved = [name for name in files.children() if name.startswith("saved-")]
     if saved:

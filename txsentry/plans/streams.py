@@ -18,12 +18,11 @@ from txsentry.sources.sinks import HadoopFs, to_messages
 from txsentry.sources.tables import TX_MESSAGES, read_records, read_records_stream, table_path
 from txsentry.sources.topic import FILES_PER_TRIGGER, read_landed_table_stream
 from txsentry.sources.topic_folder import TopicFolder
-from txsentry.streaming.batch_tables import run_lock
 from txsentry.streaming.profile_check import ProfileCheck
 from txsentry.streaming.records_screen import RecordsScreen, empty_feed
-from txsentry.streaming.topic_screen import ALERT_FIELDS, FEED_FIELDS, TopicScreen
+from txsentry.streaming.topic_screen import ALERT_FIELDS, FEED_FIELDS, ROWS_PER_FILE, TopicScreen
 from txsentry.streaming.user_profiles import UserProfiles
-from txsentry.workspace import application_folder
+from txsentry.workspace import application_folder, run_lock
 
 
 def landed_topic(spark: SparkSession, tables_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
@@ -99,6 +98,14 @@ def stream_profile_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check.checks().drop("topic")
 
 
+def compact_feed_history(spark: SparkSession, tables_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Merge the small files of the feed history; records, frauds and files for each UTC day."""
+    merged = run_topic_screen(spark, tables_dir).merge_history(rows_per_file)
+    return (merged.select("day", "is_fraud", F.input_file_name().alias("file")).groupBy("day")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if("is_fraud").alias("frauds"),
+                 F.count_distinct("file").alias("files")))
+
+
 def stream_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user's profile, kept current as transactions arrive on the topic."""
     run = UserProfiles(spark, application_folder(spark, "user_profiles", tables_dir))

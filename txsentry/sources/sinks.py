@@ -45,6 +45,15 @@ class HadoopFs:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(target) if s.isFile()]
 
+    def stamps(self) -> dict[str, str]:
+        """Every data file of a table, which may be a single file, with its size and time of change."""
+        found, files = {}, self._fs.listFiles(self._path, True)
+        while files.hasNext():
+            file = files.next()
+            if not file.getPath().getName().startswith(("_", ".")):
+                found[file.getPath().toString()] = f"{file.getLen()}-{file.getModificationTime()}"
+        return found
+
     def rename(self, source: str, target: str) -> bool:
         return bool(self._fs.rename(self.path(source), self.path(target)))
 
@@ -79,54 +88,6 @@ class HadoopFs:
             stream.close()
 
 
-class VersionedTable:
-    """A Parquet table written as numbered versions.
-
-    Each write goes to a new version folder; Spark's committer marks it
-    complete with ``_SUCCESS`` only after every task has committed. Readers
-    take the newest complete version, so the previous one stays readable
-    until the new one is whole, and a failed write leaves no visible trace.
-    """
-
-    PREFIX = "v="
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._fs = HadoopFs(spark, self.root)
-
-    def _numbers(self, complete_only: bool) -> list[int]:
-        numbers = []
-        for name in self._fs.children():
-            if name.startswith(self.PREFIX) and name[len(self.PREFIX):].isdigit():
-                if complete_only and not self._fs.exists(f"{name}/_SUCCESS"):
-                    continue
-                numbers.append(int(name[len(self.PREFIX):]))
-        return sorted(numbers)
-
-    def latest_version(self) -> int | None:
-        numbers = self._numbers(complete_only=True)
-        return numbers[-1] if numbers else None
-
-    def version_path(self, number: int) -> str:
-        return f"{self.root}/{self.PREFIX}{number:08d}"
-
-    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        numbers = self._numbers(complete_only=False)
-        number = (numbers[-1] + 1) if numbers else 1
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(number))
-        return number
-
-    def read(self, version: int | None = None) -> DataFrame:
-        number = version if version is not None else self.latest_version()
-        if number is None:
-            raise FileNotFoundError(f"no complete version under {self.root}")
-        return self.spark.read.parquet(self.version_path(number))
-
-
 def export_name(at: dt.datetime) -> str:
     """File name of an alert export made at ``at``: alertes_YYYYMMDD_HHMM.csv."""
     return at.strftime("alertes_%Y%m%d_%H%M.csv")

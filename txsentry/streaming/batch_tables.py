@@ -15,7 +15,6 @@ leaves every output unchanged. Readers see committed batches only.
 from __future__ import annotations
 
 import datetime as dt
-import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +25,6 @@ from txsentry.sources.sinks import HadoopFs
 from txsentry.streaming.seen_offsets import merge_ranges, offset_ranges, unseen
 
 
-# One lock per run folder in this driver process: stopping a query does not
-# stop a foreachBatch call already running in Python, and a restarted query may
-# replay that batch at once; the replay waits for the straggler instead of
-# writing the same partitions at the same time.
-_RUN_LOCKS: dict[str, threading.Lock] = {}
-_RUN_LOCKS_GUARD = threading.Lock()
-
-
-def run_lock(run_dir: str) -> threading.Lock:
-    with _RUN_LOCKS_GUARD:
-        return _RUN_LOCKS.setdefault(run_dir, threading.Lock())
-
-
 class MicroBatchTables:
     """Partitions, snapshots and commit markers of one streaming run under ``run_dir``."""
 

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from txsentry.operators.profiles import MAX_DEVIATION, check_transactions
 from txsentry.schema import TOPIC_KEY, TOPIC_RECORD
 from txsentry.sources.topic import decode_messages
-from txsentry.streaming.batch_tables import MicroBatchTables, run_lock
+from txsentry.streaming.batch_tables import MicroBatchTables
+from txsentry.workspace import run_lock
 
 
 class ProfileCheck(MicroBatchTables):

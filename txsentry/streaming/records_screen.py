@@ -23,7 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txsentry.operators.alerts import ALERT_LIST_SIZE, FEED_SIZE, direct_path_alerts, direct_path_feed, latest
 from txsentry.operators.scoring import STAND_IN_FOREST, Scorer
-from txsentry.streaming.batch_tables import MicroBatchTables, run_lock
+from txsentry.streaming.batch_tables import MicroBatchTables
+from txsentry.workspace import run_lock
 
 
 class RecordsScreen(MicroBatchTables):

@@ -25,11 +25,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txsentry.config import DEFAULT_SETTINGS, ML_DETECTED, ScreeningSettings
 from txsentry.functions.rules import clean_amount
+from txsentry.functions.timeutil import utc_date
 from txsentry.operators.scoring import STAND_IN_FOREST, Scorer
 from txsentry.operators.screening import screen
 from txsentry.schema import TOPIC_RECORD
+from txsentry.sources.parted_table import PartedTable
 from txsentry.sources.topic import decode_messages
-from txsentry.streaming.batch_tables import MicroBatchTables, run_lock
+from txsentry.streaming.batch_tables import MicroBatchTables
+from txsentry.workspace import run_lock
 
 NEWEST = ("broker_ts", "kafka_partition", "kafka_offset")
 RECORD_ID = ("topic", "kafka_partition", "kafka_offset", "broker_ts")
@@ -39,6 +42,7 @@ ALERT_FIELDS = ("alert_id", "user_id", "amount", "currency", "fraud_type", "frau
                 "timestamp", "latency_ms")
 FEED_SIZE = 200
 ALERT_LIST_SIZE = 500
+ROWS_PER_FILE = 1_000_000
 
 
 def screen_topic(messages: DataFrame, scorer: Scorer = STAND_IN_FOREST,
@@ -138,8 +142,41 @@ class TopicScreen(MicroBatchTables):
         self.commit(batch_id, now)
 
     def history(self) -> DataFrame:
-        """Every screened record of the committed batches."""
-        return self.committed_rows("history", self._empty_feed().select(*RECORD_ID, *FEED_FIELDS, "is_malformed"))
+        """Every screened record of the committed batches, merged ones and later ones."""
+        merged = self._merged()
+        manifest = merged.manifest()
+        later = self.committed_rows("history", self._empty_history(), after=manifest["info"].get("upto", -1))
+        return merged.read(manifest).drop("day").unionByName(later) if manifest["parts"] else later
+
+    def _empty_history(self) -> DataFrame:
+        return self._empty_feed().select(*RECORD_ID, *FEED_FIELDS, "is_malformed")
+
+    def _merged(self) -> PartedTable:
+        schema = self._empty_history().withColumn("day", utc_date(F.col("broker_ts"))).schema
+        return PartedTable(self.spark, self.path("merged_history"), schema, "day")
+
+    def merge_history(self, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+        """Merge the history files of all finished micro-batches into one to a few for each UTC day of ``broker_ts``.
+
+        Returns the merged history, with its ``day``. Only days with new records are written again. Readers change
+        from the small files to the merged ones all at once, and the stream goes on meanwhile; a merged
+        micro-batch that is replayed writes files that nobody reads. Replaced files stay for readers that
+        began before.
+        """
+        merged = self._merged()
+        with run_lock(merged.root):
+            manifest, last = merged.manifest(), self.last_committed()
+            upto, records = manifest["info"].get("upto", -1), manifest["info"].get("records", {})
+            new = (self.committed_rows("history", self._empty_history(), after=upto, upto=last)
+                   .withColumn("day", utc_date(F.col("broker_ts"))))
+            arrived = {str(row.day): row["count"] for row in new.groupBy("day").count().collect()} if last != upto else {}
+            if arrived:
+                records = records | {day: records.get(day, 0) + n for day, n in arrived.items()}
+                files = F.create_map(*[F.lit(x) for day in arrived for x in (day, 1 + records[day] // rows_per_file)])
+                rows = new.unionByName(merged.read(manifest, list(arrived)))
+                file = F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), files[F.col("day").cast("string")])
+                manifest = merged.replace(rows.repartition("day", file), info={"upto": last, "records": records})
+        return merged.read(manifest)
 
     def alerts(self) -> DataFrame:
         """Every alert of the committed batches."""

@@ -19,7 +19,8 @@ from txsentry.operators.profiles import DEFAULT_AS_OF
 from txsentry.schema import PROFILE, TOPIC_KEY
 from txsentry.sources.parted_table import PartedTable, bucket_of, with_bucket
 from txsentry.sources.topic import decode_messages
-from txsentry.streaming.batch_tables import MicroBatchTables, run_lock
+from txsentry.streaming.batch_tables import MicroBatchTables
+from txsentry.workspace import run_lock
 
 
 class UserProfiles(MicroBatchTables):
