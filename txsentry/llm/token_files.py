@@ -12,6 +12,7 @@ See :mod:`txsentry.llm.huffman` for the coding.
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -133,9 +134,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.StructArray.from_arrays([pa.array(n_tokens, pa.int64()), pa.array(crcs, pa.int64())],
                                              ["n_tokens", "ids_crc32"])
 
-    read = (spark.read.parquet(f"{folder}/documents")
-            .select("part", "doc_id", summary.asNondeterministic()("coded").alias("found"))
-            .select("part", "doc_id", "found.*"))
+    # Written, as the totals of the partitions need it as well and decoding is the costly part.
+    decoded = f"{folder}/read-{uuid.uuid4().hex}"
+    (spark.read.parquet(f"{folder}/documents")
+     .select("part", "doc_id", summary.asNondeterministic()("coded").alias("found"))
+     .select("part", "doc_id", "found.*").write.parquet(decoded))
+    read = spark.read.parquet(decoded)
     # Running sums inside each partition, then the totals of the partitions before it: a row for each partition.
     inside = Window.partitionBy("part").orderBy("doc_id", "n_tokens", "ids_crc32").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
