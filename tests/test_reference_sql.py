@@ -3,7 +3,8 @@
 import pytest
 
 from tests.compare import assert_same_rows, tables_dir
-from txsentry.plans import alert_store, alert_store_sql, batch, batch_sql, profiles, profiles_sql
+from txsentry.plans import alert_store, alert_store_sql, batch, batch_sql, investigation, investigation_sql
+from txsentry.plans import profiles, profiles_sql
 from txsentry.plans import records, records_sql, streams, topic, topic_sql
 
 PAIRS = [
@@ -57,6 +58,11 @@ PAIRS = [
     (profiles.profile_upsert, profiles_sql.UPSERTED_PROFILES),
     (batch.screen_records_batch, batch_sql.DIRECT_PATH_ALERTS),
     (streams.stream_records_screen, batch_sql.DIRECT_PATH_ALERTS),
+    (investigation.impossible_travel, investigation_sql.TOO_FAST_TRAVEL),
+    (investigation.point_in_time_features, investigation_sql.BEHAVIOUR_BEFORE),
+    (investigation.fraud_rings, investigation_sql.RINGS_BY_SHARED_ADDRESS),
+    (investigation.fraud_incidents, investigation_sql.ALERT_INCIDENTS),
+    (investigation.build_transaction_history, investigation_sql.LATEST_TRANSACTIONS_OF_BOTH_PATHS),
 ]
 
 
