@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from txsentry.llm import (
-    capture_index, components, decontamination, exact_dedup, huffman, jobs, language, packing, quality, simhash,
+    capture_index, decontamination, exact_dedup, huffman, jobs, language, packing, quality, simhash,
     surrogates, token_counts, token_files, warc, word_tokens,
 )
+from txsentry.operators import components
 
 LONG = "the cat  sat\n on é mats " * 9000
 TEXTS = [None, "", " ", "a", "A\tb", "A b", "x<|endoftext|> y", "  two   gaps \n\n ", LONG, "ab" * 30_000, "A b"]
