@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+C_LIBRARY = ctypes.CDLL(None)
+
 
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     """Cut a text column into runs of rows of at most ``max_bytes`` of UTF-8, or one longer row; NULL becomes empty.
@@ -21,6 +24,14 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
         stop = max(row + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
         yield texts.slice(row, stop - row)
         row, done = stop, int(ends[stop - 1])
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give memory that is free but held back for reuse to the other processes of the machine."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(C_LIBRARY, "malloc_trim"):  # only some C libraries have it
+        C_LIBRARY.malloc_trim(0)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
