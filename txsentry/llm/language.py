@@ -27,8 +27,6 @@ from txsentry.llm.arrow import text_slices, utf8_bytes
 UNDETERMINED = "und"
 DEPTH = 4  # bytes in a context and the byte after it
 SLICE_BYTES = 1 << 20
-# Byte strings rarer than this in a language count as unseen. So no language has more than a million.
-LEAST_SHARE = 1e-6
 FOLD = np.array([c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256)], np.uint8)
 
 
@@ -163,12 +161,12 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, text_column: str = "text", language_column: str = "lang") -> LanguageModel:
-    """Count the byte contexts of all rows with a language; only byte strings above ``LEAST_SHARE`` reach the driver."""
-    counts = count_grams(docs, text_column, language_column).persist()
-    totals = counts.groupBy("lang").agg((F.sum("n") * LEAST_SHARE).alias("least"))
-    frequent = counts.join(F.broadcast(totals), "lang").filter("n >= least").select("lang", "gram", "n").toPandas()
-    counts.unpersist()
-    return LanguageModel.from_counts(frequent)
+    """Count the byte contexts of all rows with a language.
+
+    All strings of :data:`DEPTH` folded bytes reach the driver: some thousands for an alphabet, a few million
+    for the largest scripts, however large the corpus is.
+    """
+    return LanguageModel.from_counts(count_grams(docs, text_column, language_column).toPandas())
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
