@@ -62,6 +62,7 @@ PAIRS = [
     (investigation.point_in_time_features, investigation_sql.BEHAVIOUR_BEFORE),
     (investigation.fraud_rings, investigation_sql.RINGS_BY_SHARED_ADDRESS),
     (investigation.fraud_incidents, investigation_sql.ALERT_INCIDENTS),
+    (investigation.feature_drift, investigation_sql.DRIFT_BY_DAY),
     (investigation.build_transaction_history, investigation_sql.LATEST_TRANSACTIONS_OF_BOTH_PATHS),
 ]
 

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txsentry.functions.jsontext import IS_EMPTY, IS_MALFORMED
-from txsentry.operators import behaviour, rings
+from txsentry.functions.timeutil import utc_date
+from txsentry.operators import behaviour, drift, rings
 from txsentry.plans.batch import screen_records_batch
 from txsentry.plans.records import screened_records
 from txsentry.plans.streams import stream_screen_topic
 from txsentry.schema import TOPIC_RECORD, TRANSACTION_FIELDS
 from txsentry.sources.sinks import VersionedOutputs
 from txsentry.sources.tables import read_messages, read_records, spread
-from txsentry.sources.topic import decode_with_flags
+from txsentry.sources.topic import DEFAULT_KEEP, decode_messages, decode_with_flags, dedup_landed
 from txsentry.workspace import job_folder
 
 
@@ -43,6 +44,12 @@ def fraud_rings(spark: SparkSession, tables_dir: str, max_users: int = 10) -> Da
     return rings.fraud_rings(screened_records(spark, tables_dir), folder, max_users)
 
 
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each day's topic records have moved from the recorded transactions that the fraud model learns from."""
+    arrived = dedup_landed(decode_messages(spread(read_messages(spark, tables_dir)), keep=("topic", *DEFAULT_KEEP)))
+    return drift.feature_drift(read_records(spark, tables_dir), arrived.withColumn("day", utc_date(F.col("broker_ts"))))
+
+
 def write_transaction_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> VersionedOutputs:
     """Write the latest arrival of every transaction, from both input paths, and the topic records set aside.
 

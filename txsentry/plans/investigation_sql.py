@@ -2,7 +2,7 @@
 
 from txsentry.plans.batch_sql import DIRECT_PATH_ALERTS
 from txsentry.plans.records_sql import screening_sql
-from txsentry.plans.topic_sql import CLEANLY_DECODED_MESSAGES, STREAM_ALERTS
+from txsentry.plans.topic_sql import CLEANLY_DECODED_MESSAGES, DECODED_MESSAGES, STREAM_ALERTS
 
 TOO_FAST_TRAVEL = """
 WITH placed AS (
@@ -91,3 +91,34 @@ FROM arrivals
 QUALIFY row_number() OVER (PARTITION BY transaction_id
   ORDER BY arrived_at DESC, source, arrival_seq DESC, kafka_partition DESC, kafka_offset DESC) = 1
 """
+
+DRIFT_BY_DAY = f"""
+WITH arrived AS (
+  SELECT DISTINCT kafka_partition, kafka_offset, CAST(broker_ts AT TIME ZONE 'UTC' AS DATE) AS day, amount, latitude, longitude,
+    currency, transaction_type, merchant_category
+  FROM ({DECODED_MESSAGES})
+), a AS (
+  SELECT day, unnest(['amount', 'latitude', 'longitude']) AS feature, unnest([amount, latitude, longitude]) AS x, NULL AS t FROM arrived
+  UNION ALL SELECT day, unnest(['currency', 'transaction_type', 'merchant_category']), NULL,
+    unnest([currency, transaction_type, merchant_category]) FROM arrived
+), r AS (
+  SELECT unnest(['amount', 'latitude', 'longitude']) AS feature, unnest([amount, latitude, longitude]) AS x, NULL AS t FROM tx_records
+  UNION ALL SELECT unnest(['currency', 'transaction_type', 'merchant_category']), NULL,
+    unnest([currency, transaction_type, merchant_category]) FROM tx_records
+), av AS (SELECT * FROM a WHERE isfinite(x) OR t IS NOT NULL), rv AS (SELECT * FROM r WHERE isfinite(x) OR t IS NOT NULL),
+totals AS (SELECT day, feature, count(*) AS n, (SELECT count(*) FROM rv WHERE rv.feature = av.feature) AS m FROM av GROUP BY day, feature),
+points AS (
+  SELECT day, feature, x, t, 1 AS own, 0 AS ref FROM av
+  UNION ALL SELECT day, feature, x, t, 0, 1 FROM rv JOIN totals USING (feature)
+), counted AS (SELECT day, feature, x, t, sum(own) AS own, sum(ref) AS ref FROM points GROUP BY day, feature, x, t),
+upto AS (SELECT *, sum(own) OVER w AS own_upto, sum(ref) OVER w AS ref_upto FROM counted
+  WINDOW w AS (PARTITION BY day, feature ORDER BY x RANGE UNBOUNDED PRECEDING)),
+drifts AS (
+  SELECT day, feature, CASE WHEN any_value(m) > 0 THEN CASE WHEN feature IN ('amount', 'latitude', 'longitude')
+    THEN max(abs(own_upto / n - ref_upto / m)) ELSE sum(abs(own / n - ref / m)) / 2 END END AS drift
+  FROM upto JOIN totals USING (day, feature) GROUP BY day, feature
+)
+SELECT a.day, a.feature, count(*) AS records, 1 - count(*) FILTER (WHERE isfinite(x) OR t IS NOT NULL) / count(*) AS missing_share,
+  any_value(d.drift) AS drift
+FROM a LEFT JOIN drifts d ON d.day = a.day AND d.feature = a.feature GROUP BY a.day, a.feature
+"""
