@@ -46,6 +46,10 @@ _NON_STRING_TEXT = r'^(-?\d+(\.\d+)?([eE][+-]?\d+)?|true|false|[\[{].*|"?[+-]?(N
 _NON_STRING_FIRST = "('-', '+', '0', '1', '2', '3', '4', '5', '6', '7', '8', '9', 't', 'f', '[', '{', '\"', 'N', 'I')"
 
 
+# A bare NaN or infinite number as a value; the same inside a text does no harm.
+_NON_NUMBER = r'([:\[,]\s*)[+-]?(NaN|Infinity|INF)(?=\s*[,}\]])'
+
+
 def _wrong_string(name: str) -> str:
     # The field's value in the raw text starts with anything but a quote or null.
     return r'"' + name + r'"\s*:\s*[^"\sn]'
@@ -113,16 +117,14 @@ def decode_json(df: DataFrame, raw: Column, schema: T.StructType, keep: Sequence
         checks.append(F.expr(bad).alias(f"_bad_{f.name}"))
         if typed is not None:
             checks.append(F.expr(typed).alias(f"_typed_{f.name}"))
-    # Parsed as leniently as the object itself, with a value behind it that only whole texts leave in its place.
-    as_element = F.from_json(F.concat(F.lit("["), F.col(RAW), F.lit(f',"{AFTER}"]')), T.ArrayType(T.StringType()), options)
-    more = F.expr(f"{RAW} RLIKE r'\\}}\\s*\\S'")
+    # What stands behind the object in an array that starts with it; strict JSON has no NaN or Infinity.
+    behind = f"get_json_object(concat('[', regexp_replace({RAW}, {raw_pattern(_NON_NUMBER)}, '$1 0'), ',\"{AFTER}\"]'), '$[1]')"
     checked = parsed.select(
         *keep, RAW, PARSED, *checks,
-        # The parser stops at the object's end. Where anything follows a closing brace, the text has to parse
-        # as one element of an array too.
-        (F.expr(f"startswith(ltrim({RAW}), '{{') AND {RAW} RLIKE r'\\}}\\s*$'")
-         & F.when(more, F.coalesce(F.get(as_element, 1) == AFTER, F.lit(False)))
-         .otherwise(True)).alias("_is_object"),
+        # The parser stops at the object's end. Where anything follows a closing brace, the text has to be
+        # one element of an array too.
+        F.expr(f"startswith(ltrim({RAW}), '{{') AND {RAW} RLIKE r'\\}}\\s*$' AND CASE WHEN {RAW} RLIKE r'\\}}\\s*\\S' "
+               f"THEN coalesce({behind} = '{AFTER}', false) ELSE true END").alias("_is_object"),
         F.expr(f"{RAW} IS NULL OR length({RAW}) = 0").alias(IS_EMPTY),
         F.spark_partition_id().alias("_decode_task"))
 
