@@ -207,6 +207,38 @@ def test_numbers_are_found_as_written_in_several_countries(spark, kind, number):
     assert found.first() == ([number], kind)
 
 
+@pytest.mark.parametrize("text, hidden, kept", [
+    ("Mr McDonald met Ronald McDonald", ["Donald", "Ronald"], ["Mr ", " met "]),
+    ("Then Mrs O'Brien and D'Angelo", ["Brien"], ["Then Mrs ", " and D'Angelo"]),
+    ("Mr J. Smith left. J. Smith came.", ["Smith"], ["Mr ", " left. ", " came."]),
+    ("Dr Smith saw Herr Prof. Dr. Schmidt von Hohen", ["Smith", "Schmidt", "Hohen"], ["Dr ", " saw Herr Prof. Dr. ", " von "]),
+    ("MR SMITH WENT HOME, said Smith", ["SMITH", "Smith"], ["MR ", " WENT HOME, said "]),
+    ("Yesterday Mary Jones sang", ["Mary", "Jones"], ["Yesterday ", " sang"]),
+    ("Will you? Mr Will Grant and Will do. Will Grant left", ["Grant"], ["Will you? Mr ", " and ", " do. ", " left"]),
+    ("SSN 536-22-8145, not 2024-10-12", ["536-22", "8145"], ["SSN ", ", not 2024-10-12"]),
+    ("to DE89 3704 0044 0532 0130 00.", ["3704", "0532"], ["to DE", "."]),
+    ("from 2001:db0:85a3::8a2e:370:7334 at 12:30:45", ["85a3", "7334"], ["from ", " at 12:30:45"]),
+    ("jörg@example.org wrote", ["jö", "example.org"], [" wrote"]),
+    ("pay 4111 1111 1111 1111 now", ["4111 1111"], ["pay ", " now"]),
+])
+def test_people_and_numbers_are_replaced_whole(spark, scratch, text, hidden, kept):
+    # Invented people and numbers.
+    row = surrogates.replace_personal_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), f"{scratch}/a",
+                                           surrogates.SurrogateSettings("key")).first()
+    assert row.n_replaced > 0 and not [part for part in hidden if part in row.text], row.text
+    at = 0
+    for part in kept:
+        assert (at := row.text.find(part, at) + len(part)) >= len(part), (part, row.text)
+
+
+def test_texts_without_personal_data_stay_as_they_are(spark, scratch):
+    texts = ["sha256 " + "0f" * 32, "order 2123465659789240 of 1234567890123", "Will you? The General Public License, Version 2.",
+             "std::vector a::b 00:1a:2b:3c:4d:5e", "Main Street $1 \\1 {x}", " ", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = surrogates.replace_personal_data(docs, f"{scratch}/a", surrogates.SurrogateSettings("key")).collect()
+    assert sorted(map(tuple, found)) == [(i, text, 0) for i, text in enumerate(texts)]
+
+
 def test_near_duplicates_as_by_brute_force(spark, scratch):
     random = np.random.default_rng(7)
     base = np.repeat(random.integers(0, 2**62, 40), 12)
