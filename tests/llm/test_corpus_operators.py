@@ -85,6 +85,18 @@ def test_copies_are_found_and_colliding_digests_told_apart(docs, scratch):
     assert exact_dedup.drop_copies(docs, f"{scratch}/drop").columns == docs.columns
 
 
+def test_later_batches_are_compared_with_the_texts_of_earlier_ones(spark, scratch):
+    def length(text):
+        return F.length(text).cast("string")  # a digest that collides
+
+    batches = [[(5, "aa"), (6, "ccc")], [(7, "bb"), (8, "aa"), (9, "dddd"), (None, None)], [(1, "bb"), (2, "aa"), (3, "")]]
+    expected = [{5: (5, 1), 6: (6, 1)}, {7: (7, 1), 8: (5, 2), 9: (9, 1), None: (None, 1)}, {1: (1, 2), 2: (2, 3), 3: (3, 2)}]
+    for n, (rows, groups) in enumerate(zip(batches, expected)):
+        spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{scratch}/in put {n}")
+        found = exact_dedup.find_copies(spark.read.parquet(f"{scratch}/in put {n}"), f"{scratch}/state", digest=length)
+        assert {row.doc_id: (row.keep_id, row.group_size) for row in found.collect()} == groups
+
+
 def test_one_row_stays_of_copies_that_repeat_an_id_or_have_none(spark, scratch):
     rows = [(1, "a b", 0), (1, "a  b", 0), (2, "a b", 0), (1, "c", 0), (None, "d", 0), (None, "d", 0), (None, "a b", 0),
             (None, "e", 0), (3, None, 0), (3, None, 0)]
@@ -116,6 +128,17 @@ def test_benchmark_windows_as_by_brute_force(spark):
         assert (row.n_words, row.n_hit, {m.item_id for m in row.matches}) == (len(words), len(hit), held)
 
 
+def test_matches_are_verbatim_and_say_where_they_stand(spark):
+    item = " ".join(f"w{i}" for i in range(40))
+    words = item.split()
+    text = " ".join(["so", *words[:5], *words[20:27], "then", *words[3:12]])  # two places of the item touch in the text
+    docs = spark.createDataFrame([(text,)], "text string")
+    items = spark.createDataFrame([("x", item)], "item_id string, text string")
+    row = docs.select(decontamination.find_matches(F.col("text"), items, 5).alias("m")).first().m
+    assert sorted((m.first_word, m.n_words, m.item_word) for m in row.matches) == [(1, 5, 0), (6, 7, 20), (14, 9, 3)]
+    assert docs.select(decontamination.find_matches(F.col("text"), items.filter("false"), 5).alias("m")).first().m.matches == []
+
+
 def test_benchmark_items_without_an_id_are_searched_for(spark):
     docs = spark.createDataFrame([(1, "so one two three it is"), (2, "one two"), (3, None)], "doc_id int, text string")
     items = spark.createDataFrame([(None, "one two three"), ("x", None)], "item_id string, text string")
@@ -145,12 +168,32 @@ def test_archives_round_trip_in_global_order(spark, scratch):
             (5, "http://a.org", "é"), (6, "http://b.org/x", page + " ")]
     frame = spark.createDataFrame(rows, "capture_id bigint, url string, payload string")
     warc.write_archives(frame.withColumn("captured_at", F.lit("2026-01-01T00:00:00Z")), f"{scratch}/warc")
-    found = capture_index.merge_index(warc.read_archives(spark, f"{scratch}/warc")).collect()
+    found = capture_index.merge_index(warc.read_archives(spark, f"{scratch}/warc"), f"{scratch}/index").collect()
     for row in found:
         payload = (rows[row.capture_id - 1][2] or "").encode()
         assert (row.payload_bytes, row.payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
         assert (row.record_type, row.refers_to) == (("revisit", 1) if row.capture_id == 2 else ("response", None))
-    assert [row.capture_id for row in sorted(found, key=lambda r: r.part)] == [3, 2, 4, 5, 1, 6]
+    assert [row.capture_id for row in sorted(found, key=lambda r: (r.url_key, r.nth))] == [3, 2, 4, 5, 1, 6]
+
+
+def test_a_history_is_numbered_over_all_parts_of_the_index(spark, scratch):
+    rows = [(i, "http://hot.org" if i % 3 else f"http://{i % 7}.org", f"{i * 37 % 101:03}") for i in range(3000)]
+    rows += [(None, None, None), (None, None, None)]
+    captures = spark.createDataFrame(rows, "capture_id bigint, url string, captured_at string").repartition(9)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = capture_index.merge_index(captures, f"{scratch}/index").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    histories = {}
+    for row in sorted(found, key=lambda r: (r.url_key, r.nth)):
+        histories.setdefault(row.url_key, []).append(row)
+    assert len({row.part for row in histories["org,hot)/"]}) > 1
+    for history in histories.values():
+        assert [row.nth for row in history] == list(range(len(history)))
+        keys = [(row.captured_at or "", row.capture_id or -1) for row in history]
+        assert keys == sorted(keys) and [row.part for row in history] == sorted(row.part for row in history)
+    assert capture_index.merge_index(captures.filter("false"), f"{scratch}/none").count() == 0
 
 
 def test_loser_tree_merges_any_number_of_runs():

@@ -3,7 +3,8 @@
 Every task sorts the captures it has read by URL key and time: a run. Runs are dealt
 out by ranges of (key, time, id), so a URL with very many captures spreads over
 several tasks. There, each range is put together from its runs by k-way merging with
-a loser tree, which finds the next capture with log2(k) comparisons.
+a loser tree, which finds the next capture with log2(k) comparisons. The runs stay
+packed as Arrow columns; only a slice of each is unpacked at a time.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER = ["url_key", "captured_at", "capture_id"]
+SLICE_ROWS = 1000
 
 
 def url_key(url: Column) -> Column:
@@ -60,35 +62,61 @@ class LoserTree:
             self._play(winner)
 
 
-def sorted_runs(keys: list[tuple]) -> list[range]:
-    """The ascending stretches of a list, as ranges of places."""
-    cuts = [0, *(i for i in range(1, len(keys)) if keys[i] < keys[i - 1]), len(keys)]
-    return [range(a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
-
-
-def merge_index(captures: DataFrame) -> DataFrame:
-    """The captures with ``url_key``, globally ordered by it, time and id, and each one's ``nth`` place in a history.
-
-    The rows of partition i come before those of partition i + 1, and each partition is sorted; ``part`` is its
-    number. NULLs sort first. ``nth`` counts from 0 inside a partition's share of a URL's history.
+def sort_keys(table: pa.Table, start: int, stop: int) -> Iterator[tuple[tuple, int]]:
+    """Sort key and row number of some rows of a table, unpacked slice by slice. NULLs sort first."""
+    for at in range(start, stop, SLICE_ROWS):
+        part = table.slice(at, min(SLICE_ROWS, stop - at))
+        for i, row in enumerate(zip(*(part[name].to_pylist() for name in ORDER)), at):
+            yield tuple((value is not None, value if value is not None else 0) for value in row), i
+
+
+def sorted_runs(table: pa.Table) -> list[Iterator[tuple[tuple, int]]]:
+    """The ascending stretches of a table's rows, each as a stream of sort keys and row numbers."""
+    cuts, before = [0], None
+    for key, i in sort_keys(table, 0, len(table)):
+        if before is not None and key < before:
+            cuts.append(i)
+        before = key
+    return [sort_keys(table, a, b) for a, b in zip(cuts, [*cuts[1:], len(table)])]
+
+
+def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One range of the index in order, with each capture's place ``nth`` among those of its URL in this range."""
+    batches = list(batches)
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches).combine_chunks()
+    order, places, nth, before = [], [], 0, None
+
+    def ordered() -> list[pa.RecordBatch]:
+        return table.take(pa.array(order, pa.int64())).append_column("nth", pa.array(places, pa.int64())).to_batches()
+
+    for key, i in LoserTree(sorted_runs(table)):
+        nth = nth + 1 if key[0] == before else 0
+        before = key[0]
+        order.append(i)
+        places.append(nth)
+        if len(order) == 10 * SLICE_ROWS:
+            yield from ordered()
+            order, places = [], []
+    yield from ordered()
+
+
+def merge_index(captures: DataFrame, folder: str) -> DataFrame:
+    """The captures with ``url_key``, globally ordered by it, time and id, and each one's ``nth`` place in its history.
+
+    The index is written to the new folder ``folder``. The rows of part i come before those of part i + 1, and each
+    part's file is sorted; ``part`` is its number. NULLs sort first. ``nth`` counts the captures of a URL from 0 on,
+    over all parts. An empty table gives an empty index.
     """
     captures = captures.withColumn("url_key", url_key(F.coalesce("url", F.lit(""))))
     ranged = captures.sortWithinPartitions(*ORDER).repartitionByRange(*ORDER).withColumn("part", F.spark_partition_id())
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        columns = [table[name].to_pylist() for name in ORDER]
-        keys = [tuple((value is not None, value if value is not None else 0) for value in row) for row in zip(*columns)]
-        merged = LoserTree([((keys[i], i) for i in run) for run in sorted_runs(keys)])
-        order, nth, before = [], [], None
-        for key, i in merged:
-            nth.append(nth[-1] + 1 if key[0] == before else 0)
-            order.append(i)
-            before = key[0]
-        yield from table.take(pa.array(order)).append_column("nth", pa.array(nth, pa.int64())).to_batches()
-
     schema = ", ".join(f"`{name}` {kind}" for name, kind in ranged.dtypes)
-    return ranged.mapInArrow(merge, f"{schema}, nth bigint")
+    ranged.mapInArrow(merge_runs, f"{schema}, nth bigint").write.parquet(folder)
+    index = captures.sparkSession.read.parquet(folder)
+    earlier = Window.partitionBy("url_key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first URL of a part can have begun in an earlier one, so there are fewer of these than parts.
+    begun = (index.groupBy("url_key", "part").agg(F.count("*").alias("n"))
+             .withColumn("before", F.sum("n").over(earlier)).filter("before > 0").drop("n"))
+    return (index.join(F.broadcast(begun), ["url_key", "part"], "left")
+            .withColumn("nth", F.col("nth") + F.coalesce("before", F.lit(0))).drop("before").select(*index.columns))

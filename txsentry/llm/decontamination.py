@@ -4,7 +4,7 @@ The words of a shard of documents become integers: their places in the benchmark
 vocabulary, 0 for other words. A suffix array sorts the places of the shard where a
 passage can begin by the words that follow. Every window of every benchmark item is
 then looked up by binary search, which gives all its verbatim occurrences at once.
-Windows that follow each other in a document merge into the longest match.
+Windows that follow each other both in a document and in the item merge into the longest match.
 
 Shards are runs of rows of a Spark task. The benchmark goes to every task, in blocks
 of a bounded number of words, one search each.
@@ -27,7 +27,7 @@ BLOCK_WORDS = 2_000_000
 # A-Z as a-z; a-z, 0-9 and bytes beyond ASCII as they are; others separate words.
 WORD_BYTES = np.array([c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 0
                        for c in range(256)], np.uint8)
-MATCHES = "array<struct<item_id: string, first_word: bigint, n_words: bigint>>"
+MATCHES = "array<struct<item_id: string, first_word: bigint, n_words: bigint, item_word: bigint>>"
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -48,7 +48,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class BenchmarkWindows:
-    """The distinct windows of some benchmark items, as integers, and which items hold each."""
+    """The distinct windows of some benchmark items, as integers, and where in which items each stands."""
 
     def __init__(self, item_ids: list[str], texts: list[str], window: int):
         words, ends = split_words(pa.array(texts, pa.large_string()))
@@ -62,9 +62,11 @@ class BenchmarkWindows:
         rows = suffix_rows(codes, at, window) * (np.arange(window) < length[:, None])
         self.rows, which = np.unique(rows, axis=0, return_inverse=True)
         self.lengths = np.count_nonzero(self.rows, axis=1)
-        pairs = np.unique(np.stack([which.reshape(-1), item]), axis=1)
-        self.items, self.item_ids = pairs[1], np.array(item_ids, object)
-        self.first = np.searchsorted(pairs[0], np.arange(len(self.rows) + 1))
+        which = which.reshape(-1)
+        order = np.argsort(which, kind="stable")
+        self.items, self.item_places = item[order], (at - begins[item])[order]
+        self.item_ids = np.array(item_ids, object)
+        self.first = np.searchsorted(which[order], np.arange(len(self.rows) + 1))
 
     def occurrences(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each place in ``codes`` where a window occurs, and the window's number."""
@@ -82,26 +84,30 @@ class BenchmarkWindows:
         return suffixes[ranges(low, high - low)], np.repeat(np.arange(len(self.rows)), high - low)
 
     def matches(self, texts: pa.Array) -> tuple[np.ndarray, list[list[dict]]]:
-        """How many words each text has, and its longest stretches covered by windows of one item."""
+        """How many words each text has, and its longest verbatim matches with each item."""
         words, ends = split_words(texts)
         codes = np.asarray(pc.fill_null(pc.index_in(words, value_set=self.vocabulary), -1)).astype(np.int64) + 1
         # A 0 behind each text keeps windows from running into the next.
         place, window = self.occurrences(np.insert(codes, ends, 0))
         gaps = ends + np.arange(len(ends))
         count = self.first[window + 1] - self.first[window]
-        item = self.items[ranges(self.first[window], count)]
+        held = ranges(self.first[window], count)
+        item, item_place = self.items[held], self.item_places[held]
         place, length = np.repeat(place, count), np.repeat(self.lengths[window], count)
-        order = np.lexsort((place, item, text := np.searchsorted(gaps, place)))
-        place, length, item, text = place[order], length[order], item[order], text[order]
+        # Windows belong to one match if they are as far apart in the text as in the item.
+        order = np.lexsort((place, shift := place - item_place, item, text := np.searchsorted(gaps, place)))
+        place, length, item, text, shift = place[order], length[order], item[order], text[order], shift[order]
         new = np.ones(len(place), bool)
-        new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (place[1:] > place[:-1] + length[:-1])
+        new[1:] = ((text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (shift[1:] != shift[:-1])
+                   | (place[1:] > place[:-1] + length[:-1]))
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(place))[:len(first)] - 1
         found: list[list[dict]] = [[] for _ in range(len(texts))]
         begins = np.concatenate([[0], gaps[:-1] + 1])
-        for t, i, a, b in zip(text[first].tolist(), item[first].tolist(), place[first].tolist(),
-                              (place[last] + length[last]).tolist()):
-            found[t].append({"item_id": self.item_ids[i], "first_word": a - int(begins[t]), "n_words": b - a})
+        for t, i, a, b, by in zip(text[first].tolist(), item[first].tolist(), place[first].tolist(),
+                                  (place[last] + length[last]).tolist(), shift[first].tolist()):
+            found[t].append({"item_id": self.item_ids[i], "first_word": a - int(begins[t]), "n_words": b - a,
+                             "item_word": a - by})
         return np.diff(ends, prepend=0), found
 
 
@@ -136,8 +142,10 @@ def find_matches(text: Column, benchmark: DataFrame, window: int = 10, item_colu
                  text_column: str = "text") -> Column:
     """A struct of ``n_words`` and ``matches`` for each whole text.
 
-    ``matches`` has, for every benchmark item with a window of ``window`` words in the text, the
-    longest stretches of words so covered. An item with fewer words is one window. NULL has no words.
+    ``matches`` has, for every benchmark item with a window of ``window`` words in the text, the longest
+    verbatim matches of at least that many words, with their places in the text (``first_word``) and in the
+    item (``item_word``). An item with fewer words is one window. NULL has no words. An empty
+    benchmark gives empty ``matches``.
     Items without an id are searched for too; their matches have a NULL ``item_id``.
     """
 
@@ -153,7 +161,7 @@ def find_matches(text: Column, benchmark: DataFrame, window: int = 10, item_colu
                     sizes.append(n)
                     found += some
                 kind = pa.list_(pa.struct([("item_id", pa.string()), ("first_word", pa.int64()),
-                                           ("n_words", pa.int64())]))
+                                           ("n_words", pa.int64()), ("item_word", pa.int64())]))
                 n_words = np.concatenate(sizes) if sizes else np.zeros(0, np.int64)
                 yield pa.StructArray.from_arrays([pa.array(n_words, pa.int64()), pa.array(found, kind)],
                                                  ["n_words", "matches"])

@@ -6,7 +6,9 @@ smallest document id, the file that document came from, and the number of copies
 The state lives in RocksDB on disk, is saved with the stream's checkpoint, and
 never expires, so a copy that arrives years later is still found. Texts are not
 kept in the state. Where a digest is hit again, the full texts behind it are
-compared, so two texts are equal only if all their bytes are.
+compared, those of earlier batches fetched from their files, so two texts are equal
+only if all their bytes are. A text that shares its digest with another one gets a
+longer key of its own, and so a state row of its own.
 
 Everything runs as DataFrame operations, without Python on the executors.
 """
@@ -14,12 +16,15 @@ Everything runs as DataFrame operations, without Python on the executors.
 from __future__ import annotations
 
 import functools
+import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+LOG = "doc_id bigint, digest string, file string, batch string"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 sha256 = functools.partial(F.sha2, numBits=256)
 
@@ -30,11 +35,22 @@ def normalised(text: Column) -> Column:
 
 
 def land_digests(docs: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text",
-                 digest: Callable[[Column], Column] = sha256) -> None:
-    """Append a batch of documents to the digest log that the stream reads: id, digest and file, no texts."""
-    (docs.select(F.col(id_column).alias("doc_id"), digest(normalised(F.col(text_column))).alias("digest"),
-                 F.input_file_name().alias("file"))
-     .write.mode("append").parquet(f"{folder}/log"))
+                 digest: Callable[[Column], Column] = sha256) -> DataFrame:
+    """Append a batch of documents to the digest log that the stream reads: id, digest and file, no texts.
+
+    Returns the batch's rows of the log. The digest of a text that an older or other text has too is made longer.
+    """
+    spark, batch = docs.sparkSession, uuid.uuid4().hex
+    text = normalised(F.col(text_column))
+    rows = docs.select(F.col(id_column).alias("doc_id"), digest(text).alias("digest"), F.input_file_name().alias("file"),
+                       text.alias("text"))
+    longer = longer_digests(rows, folder, id_column, text_column, digest)
+    if longer.isEmpty():
+        rows = rows.drop("text")
+    else:
+        rows = rows.join(longer, "text", "left").select("doc_id", F.coalesce("longer", "digest").alias("digest"), "file")
+    rows.withColumn("batch", F.lit(batch)).write.mode("append").parquet(f"{folder}/log")
+    return spark.read.schema(LOG).parquet(f"{folder}/log").filter(F.col("batch") == batch)
 
 
 def update_state(spark: SparkSession, folder: str) -> None:
@@ -48,7 +64,7 @@ def update_state(spark: SparkSession, folder: str) -> None:
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", "200")
     session.conf.set("spark.sql.streaming.stateStore.maintenanceInterval", "10s")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-    log = session.readStream.schema("doc_id bigint, digest string, file string").parquet(f"{folder}/log")
+    log = session.readStream.schema(LOG).parquet(f"{folder}/log")
     # A NULL id counts as the largest.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "file"))
     stream = (log.groupBy("digest").agg(first.alias("first"), F.count("*").alias("n"))
@@ -65,41 +81,65 @@ def read_state(spark: SparkSession, folder: str) -> DataFrame:
                         F.col(size).alias("group_size"))
 
 
-def texts_behind_digests(docs: DataFrame, id_column: str, text_column: str,
-                         digest: Callable[[Column], Column]) -> DataFrame:
-    """The distinct full texts behind digests that more than one text has; empty unless digests collide.
+def earlier_texts(rows: DataFrame, folder: str, id_column: str, text_column: str,
+                  digest: Callable[[Column], Column]) -> DataFrame | None:
+    """``text`` and ``digest`` of the documents of earlier batches whose digests ``rows`` hit; None if there are none.
 
-    Copies are merged before the shuffle, so a text with very many copies costs no more than another.
+    Texts are read from the files that the state names. Documents that came from no file are known by digest only.
     """
+    spark = rows.sparkSession
+    if not has_state(spark, folder):
+        return None
+    hits = (read_state(spark, folder).filter("file != ''").join(rows.select("digest"), "digest", "left_semi")
+            .select("digest", F.col("keep_id").alias("doc_id"), "file"))
+    files = [unquote(row.file) for row in hits.select("file").distinct().toLocalIterator()]
+    if not files:
+        return None
     text = normalised(F.col(text_column))
-    texts = (docs.select(F.col(id_column).alias("doc_id"), text.alias("text"))
-             .groupBy("text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-             .withColumn("digest", digest(F.col("text"))))
+    stored = spark.read.parquet(*files).select(F.col(id_column).alias("stored_id"), text.alias("text"),
+                                               digest(text).alias("stored_digest"))
+    same = (F.col("stored_digest") == F.col("digest")) & F.col("stored_id").eqNullSafe(F.col("doc_id"))
+    return stored.join(hits, same, "left_semi").select("text", F.col("stored_digest").alias("digest"))
+
+
+def has_state(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/state")
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+
+
+def longer_digests(rows: DataFrame, folder: str, id_column: str, text_column: str,
+                   digest: Callable[[Column], Column]) -> DataFrame:
+    """``text`` and ``longer`` digest of texts that aren't the first with their digest; empty unless digests collide.
+
+    Copies are merged before the shuffle, so a text with very many copies costs no more than another.
+    """
+    texts = rows.select("text", "digest", F.lit(True).alias("new"))
+    earlier = earlier_texts(rows, folder, id_column, text_column, digest)
+    if earlier is not None:
+        texts = texts.unionByName(earlier.withColumn("new", F.lit(False)))
+    texts = texts.groupBy("text").agg(F.first("digest").alias("digest"), F.min("new").alias("new"))
     several = texts.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
-    return texts.join(several, "digest", "left_semi")
+    first = Window.partitionBy("digest").orderBy("new", "text")
+    return (texts.join(several, "digest", "left_semi").withColumn("nth", F.row_number().over(first)).filter("nth > 1")
+            .select("text", F.concat("digest", F.lit("-"), F.sha2("text", 512)).alias("longer")))
 
 
 def find_copies(docs: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text",
                 digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """Put ``docs`` through the stateful deduplication kept in ``folder``; one row per document, kept or not.
 
-    ``doc_id``; ``keep_id``, the smallest id with an equal text; ``group_size``, the number
-    of documents with that text; ``kept``; ``digest``. Texts are equal when identical after
-    merging white space, see :func:`normalised`. Rows that repeat an id with an equal text
-    share its result. An empty table gives an empty result.
+    ``doc_id``; ``keep_id``, the smallest id with an equal text in this or an earlier batch;
+    ``group_size``, the number of documents with that text so far; ``kept``; ``digest``. Texts
+    are equal when identical after merging white space, see :func:`normalised`. Rows that repeat
+    an id with an equal text share its result. An empty table gives an empty result. What an
+    earlier batch kept stays kept, also if a smaller id arrives later.
     """
     spark = docs.sparkSession
-    land_digests(docs, folder, id_column, text_column, digest)
+    landed = land_digests(docs, folder, id_column, text_column, digest)
     update_state(spark, folder)
-    found = spark.read.parquet(f"{folder}/log").select("doc_id", "digest").join(read_state(spark, folder), "digest")
-    collided = texts_behind_digests(docs, id_column, text_column, digest)
-    if not collided.isEmpty():
-        split = (docs.select(F.col(id_column).alias("doc_id"), normalised(F.col(text_column)).alias("text"))
-                 .join(collided, "text").select("doc_id", "digest", "keep_id", "group_size"))
-        found = (found.join(collided.select("digest").distinct(), "digest", "left_anti")
-                 .select("doc_id", "digest", "keep_id", "group_size").unionByName(split))
-    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                        "digest")
+    return landed.select("doc_id", "digest").join(read_state(spark, folder), "digest").select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.substring_index("digest", "-", 1).alias("digest"))
 
 
 def keep_once(docs: DataFrame, rows: DataFrame, row_id: Column, digest: Column) -> DataFrame:

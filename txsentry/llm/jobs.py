@@ -128,8 +128,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select(
         F.col("page_id").alias("capture_id"), "url", captured_at.alias("captured_at"), F.col("html").alias("payload"))
     folder = new_folder(spark, "archives", tables_dir)
-    warc.write_archives(pages, folder)
-    index = capture_index.merge_index(warc.read_archives(spark, folder))
+    warc.write_archives(pages, f"{folder}/warc")
+    index = capture_index.merge_index(warc.read_archives(spark, f"{folder}/warc"), f"{folder}/index")
     return index.select(F.col("capture_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                         "refers_to", "url_key", "captured_at", "part", "nth")
 
