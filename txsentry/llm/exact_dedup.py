@@ -45,7 +45,7 @@ def land_digests(docs: DataFrame, folder: str, id_column: str = "doc_id", text_c
     rows = docs.select(F.col(id_column).alias("doc_id"), digest(text).alias("digest"), F.input_file_name().alias("file"),
                        text.alias("text"))
     longer = longer_digests(rows, folder, id_column, text_column, digest)
-    if longer.isEmpty():
+    if longer is None:
         rows = rows.drop("text")
     else:
         rows = rows.join(longer, "text", "left").select("doc_id", F.coalesce("longer", "digest").alias("digest"), "file")
@@ -108,8 +108,8 @@ def has_state(spark: SparkSession, folder: str) -> bool:
 
 
 def longer_digests(rows: DataFrame, folder: str, id_column: str, text_column: str,
-                   digest: Callable[[Column], Column]) -> DataFrame:
-    """``text`` and ``longer`` digest of texts that aren't the first with their digest; empty unless digests collide.
+                   digest: Callable[[Column], Column]) -> DataFrame | None:
+    """``text`` and ``longer`` digest of texts that aren't the first with their digest; None unless digests collide.
 
     Copies are merged before the shuffle, so a text with very many copies costs no more than another.
     """
@@ -119,6 +119,8 @@ def longer_digests(rows: DataFrame, folder: str, id_column: str, text_column: st
         texts = texts.unionByName(earlier.withColumn("new", F.lit(False)))
     texts = texts.groupBy("text").agg(F.first("digest").alias("digest"), F.min("new").alias("new"))
     several = texts.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
+    if several.isEmpty():
+        return None
     first = Window.partitionBy("digest").orderBy("new", "text")
     return (texts.join(several, "digest", "left_semi").withColumn("nth", F.row_number().over(first)).filter("nth > 1")
             .select("text", F.concat("digest", F.lit("-"), F.sha2("text", 512)).alias("longer")))
